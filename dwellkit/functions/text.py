@@ -22,11 +22,16 @@ def _fold(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name).strip().casefold()
 
 
-@F.pandas_udf("string")
-def fold_name(names: pd.Series) -> pd.Series:
+def _fold_series(names: pd.Series) -> pd.Series:
+    return names.map(_fold)
+
+
+def fold_name(col: Column) -> Column:
     """NFC-normalize, strip outer white space, then apply full case folding.
 
     Spark has no Unicode normalization function, so this small vectorized
-    helper runs in Python; it is only used on dimension-sized columns.
+    helper runs in Python (Arrow batches); it is only used on dimension-sized
+    columns. The UDF is built on call, so importing this module on a worker
+    needs no Spark session.
     """
-    return names.map(_fold)
+    return F.pandas_udf(_fold_series, "string")(col)
