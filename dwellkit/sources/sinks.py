@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellkit.sources.tables import DERIVED_VISITS
 
@@ -39,5 +40,6 @@ def append_new_visits(spark: SparkSession, visits: DataFrame, store: str) -> Non
 
 
 def read_visit_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored visits, without the partition column."""
-    return spark.read.parquet(store).select(*DERIVED_VISITS.fieldNames())
+    """The stored visits, without the partition column (empty when none)."""
+    schema = T.StructType(DERIVED_VISITS.fields + [T.StructField("entry_date", T.DateType())])
+    return spark.read.schema(schema).parquet(store).select(*DERIVED_VISITS.fieldNames())
