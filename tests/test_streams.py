@@ -94,12 +94,24 @@ def test_window_stats_stream_equals_batch(spark, medium_dir):
 
 
 def test_presence_filter_stays_above_watermark(spark):
-    stats = jobs.read_window_stats_stream(spark, tempfile.mkdtemp(prefix="empty-stats-"))
+    from dwellkit.sources.tables import WINDOW_STATS
+
+    folder = tempfile.mkdtemp(prefix="stats-")
+    t = ts("2024-01-01 10:00:00")
+    spark.createDataFrame([(1, dev("01"), t, t + dt.timedelta(seconds=10), -60.0, 3)], WINDOW_STATS).write.mode(
+        "append").parquet(folder + "/in")
+    stats = jobs.read_window_stats_stream(spark, folder + "/in")
     timed = stats.withColumn("_seen", F.timestamp_micros(F.unix_micros("window_end") - 1)).withWatermark(
         "_seen", "10 seconds"
     )
-    plan = jobs.stream_visits_from_windows(timed)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("EventTimeWatermark") > plan.index("avg_rssi#")
+    query = (jobs.stream_visits_from_windows(timed).writeStream.format("noop")
+             .option("checkpointLocation", folder + "/ck").trigger(availableNow=True).start())
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    lines = plan.splitlines()
+    filter_at = next(i for i, line in enumerate(lines) if "Filter" in line and "avg_rssi" in line)
+    watermark_at = next(i for i, line in enumerate(lines) if "EventTimeWatermark" in line)
+    assert filter_at < watermark_at
 
 
 def test_message_stream_equals_batch(spark, medium_dir):
