@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,22 +14,18 @@ def is_mac(col: Column) -> Column:
     return F.coalesce(col.rlike(MAC_PATTERN), F.lit(False))
 
 
-def _fold(name: str | None) -> str | None:
-    if name is None:
-        return None
-    return unicodedata.normalize("NFC", name).strip().casefold()
-
-
-def _fold_series(names: pd.Series) -> pd.Series:
-    return names.map(_fold)
-
-
 def fold_name(col: Column) -> Column:
     """NFC-normalize, strip outer white space, then apply full case folding.
 
     Spark has no Unicode normalization function, so this small vectorized
     helper runs in Python (Arrow batches); it is only used on dimension-sized
-    columns. The UDF is built on call, so importing this module on a worker
-    needs no Spark session.
+    columns. The function is defined inside this call so that it is shipped
+    to the workers by value: they need only the standard library and pandas,
+    not this package.
     """
-    return F.pandas_udf(_fold_series, "string")(col)
+    import unicodedata
+
+    def fold(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
+
+    return F.pandas_udf(fold, "string")(col)
