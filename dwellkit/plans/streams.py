@@ -82,3 +82,22 @@ def capture_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "capture_lines_stream", tables_dir)
     _run(spark, out, jobs.capture_lines_query(read_table_stream(spark, tables_dir, "captures"), out))
     return spark.read.parquet(f"{out}/lines")
+
+
+def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live list of devices present per zone, with entry time and seconds left.
+
+    Closed windows from the sightings stream feed a session query in update
+    mode; the list is read as of the latest window end seen, the time up to
+    which the stream has complete information.
+    """
+    from pyspark.sql import functions as F
+
+    use_utc(spark)
+    out = job_dir(spark, "live_presence_stream", tables_dir)
+    _run(spark, f"{out}/stats", jobs.window_stats_from_sightings_query(
+        read_table_stream(spark, tables_dir, "sightings"), f"{out}/stats"))
+    stats_path = f"{out}/stats/window_stats"
+    _run(spark, out, jobs.presence_query(jobs.read_window_stats_stream(spark, stats_path), out))
+    as_of = spark.read.parquet(stats_path).agg(F.max("window_end")).first()[0]
+    return jobs.live_presence(spark, out, F.lit(as_of).cast("timestamp"))

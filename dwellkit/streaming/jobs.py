@@ -259,5 +259,106 @@ def capture_lines_query(captures: DataFrame, out: str, available_now: bool = Tru
                                       available_now=available_now)}
 
 
+def window_stats_from_sightings_query(sightings: DataFrame, out: str,
+                                      available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Typed sightings (capture time) -> closed window statistics table."""
+    stats = stream_window_stats(usable_sightings(sightings, "ts").select("zone_id", "mac", "rssi", "ts"), "ts")
+    return {"window_stats": _start_file_sink(stats.drop("_seen"), f"{out}/window_stats",
+                                             f"{out}/_checkpoints/window_stats", available_now=available_now)}
+
+
+PRESENCE_SCHEMA = (
+    "zone_id int, mac string, entered_at timestamp, last_seen_at timestamp, n_windows long, open boolean"
+)
+_PRESENCE_STATE = "entered_us long, last_us long, n_windows long"
+
+
+def _presence_tracker(gap_s: int):
+    """The per-(zone, device) state function, built here so that it ships to
+    the workers by value (they need only pandas)."""
+    import pandas as pd
+
+    gap_us = gap_s * 1_000_000
+
+    def track(key, frames, state):
+        zone_id, mac = key
+        if state.hasTimedOut:
+            entered, last, n = state.get
+            state.remove()
+            yield pd.DataFrame({"zone_id": [zone_id], "mac": [mac],
+                                "entered_at": [pd.Timestamp(entered, unit="us", tz="UTC")],
+                                "last_seen_at": [pd.Timestamp(last, unit="us", tz="UTC")],
+                                "n_windows": [n], "open": [False]})
+            return
+        times = sorted(
+            int(t.value // 1000) for f in frames for t in pd.to_datetime(f["window_end"], utc=True)
+        )
+        entered, last, n = state.get if state.exists else (None, None, 0)
+        for t in times:
+            if last is not None and t <= last:
+                continue
+            if last is None or t - last >= gap_us:
+                entered, n = t, 0
+            last, n = t, n + 1
+        if last is None:
+            return
+        state.update((entered, last, n))
+        state.setTimeoutTimestamp((last + gap_us) // 1000)
+        yield pd.DataFrame({"zone_id": [zone_id], "mac": [mac],
+                            "entered_at": [pd.Timestamp(entered, unit="us", tz="UTC")],
+                            "last_seen_at": [pd.Timestamp(last, unit="us", tz="UTC")],
+                            "n_windows": [n], "open": [True]})
+
+    return track
+
+
+def presence_query(stats: DataFrame, out: str, watermark_s: int = WATERMARK_S, gap_s: int = GAP_S,
+                   available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Closed window statistics -> per micro-batch, the sessions that changed.
+
+    Spark's session windows cannot run in update mode, so open sessions are
+    kept by a small per-(zone, device) state function (entry, last window,
+    window count) with an event-time timeout of ``gap_s``: a passing window
+    opens or extends the session, and the timeout closes it once the
+    watermark passes its last window plus the gap. Every micro-batch writes
+    its changed rows under its batch id (overwritten on a retry); the live
+    list is derived from that log by ``live_presence``.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    timed = stats.withColumn("_seen", F.timestamp_micros(F.unix_micros("window_end") - 1)).withWatermark(
+        "_seen", f"{watermark_s} seconds"
+    )
+    passing = timed.where(passes_above_watermark(F.col("_seen"))).select("zone_id", "mac", "window_end", "_seen")
+    sessions = passing.groupBy("zone_id", "mac").applyInPandasWithState(
+        _presence_tracker(gap_s), PRESENCE_SCHEMA, _PRESENCE_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{out}/sessions/batch={batch_id}"
+        )
+
+    writer = sessions.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/presence")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return {"presence": writer.foreachBatch(upsert).start()}
+
+
+def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP_S) -> DataFrame:
+    """Devices present at ``as_of``: each (zone, device)'s latest row, when it
+    is still open and its last passing window ended less than ``gap_s``
+    seconds before."""
+    log = spark.read.parquet(f"{out}/sessions")
+    latest = log.groupBy("zone_id", "mac").agg(
+        F.max_by(F.struct("entered_at", "last_seen_at", "n_windows", "open"), "batch_id").alias("_s")
+    ).select("zone_id", "mac", "_s.*")
+    age = seconds_between(F.col("last_seen_at"), as_of)
+    return latest.where(F.col("open") & (age >= 0) & (age < gap_s)).select(
+        as_of.alias("as_of"), "zone_id", "mac", "entered_at",
+        F.when(F.col("n_windows") >= 2, F.col("last_seen_at")).alias("exited_at"),
+        "n_windows", (F.lit(gap_s) - age).cast("bigint").alias("seconds_left"),
+    )
+
+
 def read_window_stats_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(WINDOW_STATS).parquet(path)

@@ -129,3 +129,32 @@ def test_zone_counts_stream(spark, medium_dir):
     want = {tuple(r) for r in v.groupBy("zone_id", F.to_date("entered_at")).agg(
         F.count(F.lit(1)), F.round(F.coalesce(F.sum("dwell_s"), F.lit(0.0)), 6)).collect()}
     assert got == want
+
+
+def test_live_presence_matches_snapshots(spark, medium_dir):
+    from dwellkit.operators.sessions import open_sessions
+    from dwellkit.operators.visits import passing_windows
+
+    out = tempfile.mkdtemp(prefix="live-test-")
+    source = os.path.join(out, "source")
+    raw = spark.read.schema(SIGHTINGS).parquet(f"{medium_dir}/sightings.parquet").where(F.col("ts").isNotNull())
+    cuts = ["2026-05-13 13:30:00", "2026-05-17 12:30:00", "2026-05-23 15:30:00"]
+    checked = 0
+    lower = None
+    for cut in cuts:
+        upper = F.col("ts") < F.to_timestamp(F.lit(cut))
+        part = raw.where(upper if lower is None else upper & ~lower)
+        lower = upper
+        part.write.mode("append").parquet(source)
+        jobs.run_to_end(*jobs.window_stats_from_sightings_query(read_stream(spark, source, SIGHTINGS),
+                                                                f"{out}/stats").values())
+        stats_path = f"{out}/stats/window_stats"
+        jobs.run_to_end(*jobs.presence_query(jobs.read_window_stats_stream(spark, stats_path), out).values())
+        as_of = spark.read.parquet(stats_path).agg(F.max("window_end")).first()[0]
+        live = jobs.live_presence(spark, out, F.lit(as_of).cast("timestamp")).drop("as_of")
+        text = as_of.strftime("%Y-%m-%d %H:%M:%S")
+        known = raw.where(F.col("ts") < F.to_timestamp(F.lit(cut)))
+        snap = open_sessions(passing_windows(known), text, text).drop("as_of")
+        assert sorted(tuple(r) for r in live.collect()) == sorted(tuple(r) for r in snap.collect())
+        checked += snap.count()
+    assert checked > 0
