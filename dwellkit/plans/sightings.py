@@ -351,3 +351,18 @@ def sightings_to_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 SIGHTINGS_TO_LINES_SQL = """
 SELECT ts, CAST(zone_id AS VARCHAR) || ' ' || mac || ' ' || CAST(rssi AS VARCHAR) AS line
 FROM sightings WHERE zone_id IS NOT NULL AND mac IS NOT NULL AND rssi IS NOT NULL"""
+
+
+def mac_randomization_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map each random device address to the phone it belongs to.
+
+    Uses sighting hand-overs (one address going silent as another appears
+    in the same zone with a similar signal) and the networks each address
+    probed for in the captures.
+    """
+    from dwellkit.operators.frames import probe_ssids
+    from dwellkit.operators.linking import link_addresses
+
+    use_utc(spark)
+    return link_addresses(read_table(spark, tables_dir, "sightings"),
+                          probe_ssids(read_table(spark, tables_dir, "captures")))

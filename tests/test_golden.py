@@ -325,3 +325,33 @@ def test_message_validation(spark):
     df = spark.createDataFrame([(t, b) for b in bodies], "received_at timestamp, body string")
     got = {r.body: r.valid for r in messages.messages_to_visits(df).collect()}
     assert got == bodies
+
+
+# ---------------------------------------------------------- address linking
+
+def test_address_linking(spark):
+    from dwellkit.operators.linking import link_addresses
+
+    # Made-up phones: P rotates 06:..:a1 -> a2 -> a3 in zone 1, Q rotates
+    # 0a:..:b1 -> b2 in zone 2; c1 appears in zone 1 right after a1 but much
+    # weaker; 00:.. is a fixed (universal) address and is never linked.
+    start = ts("2024-01-01 10:00:00")
+    plan = [("06:00:00:00:00:a1", 1, 0, -60), ("06:00:00:00:00:a2", 1, 320, -62),
+            ("06:00:00:00:00:a3", 1, 640, -61), ("0a:00:00:00:00:b1", 2, 0, -70),
+            ("0a:00:00:00:00:b2", 2, 330, -71), ("0e:00:00:00:00:c1", 1, 330, -95),
+            ("00:00:00:00:00:d1", 1, 330, -60)]
+    rows = []
+    for mac, zone, offset, rssi in plan:
+        for i in range(0, 300, 15):
+            t = start + dt.timedelta(seconds=offset + i)
+            rows.append((zone, mac, rssi, t, t))
+    sightings = spark.createDataFrame(rows, SIGHTINGS)
+    ssids = spark.createDataFrame([("06:00:00:00:00:a1", "home"), ("06:00:00:00:00:a3", "home"),
+                                   ("0a:00:00:00:00:b1", "cafe"), ("0a:00:00:00:00:b2", "work")],
+                                  "mac string, ssid string")
+    got = {r.mac: (r.phone_id, r.n_addresses) for r in link_addresses(sightings, ssids).collect()}
+    assert got["06:00:00:00:00:a2"] == ("06:00:00:00:00:a1", 3)
+    assert got["06:00:00:00:00:a3"] == ("06:00:00:00:00:a1", 3)
+    assert got["0e:00:00:00:00:c1"] == ("0e:00:00:00:00:c1", 1)
+    assert got["0a:00:00:00:00:b2"] == ("0a:00:00:00:00:b2", 1)
+    assert "00:00:00:00:00:d1" not in got
