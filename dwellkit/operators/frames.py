@@ -74,7 +74,7 @@ def frame_type_mix(captures: DataFrame) -> DataFrame:
     )
 
 
-def ssid_popularity(captures: DataFrame, top: int = 5) -> DataFrame:
+def ssid_popularity(captures: DataFrame, top: int = 5, slices: int = 64) -> DataFrame:
     """Per zone, the ``top`` network names requested by the most devices.
 
     Distinct (zone, SSID, device) triples are counted per (zone, SSID) -- a
@@ -86,6 +86,13 @@ def ssid_popularity(captures: DataFrame, top: int = 5) -> DataFrame:
         names.select("zone_id", "ssid", "mac").distinct()
         .groupBy("zone_id", "ssid").agg(F.count(F.lit(1)).alias("devices"))
     )
-    w = Window.partitionBy("zone_id").orderBy(F.col("devices").desc(), F.col("ssid").cast("binary"))
-    ranked = per_ssid.select("*", F.row_number().over(w).alias("position"))
+    order = (F.col("devices").desc(), F.col("ssid").cast("binary"))
+    # Rank in two levels: the top entries of each hashed slice of a zone's
+    # SSIDs, then the zone's top among those few, so a zone with a huge
+    # number of SSIDs never lands in one task.
+    sliced = per_ssid.withColumn("_slice", F.pmod(F.xxhash64("ssid"), F.lit(slices)))
+    w_slice = Window.partitionBy("zone_id", "_slice").orderBy(*order)
+    heads = sliced.select("*", F.row_number().over(w_slice).alias("_r")).where(F.col("_r") <= top)
+    w_zone = Window.partitionBy("zone_id").orderBy(*order)
+    ranked = heads.select("zone_id", "ssid", "devices", F.row_number().over(w_zone).alias("position"))
     return ranked.where(F.col("position") <= top).select("zone_id", "position", "ssid", "devices")

@@ -267,34 +267,31 @@ def window_stats_from_sightings_query(sightings: DataFrame, out: str,
                                              f"{out}/_checkpoints/window_stats", available_now=available_now)}
 
 
-PRESENCE_SCHEMA = (
-    "zone_id int, mac string, entered_at timestamp, last_seen_at timestamp, n_windows long, open boolean"
-)
+PRESENCE_SCHEMA = "zone_id int, mac string, entered_at timestamp, last_seen_at timestamp, n_windows long"
 _PRESENCE_STATE = "entered_us long, last_us long, n_windows long"
 
 
 def _presence_tracker(gap_s: int):
     """The per-(zone, device) state function, built here so that it ships to
-    the workers by value (they need only pandas)."""
+    the workers by value (they need only pandas and numpy).
+
+    New passing windows open or extend the session; the event-time timeout
+    (last window plus the gap) only drops the state, since a session that
+    old is no longer live anyway.
+    """
+    import numpy as np
     import pandas as pd
 
     gap_us = gap_s * 1_000_000
 
     def track(key, frames, state):
-        zone_id, mac = key
         if state.hasTimedOut:
-            entered, last, n = state.get
             state.remove()
-            yield pd.DataFrame({"zone_id": [zone_id], "mac": [mac],
-                                "entered_at": [pd.Timestamp(entered, unit="us", tz="UTC")],
-                                "last_seen_at": [pd.Timestamp(last, unit="us", tz="UTC")],
-                                "n_windows": [n], "open": [False]})
             return
-        times = sorted(
-            int(t.value // 1000) for f in frames for t in pd.to_datetime(f["window_end"], utc=True)
-        )
+        ends = [pd.to_datetime(f["window_end"], utc=True).to_numpy(dtype="datetime64[us]") for f in frames]
+        times = np.unique(np.concatenate(ends).astype(np.int64))
         entered, last, n = state.get if state.exists else (None, None, 0)
-        for t in times:
+        for t in times.tolist():
             if last is not None and t <= last:
                 continue
             if last is None or t - last >= gap_us:
@@ -304,10 +301,10 @@ def _presence_tracker(gap_s: int):
             return
         state.update((entered, last, n))
         state.setTimeoutTimestamp((last + gap_us) // 1000)
-        yield pd.DataFrame({"zone_id": [zone_id], "mac": [mac],
-                            "entered_at": [pd.Timestamp(entered, unit="us", tz="UTC")],
-                            "last_seen_at": [pd.Timestamp(last, unit="us", tz="UTC")],
-                            "n_windows": [n], "open": [True]})
+        yield pd.DataFrame({"zone_id": [key[0]], "mac": [key[1]],
+                            "entered_at": pd.to_datetime([entered], unit="us", utc=True),
+                            "last_seen_at": pd.to_datetime([last], unit="us", utc=True),
+                            "n_windows": [n]})
 
     return track
 
@@ -345,15 +342,14 @@ def presence_query(stats: DataFrame, out: str, watermark_s: int = WATERMARK_S, g
 
 
 def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP_S) -> DataFrame:
-    """Devices present at ``as_of``: each (zone, device)'s latest row, when it
-    is still open and its last passing window ended less than ``gap_s``
-    seconds before."""
+    """Devices present at ``as_of``: each (zone, device)'s latest session row,
+    when its last passing window ended less than ``gap_s`` seconds before."""
     log = spark.read.parquet(f"{out}/sessions")
     latest = log.groupBy("zone_id", "mac").agg(
-        F.max_by(F.struct("entered_at", "last_seen_at", "n_windows", "open"), "batch_id").alias("_s")
+        F.max_by(F.struct("entered_at", "last_seen_at", "n_windows"), "batch_id").alias("_s")
     ).select("zone_id", "mac", "_s.*")
     age = seconds_between(F.col("last_seen_at"), as_of)
-    return latest.where(F.col("open") & (age >= 0) & (age < gap_s)).select(
+    return latest.where((age >= 0) & (age < gap_s)).select(
         as_of.alias("as_of"), "zone_id", "mac", "entered_at",
         F.when(F.col("n_windows") >= 2, F.col("last_seen_at")).alias("exited_at"),
         "n_windows", (F.lit(gap_s) - age).cast("bigint").alias("seconds_left"),

@@ -2,6 +2,7 @@
 broadcast, and range and zone filters reach the Parquet scan."""
 
 from dwellkit.plans import reports, sightings, visits
+from tests.conftest import data_root
 
 
 def plan(df):
@@ -29,3 +30,19 @@ def test_filters_are_pushed(spark, medium_dir):
 def test_scan_reads_only_needed_columns(spark, medium_dir):
     text = plan(sightings.rssi_histogram_by_zone(spark, medium_dir))
     assert "ReadSchema: struct<zone_id:int,rssi:int>" in text
+
+
+def test_store_range_prunes_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from dwellkit.operators.reports import visits_within
+    from dwellkit.sources.sinks import with_entry_date
+
+    store = str(tmp_path / "store")
+    src = spark.read.parquet(f"{data_root()}/sf0.001/visits.parquet")
+    with_entry_date(src).write.partitionBy("entry_date").parquet(store)
+    df = visits_within(spark.read.parquet(store), "2026-05-09 00:00:00", "2026-05-16 00:00:00")
+    assert "PartitionFilters: [isnotnull(entry_date" in plan(df) and ">= 2026-05-09" in plan(df)
+    want = visits_within(src, "2026-05-09 00:00:00", "2026-05-16 00:00:00")
+    assert sorted(map(tuple, df.drop("entry_date").collect())) == sorted(map(tuple, want.collect()))
+    assert want.where(F.col("visit_id").isNotNull()).count() > 0
