@@ -77,7 +77,7 @@ def format_mac(frame: Column, offset: int = SENDER_OFFSET) -> Column:
     raw = F.lower(F.hex(F.substring(frame, offset + 1, 6)))
     return F.when(
         has_byte(frame, offset + 5),
-        F.array_join(F.regexp_extract_all(raw, F.lit("(..)"), 1), ":"),
+        F.concat_ws(":", *[F.substring(raw, 2 * i + 1, 2) for i in range(6)]),
     )
 
 
