@@ -42,35 +42,46 @@ def peak_occupancy(visits: DataFrame, sub_s: int = 3600) -> DataFrame:
 
     Each visit is cut into per-day segments. A sweep adds one at each
     segment start and removes one just after each segment end (intervals are
-    closed). The running sum is computed in two levels -- per (zone, day,
-    hour) and then offset by the hours before it -- so one busy zone-day is
-    spread over up to 24 tasks instead of one.
+    closed, so at equal times starts come first). The sweep runs in two
+    levels: the events of one (zone, day, hour) are folded in time order
+    into their net change, their highest running value and when it was
+    first reached; a window over the (at most 24) hours of a zone-day then
+    adds the net of the earlier hours. A busy zone-day spreads over up to 24
+    tasks, and the input is read once.
     """
     v = timed_visits(visits).select("zone_id", "entered_at", "exited_at")
     seg = v.select(
         "*", F.explode(F.sequence(F.to_date("entered_at"), F.to_date("exited_at"))).alias("day")
     ).select(
         "zone_id", "day",
-        F.greatest(F.col("entered_at"), F.col("day").cast("timestamp")).alias("_in"),
-        F.when(F.to_date("exited_at") == F.col("day"), F.col("exited_at")).alias("_out"),
+        F.unix_micros(F.greatest(F.col("entered_at"), F.col("day").cast("timestamp"))).alias("_in"),
+        F.when(F.to_date("exited_at") == F.col("day"), F.unix_micros("exited_at")).alias("_out"),
     )
-    events = seg.select("zone_id", "day", F.unix_micros("_in").alias("_t"), F.lit(0).alias("_o"),
-                        F.lit(1).alias("_d")).unionByName(
-        seg.where(F.col("_out").isNotNull()).select(
-            "zone_id", "day", F.unix_micros("_out").alias("_t"), F.lit(1).alias("_o"), F.lit(-1).alias("_d")
-        )
-    ).withColumn("_h", F.floor(F.col("_t") / F.lit(sub_s * _US)))
-    per_hour = events.groupBy("zone_id", "day", "_h").agg(F.sum("_d").alias("_net"))
+    start = F.struct(F.col("_in").alias("t"), F.lit(0).alias("o"), F.lit(1).alias("d"))
+    stop = F.struct(F.col("_out").alias("t"), F.lit(1).alias("o"), F.lit(-1).alias("d"))
+    events = seg.select(
+        "zone_id", "day",
+        F.explode(F.when(F.col("_out").isNull(), F.array(start)).otherwise(F.array(start, stop))).alias("_e"),
+    ).withColumn("_h", F.floor(F.col("_e.t") / F.lit(sub_s * _US)))
+    per_hour = events.groupBy("zone_id", "day", "_h").agg(F.array_sort(F.collect_list("_e")).alias("_es"))
+    init = F.struct(F.lit(0).cast("bigint").alias("run"), F.lit(None).cast("bigint").alias("best"),
+                    F.lit(None).cast("bigint").alias("at"))
+
+    def step(acc, e):
+        run = acc["run"] + e["d"]
+        better = (e["d"] == 1) & (acc["best"].isNull() | (run > acc["best"]))
+        return F.struct(run.alias("run"), F.when(better, run).otherwise(acc["best"]).alias("best"),
+                        F.when(better, e["t"]).otherwise(acc["at"]).alias("at"))
+
+    folded = per_hour.select("zone_id", "day", "_h", F.aggregate("_es", init, step).alias("_f"))
     wd = Window.partitionBy("zone_id", "day").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_hour.select("zone_id", "day", "_h", F.coalesce(F.sum("_net").over(wd), F.lit(0)).alias("_base"))
-    wh = Window.partitionBy("zone_id", "day", "_h").orderBy("_t", "_o").rowsBetween(Window.unboundedPreceding, 0)
-    running = events.select("*", F.sum("_d").over(wh).alias("_run")).where(F.col("_d") == 1)
-    occ = running.join(offsets, ["zone_id", "day", "_h"]).select(
-        "zone_id", "day", "_t", (F.col("_base") + F.col("_run")).alias("_occ")
-    )
-    best = occ.groupBy("zone_id", "day").agg(
+    hours = folded.select(
+        "zone_id", "day", F.col("_f.at").alias("_at"),
+        (F.coalesce(F.sum("_f.run").over(wd), F.lit(0)) + F.col("_f.best")).alias("_occ"),
+    ).where(F.col("_occ").isNotNull())
+    best = hours.groupBy("zone_id", "day").agg(
         F.max("_occ").alias("peak"),
-        F.min_by("_t", F.struct(-F.col("_occ"), F.col("_t"))).alias("_at"),
+        F.min_by("_at", F.struct(-F.col("_occ"), F.col("_at"))).alias("_at"),
     )
     return best.select("zone_id", "day", F.col("peak").cast("bigint").alias("peak"),
                        F.timestamp_micros("_at").alias("peak_at"))

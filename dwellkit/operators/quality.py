@@ -19,31 +19,32 @@ TABLE_RULES = (
     ("animals", "animal_id", (("breed", 120),)),
 )
 
-_VIOLATION_COLUMNS = ["table_name", "rule", "column_name", "key_value"]
-
-
-def _violation(df: DataFrame, table: str, rule: str, column: str, key: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-        F.col(key).cast("bigint").alias("key_value"),
-    )
-
-
 def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
     """Rows breaking the key (NULL or repeated), not-null or length rules.
 
-    Repeated keys are found by an aggregation (map-side combined, so even a
-    key carried by a large share of rows adds little shuffle) and joined
-    back to list each carrying row.
+    The row-level rules are checked in one pass: each row yields an array
+    of the rules it breaks, exploded into one row per violation. Repeated
+    keys are found by an aggregation (map-side combined, so even a key
+    carried by a large share of rows adds little shuffle) and joined back to
+    list each carrying row.
     """
-    parts = [_violation(df.where(F.col(key).isNull()), table, "key_null", key, key)]
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    parts.append(_violation(df.join(repeated, key), table, "key_repeated", key, key))
+    def rule(cond, name, column):
+        return F.when(cond, F.struct(F.lit(name).alias("rule"), F.lit(column).alias("column_name")))
+
+    checks = [rule(F.col(key).isNull(), "key_null", key)]
     for column, max_len in columns:
-        parts.append(_violation(df.where(F.col(column).isNull()), table, "not_null", column, key))
+        checks.append(rule(F.col(column).isNull(), "not_null", column))
         if max_len is not None:
-            parts.append(_violation(df.where(F.char_length(column) > max_len), table, "too_long", column, key))
-    return reduce(DataFrame.unionByName, parts)
+            checks.append(rule(F.char_length(column) > max_len, "too_long", column))
+    broken = df.select(F.col(key).cast("bigint").alias("key_value"),
+                       F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("_v"))
+    row_rules = broken.select(F.lit(table).alias("table_name"), "_v.rule", "_v.column_name", "key_value")
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    repeats = df.select(key).join(repeated, key).select(
+        F.lit(table).alias("table_name"), F.lit("key_repeated").alias("rule"), F.lit(key).alias("column_name"),
+        F.col(key).cast("bigint").alias("key_value"),
+    )
+    return row_rules.unionByName(repeats)
 
 
 def constraint_violations(visits: DataFrame, zones: DataFrame, animals: DataFrame) -> DataFrame:

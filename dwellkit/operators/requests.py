@@ -16,7 +16,6 @@ from dwellkit.operators.reports import (
     COUNT_BY_ZONE_KEYS,
     COUNT_FOR_ZONE_KEYS,
     DWELL_KEYS,
-    avg_dwell_by_zone,
     envelope,
     whole_seconds,
 )
@@ -140,15 +139,19 @@ def answer_requests(requests: DataFrame, visits: DataFrame, zones: DataFrame) ->
     )
     for_zone = envelope(for_zone_rows, ("zone_name", "visit_count"), COUNT_FOR_ZONE_KEYS, ("request_id",))
 
-    # Mean dwell per zone does not depend on a range: computed once per zone.
-    per_zone = visits.join(names, "zone_id").groupBy("zone_id").agg(
-        F.max("zone_name").alias("zone_name"), whole_seconds(F.avg("dwell_s")).alias("avg_dwell_s")
-    )
+    # Mean dwell per zone does not depend on a range: one aggregate serves
+    # both dwell endpoints.
+    per_zone = visits.join(names, "zone_id").groupBy("zone_id", "zone_name").agg(F.avg("dwell_s").alias("_mean"))
     dwell_one_req = ok.where(F.col("endpoint") == DWELL_FOR_ZONE).select("request_id", F.col("zone").alias("zone_id"))
-    dwell_one_rows = dwell_one_req.join(per_zone, "zone_id", "left").select("request_id", "zone_name", "avg_dwell_s")
+    dwell_one_rows = dwell_one_req.join(per_zone, "zone_id", "left").select(
+        "request_id", "zone_name", whole_seconds(F.col("_mean")).alias("avg_dwell_s")
+    )
     dwell_one = envelope(dwell_one_rows, ("zone_name", "avg_dwell_s"), DWELL_KEYS, ("request_id",))
 
-    all_zones = envelope(avg_dwell_by_zone(visits, zones), ("zone_name", "avg_dwell_s"), DWELL_KEYS).select(
+    all_rows = per_zone.select("zone_name", "_mean").distinct().select(
+        "zone_name", whole_seconds(F.col("_mean")).alias("avg_dwell_s")
+    )
+    all_zones = envelope(all_rows, ("zone_name", "avg_dwell_s"), DWELL_KEYS).select(
         F.lit(DWELL_BY_ZONE).alias("endpoint"), "response"
     )
     dwell_all = ok.where(F.col("endpoint") == DWELL_BY_ZONE).select("request_id", "endpoint").join(
