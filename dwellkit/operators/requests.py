@@ -85,31 +85,34 @@ def range_counts(ranges: DataFrame, visits: DataFrame) -> DataFrame:
     """Visits per (request, zone) contained in each request's range.
 
     ``ranges`` has request_id, zone (NULL for all zones), start and end. A
-    visit with entry inside the range is found through its entry day. A
-    visit can also qualify with entry after the range end only when its exit
-    precedes its entry; such visits are matched through the days of their
-    reversed interval, which must hold the range end.
+    visit with entry inside the range is found through its entry day
+    (role 0). A visit can also qualify with entry after the range end only
+    when its exit precedes its entry; such visits are also listed under
+    every day of their reversed interval (role 1), and meet each range
+    through the day of its end. One band join on (day, role) serves both,
+    so visits and requests are each read once.
     """
     v = visits.where(F.col("entered_at").isNotNull() & F.col("exited_at").isNotNull()).select(
         "zone_id", "entered_at", "exited_at"
     )
-    by_day = ranges.select("request_id", "zone", "start", "end",
-                           F.explode(_days(F.col("start"), F.col("end"))).alias("day"))
-    forward = v.withColumn("day", F.to_date("entered_at")).join(by_day, "day").where(
-        (F.col("entered_at") >= F.col("start")) & (F.col("entered_at") <= F.col("end"))
-        & (F.col("exited_at") <= F.col("end"))
-    )
-    reversed_ = v.where(F.col("exited_at") < F.col("entered_at")).select(
-        "*", F.explode(F.sequence(F.to_date("exited_at"), F.to_date("entered_at"))).alias("day")
-    )
-    end_day = ranges.select("request_id", "zone", "start", "end", F.to_date("end").alias("day"))
-    backward = reversed_.join(end_day, "day").where(
-        (F.col("entered_at") > F.col("end")) & (F.col("entered_at") >= F.col("start"))
-        & (F.col("exited_at") <= F.col("end"))
-    )
-    cols = ["request_id", "zone", "zone_id"]
-    matched = forward.select(*cols).unionByName(backward.select(*cols)).where(
-        F.col("zone").isNull() | (F.col("zone") == F.col("zone_id"))
+    entry_key = F.array(F.struct(F.to_date("entered_at").alias("day"), F.lit(0).alias("role")))
+    reversed_keys = F.transform(F.sequence(F.to_date("exited_at"), F.to_date("entered_at")),
+                                lambda d: F.struct(d.alias("day"), F.lit(1).alias("role")))
+    visit_keys = F.when(F.col("exited_at") < F.col("entered_at"), F.concat(entry_key, reversed_keys)).otherwise(
+        entry_key)
+    vk = v.select("*", F.explode(visit_keys).alias("_k")).select(
+        "zone_id", "entered_at", "exited_at", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"))
+    range_keys = F.concat(
+        F.transform(_days(F.col("start"), F.col("end")), lambda d: F.struct(d.alias("day"), F.lit(0).alias("role"))),
+        F.array(F.struct(F.to_date("end").alias("day"), F.lit(1).alias("role"))),
+    )
+    rk = ranges.select("request_id", "zone", "start", "end", F.explode(range_keys).alias("_k")).select(
+        "request_id", "zone", "start", "end", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"))
+    inside = (F.col("entered_at") >= F.col("start")) & (F.col("exited_at") <= F.col("end"))
+    by_role = F.when(F.col("role") == 0, F.col("entered_at") <= F.col("end")).otherwise(
+        F.col("entered_at") > F.col("end"))
+    matched = vk.join(rk, ["day", "role"]).where(
+        inside & by_role & (F.col("zone").isNull() | (F.col("zone") == F.col("zone_id")))
     )
     return matched.groupBy("request_id", "zone_id").agg(F.count(F.lit(1)).alias("visit_count"))
 

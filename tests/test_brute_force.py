@@ -231,3 +231,58 @@ def test_dwell_quantiles(spark, medium_dir):
             ranks = [i + 1 for i, y in enumerate(values) if y == x]
             assert ranks, (zone, col)
             assert min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1e-9, (zone, col)
+
+
+def test_request_answers_with_reversed_visits(spark):
+    import datetime as dt
+
+    from dwellkit.operators.requests import answer_requests
+    from dwellkit.sources.tables import REPORT_REQUESTS, VISITS, ZONES
+
+    # Made-up visits: normal ones, one whose exit precedes its entry (by two
+    # days), one open and one in an unknown zone.
+    def t(text):
+        return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+    visits = [
+        (1, 1, "m1", t("2026-05-10 10:00:00"), t("2026-05-10 11:00:00"), 3600.0),
+        (2, 1, "m2", t("2026-05-12 10:00:00"), t("2026-05-10 09:00:00"), -90.0),
+        (3, 2, "m3", t("2026-05-10 23:59:50"), t("2026-05-11 00:00:10"), -86380.0),
+        (4, 2, "m4", t("2026-05-10 12:00:00"), None, None),
+        (5, 9, "m5", t("2026-05-10 12:00:00"), t("2026-05-10 12:10:00"), 600.0),
+    ]
+    zones = [(1, "Aviary", None), (2, "Pond", None)]
+    requests = [
+        (1, "/recintos", '{"inicio": "2026-05-10 00:00:00", "fim": "2026-05-11 00:00:00"}'),
+        (2, "/recintos", '{"inicio": "2026-05-11 00:00:00", "fim": "2026-05-10 10:00:00"}'),
+        (3, "/recintos", '{"inicio": "2026-05-09", "fim": "2026-05-10 12:00:00"}'),
+        (4, "/recinto/tempo", '{"inicio": "2026-05-09", "fim": "2026-05-13", "recinto": "1"}'),
+        (5, "/recinto/tempo", '{"inicio": "2026-05-09", "fim": "2026-05-13", "recinto": 7}'),
+        (6, "/recinto/mediapermanencia", '{"recinto": 2}'),
+        (7, "/recinto/mediapermanencia", '{"recinto": 2.5}'),
+        (8, "/recintos/mediapermanencia", ""),
+        (9, "/recintos/", "{}"),
+        (10, "/recintos", '{"inicio": "2026-05-09T00:00:00", "fim": "2026-05-13"}'),
+        (11, "/recinto/tempo", '{"inicio": "2026-05-09", "fim": "2026-05-13"'),
+    ]
+    now = t("2026-06-01 00:00:00")
+    got = answer_requests(
+        spark.createDataFrame([(i, e, b, now) for i, e, b in requests], REPORT_REQUESTS),
+        spark.createDataFrame(visits, VISITS), spark.createDataFrame(zones, ZONES),
+    ).toPandas().set_index("request_id")
+    vz = pd.DataFrame(visits, columns=["visit_id", "zone_id", "mac", "entered_at", "exited_at", "dwell_s"]).merge(
+        pd.DataFrame(zones, columns=["zone_id", "zone_name", "animal_id"]), on="zone_id")
+    vz["entered_at"] = pd.to_datetime(vz.entered_at, utc=True)
+    vz["exited_at"] = pd.to_datetime(vz.exited_at, utc=True)
+
+    def key(obj):
+        return json.dumps(obj, sort_keys=True)
+
+    for request_id, endpoint, body in requests:
+        status, rows = expected_answer(endpoint, body, vz)
+        assert got.loc[request_id, "status"] == status, request_id
+        if rows is not None:
+            doc = json.loads(got.loc[request_id, "response"])["dados"]
+            assert sorted(map(key, doc)) == sorted(map(key, rows)), request_id
+    assert json.loads(got.loc[2, "response"]) == {"dados": [{"recinto": "Aviary", "populacao": 1}]}
+    assert json.loads(got.loc[3, "response"]) == {"dados": [{"recinto": "Aviary", "populacao": 2}]}
