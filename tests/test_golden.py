@@ -68,7 +68,7 @@ def test_probe_requests_and_sightings(capture_rows):
 
 
 def test_probe_ssids(capture_rows):
-    got = sorted(((r.rssi if hasattr(r, "rssi") else None), r.ssid_length, r.ssid)
+    got = sorted((r.mac, r.ssid_length, r.ssid)
                  for r in frames.probe_ssids(capture_rows).collect())
     ssids = {(r[1], r[2]) for r in got}
     assert (3, "zoo") in ssids

@@ -1,4 +1,4 @@
-"""Properties of sessionization, checked against a plain-Python reference on
+"""Properties of sessionization, checked against a plain-Python version on
 random window sets (made up for the tests)."""
 
 import datetime as dt
@@ -13,7 +13,7 @@ EPOCH = dt.datetime(2024, 1, 1)
 EPOCH_UTC = EPOCH.replace(tzinfo=dt.timezone.utc)
 
 
-def reference_sessions(times, gap):
+def expected_sessions(times, gap):
     out = []
     for key, ts in times.items():
         ts = sorted(set(ts))
@@ -36,7 +36,7 @@ window_sets = st.lists(st.tuples(keys, slots), min_size=1, max_size=120)
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=window_sets, bucket=st.sampled_from([60, 600, 3600, 86400]))
-def test_sessions_match_reference(spark, rows, bucket):
+def test_sessions_match_plain_python(spark, rows, bucket):
     times = {}
     for key, slot in rows:
         times.setdefault(key, []).append(slot * 10)
@@ -48,7 +48,7 @@ def test_sessions_match_reference(spark, rows, bucket):
         (r.mac, int((r.entered_at - EPOCH).total_seconds()), int((r.last_seen_at - EPOCH).total_seconds()), r.n_windows)
         for r in sessionize(df, bucket_s=bucket).collect()
     )
-    assert got == reference_sessions(times, 60)
+    assert got == expected_sessions(times, 60)
     labels = label_windows(df, bucket_s=bucket).collect()
     assert max(r.position for r in labels) == max(s[3] for s in got)
     assert sum(s[3] for s in got) == df.count()
