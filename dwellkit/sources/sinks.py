@@ -29,17 +29,26 @@ def append_new_visits(spark: SparkSession, visits: DataFrame, store: str) -> Non
     """Append visits to the store, partitioned by entry date, skipping known ids.
 
     The key is a hash of zone, device and entry, so a visit computed twice
-    (a re-run, a replayed message) is stored once. Only the id column of the
-    store is scanned for the anti-join.
+    (a re-run, a replayed message) is stored once. A stored visit with the
+    same key has the same entry date, so only the partitions of the new
+    visits' dates are read, and only their id column. The list of those
+    dates (one per day, not per visit) is the only thing brought to the
+    driver; pass ``visits`` from a written table so it is not recomputed.
     """
-    new = visits
+    new = with_entry_date(visits)
     if _path_exists(spark, store):
-        known = spark.read.schema(DERIVED_VISITS).parquet(store).select("visit_id")
-        new = visits.join(known, "visit_id", "left_anti")
-    (with_entry_date(new).write.mode("append").partitionBy("entry_date").parquet(store))
+        dates = [r.entry_date for r in new.select("entry_date").distinct().collect()]
+        known = (read_visit_store_with_dates(spark, store)
+                 .where(F.col("entry_date").isin(dates)).select("entry_date", "visit_id"))
+        new = new.join(known, ["entry_date", "visit_id"], "left_anti")
+    new.write.mode("append").partitionBy("entry_date").parquet(store)
+
+
+def read_visit_store_with_dates(spark: SparkSession, store: str) -> DataFrame:
+    schema = T.StructType(DERIVED_VISITS.fields + [T.StructField("entry_date", T.DateType())])
+    return spark.read.schema(schema).parquet(store)
 
 
 def read_visit_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored visits, without the partition column (empty when none)."""
-    schema = T.StructType(DERIVED_VISITS.fields + [T.StructField("entry_date", T.DateType())])
-    return spark.read.schema(schema).parquet(store).select(*DERIVED_VISITS.fieldNames())
+    return read_visit_store_with_dates(spark, store).select(*DERIVED_VISITS.fieldNames())
