@@ -25,8 +25,9 @@ def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
     The row-level rules are checked in one pass: each row yields an array
     of the rules it breaks, exploded into one row per violation. Repeated
     keys are found by an aggregation (map-side combined, so even a key
-    carried by a large share of rows adds little shuffle) and joined back to
-    list each carrying row.
+    carried by a large share of rows adds little shuffle); every row
+    carrying such a key gives the same violation row, so each repeated key
+    is expanded to its count instead of being joined back.
     """
     def rule(cond, name, column):
         return F.when(cond, F.struct(F.lit(name).alias("rule"), F.lit(column).alias("column_name")))
@@ -39,11 +40,11 @@ def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
     broken = df.select(F.col(key).cast("bigint").alias("key_value"),
                        F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("_v"))
     row_rules = broken.select(F.lit(table).alias("table_name"), "_v.rule", "_v.column_name", "key_value")
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    repeats = df.select(key).join(repeated, key).select(
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
+    repeats = repeated.select(
         F.lit(table).alias("table_name"), F.lit("key_repeated").alias("rule"), F.lit(key).alias("column_name"),
-        F.col(key).cast("bigint").alias("key_value"),
-    )
+        F.col(key).cast("bigint").alias("key_value"), F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_i"),
+    ).drop("_i")
     return row_rules.unionByName(repeats)
 
 
