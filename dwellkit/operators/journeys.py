@@ -69,20 +69,27 @@ def resident_devices(visits: DataFrame, long_day_s: float = 14_400.0, min_days:
 def companion_edges(visits: DataFrame, tolerance_s: int = 30, min_zones: int = 3) -> DataFrame:
     """Device pairs (mac_a < mac_b) entering and leaving together in enough zones.
 
-    A band join on (zone, entry bucket): each visit meets only visits of the
-    same zone whose entry lies in its own or a neighbouring bucket of
-    ``tolerance_s`` seconds, and the exact tolerances are checked after.
+    A band join on a grid of (entry, exit) cells of ``tolerance_s`` seconds
+    per zone: each visit meets only the visits of the same zone in its own
+    or the eight neighbouring cells, so candidates are close on both entry
+    and exit, and the exact tolerances are checked after.
     """
+    cell = F.lit(tolerance_s * 1_000_000)
     v = visits.where(
         F.col("zone_id").isNotNull() & F.col("mac").isNotNull()
         & F.col("entered_at").isNotNull() & F.col("exited_at").isNotNull()
     ).select("zone_id", "mac", "entered_at", "exited_at",
-             F.floor(F.unix_micros("entered_at") / F.lit(tolerance_s * 1_000_000)).alias("_b"))
+             F.floor(F.unix_micros("entered_at") / cell).alias("_ib"),
+             F.floor(F.unix_micros("exited_at") / cell).alias("_ob"))
+    around = F.array(*[F.struct((F.col("_ib") + di).alias("i"), (F.col("_ob") + do).alias("o"))
+                       for di in (-1, 0, 1) for do in (-1, 0, 1)])
     a = v.select(*[F.col(c).alias(f"a_{c}") for c in ("zone_id", "mac", "entered_at", "exited_at")],
-                 F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("a_b"))
+                 F.explode(around).alias("_cell")).select(
+        "*", F.col("_cell.i").alias("a_ib"), F.col("_cell.o").alias("a_ob")).drop("_cell")
     b = v.select(*[F.col(c).alias(f"b_{c}") for c in ("zone_id", "mac", "entered_at", "exited_at")],
-                 F.col("_b").alias("b_b"))
-    near = a.join(b, (F.col("a_zone_id") == F.col("b_zone_id")) & (F.col("a_b") == F.col("b_b")))
+                 F.col("_ib").alias("b_ib"), F.col("_ob").alias("b_ob"))
+    near = a.join(b, (F.col("a_zone_id") == F.col("b_zone_id")) & (F.col("a_ib") == F.col("b_ib"))
+                  & (F.col("a_ob") == F.col("b_ob")))
     tol = float(tolerance_s)
     matches = near.where(
         (F.col("a_mac") < F.col("b_mac"))
