@@ -122,3 +122,37 @@ def quarantine_reasons(sightings: DataFrame, zones: DataFrame) -> DataFrame:
         .when(F.col("_known").isNull(), "unknown_zone")
     )
     return joined.select("zone_id", "mac", "rssi", "ts", "received_at", reason.alias("reason"))
+
+
+def sensor_health(sightings: DataFrame, late_s: int = 60, outage_s: int = 300) -> DataFrame:
+    """Daily delivery health per zone sensor, by UTC day of arrival.
+
+    Rows delivered, distinct devices, rows failing the record format (a NULL
+    field, a malformed address or a signal outside a signed byte), rows
+    arriving more than ``late_s`` seconds after capture, and the longest
+    silence over ``outage_s`` seconds between consecutive arrivals within
+    the day (NULL when there is none). As in ``silence_gaps``, such a
+    silence always runs between per-bucket last and first arrivals, so the
+    per-zone-day ordering runs over buckets, never over rows.
+    """
+    rows = sightings.where(F.col("zone_id").isNotNull() & F.col("received_at").isNotNull()).select(
+        "zone_id", "mac", "rssi", "ts", "received_at", F.to_date("received_at").alias("day")
+    )
+    bad = (F.col("mac").isNull() | F.col("rssi").isNull() | F.col("ts").isNull() | ~is_mac(F.col("mac"))
+           | (F.col("rssi") < -128) | (F.col("rssi") > 127))
+    late = F.coalesce(seconds_between(F.col("ts"), F.col("received_at")) > late_s, F.lit(False))
+    counts = rows.groupBy("zone_id", "day").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.count_distinct("mac").alias("devices"),
+        F.count(F.when(bad, 1)).alias("bad_rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
+    )
+    bucket = F.floor(F.unix_micros("received_at") / F.lit(outage_s * _US))
+    bounds = rows.groupBy("zone_id", "day", bucket.alias("_b")).agg(
+        F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    wd = Window.partitionBy("zone_id", "day").orderBy("_b")
+    gaps = bounds.select("zone_id", "day", seconds_between(F.lag("_last").over(wd), F.col("_first")).alias("_g"))
+    longest = gaps.groupBy("zone_id", "day").agg(
+        F.max(F.when(F.col("_g") > outage_s, F.col("_g"))).alias("longest_silence_s"))
+    return counts.join(longest, ["zone_id", "day"]).select(
+        "zone_id", "day", "sightings", "devices", "bad_rows", "late_rows", "longest_silence_s")

@@ -366,3 +366,30 @@ def mac_randomization_linking(spark: SparkSession, tables_dir: str) -> DataFrame
     use_utc(spark)
     return link_addresses(read_table(spark, tables_dir, "sightings"),
                           probe_ssids(read_table(spark, tables_dir, "captures")))
+
+
+def sensor_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delivery health of each zone's sensor: traffic, devices,
+    malformed and late rows, and the longest outage over five minutes."""
+    use_utc(spark)
+    return footfall.sensor_health(read_table(spark, tables_dir, "sightings"))
+
+
+SENSOR_HEALTH_DAILY_SQL = """
+WITH r AS (
+  SELECT zone_id, mac, rssi, ts, received_at, CAST(timezone('UTC', received_at) AS DATE) AS day
+  FROM sightings WHERE zone_id IS NOT NULL AND received_at IS NOT NULL),
+g AS (
+  SELECT zone_id, day,
+         (epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY zone_id, day ORDER BY received_at)))
+           / 1e6 AS gap
+  FROM r)
+SELECT c.zone_id, c.day, c.sightings, c.devices, c.bad_rows, c.late_rows, l.longest_silence_s FROM (
+  SELECT zone_id, day, count(*) AS sightings, count(DISTINCT mac) AS devices,
+         count(*) FILTER (WHERE mac IS NULL OR rssi IS NULL OR ts IS NULL
+                          OR NOT regexp_full_match(mac, '[0-9a-f]{2}(:[0-9a-f]{2}){5}')
+                          OR rssi < -128 OR rssi > 127) AS bad_rows,
+         count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 60) AS late_rows
+  FROM r GROUP BY ALL) c
+JOIN (SELECT zone_id, day, max(gap) FILTER (WHERE gap > 300) AS longest_silence_s FROM g GROUP BY ALL) l
+  USING (zone_id, day)"""
