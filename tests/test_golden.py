@@ -355,3 +355,26 @@ def test_address_linking(spark):
     assert got["0e:00:00:00:00:c1"] == ("0e:00:00:00:00:c1", 1)
     assert got["0a:00:00:00:00:b2"] == ("0a:00:00:00:00:b2", 1)
     assert "00:00:00:00:00:d1" not in got
+
+
+# ------------------------------------------------------------ legacy store
+
+def test_legacy_tables_map_onto_reports(spark, tmp_path):
+    from dwellkit.plans.reports import visit_count_by_zone
+    from dwellkit.sources.legacy import export_tables, from_legacy
+
+    # Made-up rows in the legacy store's table layout.
+    recinto = spark.createDataFrame([(1, "Aviary", 1), (2, "Pond", None)], "Id int, Nome string, AnimalId int")
+    animal = spark.createDataFrame([(1, "Falcon")], "Id int, Raca string")
+    dados = spark.createDataFrame(
+        [(1, dev("01"), ts("2026-05-10 10:00:00"), ts("2026-05-10 10:05:00"), 300.0, 1),
+         (2, dev("02"), ts("2026-05-10 11:00:00"), ts("2026-05-10 11:01:00"), 60.0, 2),
+         (3, dev("03"), ts("2026-05-20 11:00:00"), ts("2026-05-20 11:01:00"), 60.0, 2)],
+        "Id int, Mac string, MomentoEntrada timestamp, MomentoSaida timestamp, Permanencia double, RecintoId int",
+    )
+    tables = {"zones": from_legacy("zones", recinto), "animals": from_legacy("animals", animal),
+              "visits": from_legacy("visits", dados)}
+    assert tables["visits"].schema == VISITS
+    export_tables(tables, str(tmp_path))
+    got = sorted(tuple(r) for r in visit_count_by_zone(spark, str(tmp_path)).collect())
+    assert got == [("Aviary", 1), ("Pond", 1)]
