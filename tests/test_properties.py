@@ -68,3 +68,61 @@ def test_sessions_are_gap_apart(spark, medium_dir):
         ends = grp.last_seen_at.tolist()[:-1]
         assert all((s - e).total_seconds() >= 60 for s, e in zip(starts, ends))
     assert sessions.n_windows.sum() == windows.count()
+
+
+# Random visits and arrivals on a coarse grid, so equal times, touching
+# intervals and midnight crossings are common (made up for the tests).
+visit_rows = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 2 * 86400 // 600), st.integers(0, 30)), min_size=1, max_size=60)
+
+
+def _plain_peaks(rows):
+    by_zone_day = {}
+    for zone, start, length in rows:
+        enter, leave = start * 600, (start + length) * 600
+        for day in range(enter // 86400, leave // 86400 + 1):
+            lo, hi = max(enter, day * 86400), min(leave, day * 86400 + 86399)
+            by_zone_day.setdefault((zone, day), []).append((lo, hi))
+    out = {}
+    for key, spans in by_zone_day.items():
+        instants = sorted({lo for lo, _ in spans})
+        best = max(sum(1 for lo, hi in spans if lo <= t <= hi) for t in instants)
+        first = min(t for t in instants if sum(1 for lo, hi in spans if lo <= t <= hi) == best)
+        out[key] = (best, first)
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=visit_rows)
+def test_peak_occupancy_matches_plain_python(spark, rows):
+    from dwellkit.operators.occupancy import peak_occupancy
+
+    df = spark.createDataFrame(
+        [(i, z, "m", EPOCH_UTC + dt.timedelta(seconds=s * 600), EPOCH_UTC + dt.timedelta(seconds=(s + n) * 600), 0.0)
+         for i, (z, s, n) in enumerate(rows)],
+        "visit_id long, zone_id int, mac string, entered_at timestamp, exited_at timestamp, dwell_s double",
+    )
+    got = {(r.zone_id, (r.day - EPOCH.date()).days): (r.peak, int((r.peak_at - EPOCH).total_seconds()))
+           for r in peak_occupancy(df).collect()}
+    assert got == _plain_peaks(rows)
+
+
+arrivals = st.lists(st.tuples(st.integers(1, 2), st.integers(0, 3 * 3600 // 20)), min_size=2, max_size=80)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=arrivals)
+def test_silence_gaps_match_plain_python(spark, rows):
+    from dwellkit.operators.footfall import silence_gaps
+
+    df = spark.createDataFrame(
+        [(z, "m", -60, None, EPOCH_UTC + dt.timedelta(seconds=s * 20)) for z, s in rows],
+        "zone_id int, mac string, rssi int, ts timestamp, received_at timestamp",
+    )
+    want = set()
+    for zone in {z for z, _ in rows}:
+        times = sorted(s * 20 for z, s in rows if z == zone)
+        want |= {(zone, a, b) for a, b in zip(times, times[1:]) if b - a > 300}
+    got = {(r.zone_id, int((r.gap_start - EPOCH).total_seconds()), int((r.gap_end - EPOCH).total_seconds()))
+           for r in silence_gaps(df, 300).collect()}
+    assert got == want
