@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -57,5 +58,9 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str | None = None, fresh:
 
 
 def _slug(path: str) -> str:
-    base = os.path.basename(os.path.normpath(path)) or "root"
-    return re.sub(r"[^A-Za-z0-9._-]", "_", base)
+    """Readable and unique folder name for an input directory: its base name
+    plus a short hash of the whole path, so equally named inputs never share
+    a store."""
+    norm = path.rstrip("/") if "://" in path else os.path.abspath(path)
+    base = re.sub(r"[^A-Za-z0-9._-]", "_", os.path.basename(norm) or "root")
+    return f"{base}-{hashlib.sha1(norm.encode()).hexdigest()[:8]}"
