@@ -81,7 +81,7 @@ def _days(start: Column, end: Column) -> Column:
     )
 
 
-def range_counts(ranges: DataFrame, visits: DataFrame) -> DataFrame:
+def range_counts(ranges: DataFrame, visits: DataFrame, salts: int = 32) -> DataFrame:
     """Visits per (request, zone) contained in each request's range.
 
     ``ranges`` has request_id, zone (NULL for all zones), start and end. A
@@ -90,7 +90,9 @@ def range_counts(ranges: DataFrame, visits: DataFrame) -> DataFrame:
     when its exit precedes its entry; such visits are also listed under
     every day of their reversed interval (role 1), and meet each range
     through the day of its end. One band join on (day, role) serves both,
-    so visits and requests are each read once.
+    so visits and requests are each read once. A day is a coarse join key
+    (one busy day holds many visits), so visits are spread over ``salts``
+    sub-keys by a hash and each request day is repeated once per sub-key.
     """
     v = visits.where(F.col("entered_at").isNotNull() & F.col("exited_at").isNotNull()).select(
         "zone_id", "entered_at", "exited_at"
@@ -100,18 +102,20 @@ def range_counts(ranges: DataFrame, visits: DataFrame) -> DataFrame:
                                 lambda d: F.struct(d.alias("day"), F.lit(1).alias("role")))
     visit_keys = F.when(F.col("exited_at") < F.col("entered_at"), F.concat(entry_key, reversed_keys)).otherwise(
         entry_key)
-    vk = v.select("*", F.explode(visit_keys).alias("_k")).select(
-        "zone_id", "entered_at", "exited_at", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"))
+    salt = F.pmod(F.xxhash64("zone_id", "entered_at", "exited_at"), F.lit(salts))
+    vk = v.select("*", F.explode(visit_keys).alias("_k"), salt.alias("_salt")).select(
+        "zone_id", "entered_at", "exited_at", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"), "_salt")
     range_keys = F.concat(
         F.transform(_days(F.col("start"), F.col("end")), lambda d: F.struct(d.alias("day"), F.lit(0).alias("role"))),
         F.array(F.struct(F.to_date("end").alias("day"), F.lit(1).alias("role"))),
     )
     rk = ranges.select("request_id", "zone", "start", "end", F.explode(range_keys).alias("_k")).select(
-        "request_id", "zone", "start", "end", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"))
+        "request_id", "zone", "start", "end", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).alias("_salt"))
     inside = (F.col("entered_at") >= F.col("start")) & (F.col("exited_at") <= F.col("end"))
     by_role = F.when(F.col("role") == 0, F.col("entered_at") <= F.col("end")).otherwise(
         F.col("entered_at") > F.col("end"))
-    matched = vk.join(rk, ["day", "role"]).where(
+    matched = vk.join(rk, ["day", "role", "_salt"]).where(
         inside & by_role & (F.col("zone").isNull() | (F.col("zone") == F.col("zone_id")))
     )
     return matched.groupBy("request_id", "zone_id").agg(F.count(F.lit(1)).alias("visit_count"))
