@@ -46,3 +46,22 @@ def test_store_range_prunes_partitions(spark, tmp_path):
     want = visits_within(src, "2026-05-09 00:00:00", "2026-05-16 00:00:00")
     assert sorted(map(tuple, df.drop("entry_date").collect())) == sorted(map(tuple, want.collect()))
     assert want.where(F.col("visit_id").isNotNull()).count() > 0
+
+
+def test_single_pass_plans(spark, medium_dir):
+    for job in (sightings.sessionize, sightings.compute_visits, sightings.open_sessions,
+                visits.peak_occupancy_by_zone_day):
+        text = plan(job(spark, medium_dir))
+        assert text.count("Scan parquet") == 1, job.__name__
+        assert "Join" not in text, job.__name__
+    text = plan(visits.constraint_violations(spark, medium_dir))
+    assert "Join" not in text and text.count("Scan parquet") == 6
+
+
+def test_sessions_shuffle_three_times(spark, medium_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan(sightings.compute_visits(spark, medium_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange hashpartitioning") == 3
