@@ -25,7 +25,7 @@ def resolve(name: str):
     if module not in MODULES or not function or function.startswith("_"):
         raise SystemExit(f"unknown job {name!r}; use <module>.<function> with module in {', '.join(MODULES)}")
     job = getattr(importlib.import_module(f"dwellkit.plans.{module}"), function, None)
-    if not callable(job) or function.isupper():
+    if not callable(job) or getattr(job, "__module__", None) != f"dwellkit.plans.{module}":
         raise SystemExit(f"unknown job {name!r}")
     return job
 

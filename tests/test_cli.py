@@ -10,7 +10,7 @@ def test_resolve_jobs():
 
 
 @pytest.mark.parametrize("name", ["nope.visits", "sightings", "sightings._window_rows", "sightings.SIGNAL_STATS_SQL",
-                                  "sightings.missing"])
+                                  "sightings.missing", "sightings.read_table"])
 def test_resolve_rejects(name):
     with pytest.raises(SystemExit):
         resolve(name)
