@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SIGHTINGS = T.StructType([
@@ -140,3 +141,29 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Stream one stored table with its declared schema."""
     return read_stream(spark, table_path(tables_dir, name), SCHEMAS[name])
+
+
+def read_text_feed(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
+    """Feed lines from plain-text files, one sighting line per text line.
+
+    The lines carry no time of their own, so the arrival time is the file's
+    modification time (the moment the collector wrote it). Returns the
+    ``sensor_lines`` columns: ``received_at``, ``line``.
+    """
+    reader = spark.readStream if stream else spark.read
+    df = reader.format("text").load(path)
+    return df.select(F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("line"))
+
+
+def read_kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """Feed lines from a Kafka topic (needs Spark's Kafka connector).
+
+    The record timestamp is the arrival time and the value is the line.
+    Extra ``options`` go to the Kafka source (for example
+    ``startingOffsets``).
+    """
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load().select(F.col("timestamp").alias("received_at"),
+                                F.col("value").cast("string").alias("line"))

@@ -158,3 +158,29 @@ def test_live_presence_matches_snapshots(spark, medium_dir):
         assert sorted(tuple(r) for r in live.collect()) == sorted(tuple(r) for r in snap.collect())
         checked += snap.count()
     assert checked > 0
+
+
+def test_text_feed_to_visits(spark):
+    from dwellkit.sources.tables import read_text_feed
+
+    # Made-up feed files: one device heard in zone 3 for two minutes, plus a
+    # malformed line; each file's modification time is its arrival time.
+    folder = tempfile.mkdtemp(prefix="feed-")
+    os.makedirs(f"{folder}/in")
+    start = 1_778_400_000
+    for i in range(13):
+        path = f"{folder}/in/part-{i:03d}.txt"
+        with open(path, "w") as fh:
+            fh.write("\n".join([f"3 {dev('0f')} -55"] * 3 + ["3  broken -1"]) + "\n")
+        os.utime(path, (start + 10 * i, start + 10 * i))
+    late = f"{folder}/in/part-999.txt"
+    with open(late, "w") as fh:
+        fh.write(f"4 {dev('0e')} -90\n")
+    os.utime(late, (start + 600, start + 600))
+    batch = read_text_feed(spark, f"{folder}/in", stream=False)
+    assert batch.count() == 53
+    queries = jobs.visits_from_lines_query(read_text_feed(spark, f"{folder}/in"), f"{folder}/out")
+    jobs.run_to_end(*queries.values())
+    stored = read_visit_store(spark, f"{folder}/out/visit_store").collect()
+    assert [(v.zone_id, v.mac, v.dwell_s) for v in stored] == [(3, dev("0f"), 120.0)]
+    assert spark.read.parquet(f"{folder}/out/rejected_lines").count() == 13
