@@ -89,9 +89,12 @@ def stream_visits_from_windows(windows: DataFrame, seen_col: str = "_seen", min_
     )
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feed lines -> (accepted typed rows, rejected lines with arrival time)."""
     parsed = parse_lines(lines)
-    return parsed.where("accepted").select("zone_id", "mac", "rssi", "received_at")
+    accepted = parsed.where("accepted").select("zone_id", "mac", "rssi", "received_at")
+    rejected = parsed.where(~F.col("accepted")).select("received_at", "line")
+    return accepted, rejected
 
 
 # --- running queries ---------------------------------------------------------
@@ -137,11 +140,8 @@ def run_to_end(*queries: StreamingQuery) -> None:
 
 def window_stats_query(lines: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Feed lines -> closed window statistics table, plus quarantined lines."""
-    parsed = parse_lines(lines)
-    stats = stream_window_stats(
-        parsed.where("accepted").select("zone_id", "mac", "rssi", "received_at"), "received_at"
-    ).drop("_seen")
-    rejected = parsed.where(~F.col("accepted")).select("received_at", "line")
+    accepted, rejected = split_lines(lines)
+    stats = stream_window_stats(accepted, "received_at").drop("_seen")
     return {
         "window_stats": _start_file_sink(stats, f"{out}/window_stats", f"{out}/_checkpoints/window_stats",
                                          available_now=available_now),
@@ -156,12 +156,8 @@ def visits_from_lines_query(lines: DataFrame, out: str, available_now: bool = Tr
     One query holds both stateful steps (window statistics, then sessions);
     idle sessions close when later rows move the watermark.
     """
-    parsed = parse_lines(lines)
-    windows = stream_window_stats(
-        parsed.where("accepted").select("zone_id", "mac", "rssi", "received_at"), "received_at"
-    )
-    visits = with_entry_date(stream_visits_from_windows(windows))
-    rejected = parsed.where(~F.col("accepted")).select("received_at", "line")
+    accepted, rejected = split_lines(lines)
+    visits = with_entry_date(stream_visits_from_windows(stream_window_stats(accepted, "received_at")))
     return {
         "visits": _start_file_sink(visits, f"{out}/visit_store", f"{out}/_checkpoints/visits", "entry_date",
                                    available_now),
