@@ -5,8 +5,9 @@
 
 The job is named as ``<module>.<function>`` of ``dwellkit.plans`` (for
 example ``streams.visits_stream``). Its result is written as Parquet to
-``--out`` or, without it, a few rows and the row count are printed. The
-session comes from spark-submit's settings; the time zone is pinned to UTC.
+``--out`` or, without it, a few rows and the row count are printed;
+``--explain`` prints the formatted physical plan instead. The session comes
+from spark-submit's settings; the time zone is pinned to UTC.
 """
 
 from __future__ import annotations
@@ -36,11 +37,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", help="directory holding <table>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here (overwrites)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan and stop")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"dwellkit {args.job}").config(
         "spark.sql.session.timeZone", "UTC").getOrCreate()
     result = job(spark, args.tables_dir)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
