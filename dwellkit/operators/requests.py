@@ -123,7 +123,15 @@ def range_counts(ranges: DataFrame, visits: DataFrame, salts: int = 32) -> DataF
 
 def answer_requests(requests: DataFrame, visits: DataFrame, zones: DataFrame) -> DataFrame:
     """request_id, status and the JSON response (NULL unless status is ok)."""
-    parsed = parse_requests(requests)
+    return answer_parsed_requests(parse_requests(requests), visits, zones)
+
+
+def answer_parsed_requests(parsed: DataFrame, visits: DataFrame, zones: DataFrame) -> DataFrame:
+    """As ``answer_requests``, from the output of ``parse_requests``.
+
+    Every endpoint reads the parsed requests, so a job should pass them from
+    a written table rather than parse the JSON bodies once per endpoint.
+    """
     ok = parsed.where(F.col("status") == "ok")
     names = zones.select("zone_id", "zone_name")
 

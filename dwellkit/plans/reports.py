@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellkit.operators import reports
-from dwellkit.operators.requests import answer_requests
+from dwellkit.operators.requests import answer_parsed_requests, parse_requests
 from dwellkit.runtime import job_dir, use_utc
 from dwellkit.sources.tables import read_table
 
@@ -122,10 +122,16 @@ WHERE v.zone_id = {REPORT_ZONE}"""
 
 
 def report_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The JSON response for every logged report request."""
+    """The JSON response for every logged report request.
+
+    The request bodies are parsed once into a table under the job's folder;
+    all four endpoints are then answered from it together.
+    """
     use_utc(spark)
-    return answer_requests(
-        read_table(spark, tables_dir, "report_requests"),
+    out = job_dir(spark, "report_request_answers", tables_dir)
+    parse_requests(read_table(spark, tables_dir, "report_requests")).write.parquet(f"{out}/parsed")
+    return answer_parsed_requests(
+        spark.read.parquet(f"{out}/parsed"),
         read_table(spark, tables_dir, "visits"),
         read_table(spark, tables_dir, "zones"),
     )
