@@ -29,9 +29,15 @@ def address_spans(sightings: DataFrame) -> DataFrame:
         F.col("mac").isNotNull() & F.col("ts").isNotNull() & F.col("zone_id").isNotNull()
         & F.col("rssi").isNotNull() & is_random_address(F.col("mac"))
     )
-    return rows.groupBy("mac").agg(
-        F.min_by(F.struct("ts", "zone_id", "rssi"), "ts").alias("first"),
-        F.max_by(F.struct("ts", "zone_id", "rssi"), "ts").alias("last"),
+    # Fixed-width aggregates only, so Spark can use a hash aggregate.
+    spans = rows.groupBy("mac").agg(
+        F.min("ts").alias("_t0"), F.min_by("zone_id", "ts").alias("_z0"), F.min_by("rssi", "ts").alias("_r0"),
+        F.max("ts").alias("_t1"), F.max_by("zone_id", "ts").alias("_z1"), F.max_by("rssi", "ts").alias("_r1"),
+    )
+    return spans.select(
+        "mac",
+        F.struct(F.col("_t0").alias("ts"), F.col("_z0").alias("zone_id"), F.col("_r0").alias("rssi")).alias("first"),
+        F.struct(F.col("_t1").alias("ts"), F.col("_z1").alias("zone_id"), F.col("_r1").alias("rssi")).alias("last"),
     )
 
 
