@@ -126,3 +126,15 @@ def test_silence_gaps_match_plain_python(spark, rows):
     got = {(r.zone_id, int((r.gap_start - EPOCH).total_seconds()), int((r.gap_end - EPOCH).total_seconds()))
            for r in silence_gaps(df, 300).collect()}
     assert got == want
+
+
+def test_visits_ignore_row_order_and_partitioning(spark, small_dir):
+    from dwellkit.operators.visits import visits_from_sightings
+    from dwellkit.sources.tables import read_table
+
+    raw = read_table(spark, small_dir, "sightings")
+    base = sorted(tuple(r) for r in visits_from_sightings(raw).collect())
+    shuffled = raw.repartition(13).orderBy(F.rand(seed=7)).coalesce(3)
+    assert sorted(tuple(r) for r in visits_from_sightings(shuffled).collect()) == base
+    assert sorted(tuple(r) for r in visits_from_sightings(raw.union(raw.limit(0))).collect()) == base
+    assert len(base) > 0
