@@ -89,7 +89,9 @@ def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Closed windows from the sightings stream feed a session query in update
     mode; the list is read as of the latest window end seen, the time up to
-    which the stream has complete information.
+    which the stream has complete information. The two stages run as two
+    queries because Spark does not run a state function after an
+    aggregation within one query.
     """
     from pyspark.sql import functions as F
 
