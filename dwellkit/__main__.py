@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m dwellkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function>, e.g. sightings.visits_backfill")
     parser.add_argument("tables_dir", help="directory holding <table>.parquet")
-    parser.add_argument("--out", help="write the result as Parquet here (overwrites)")
+    parser.add_argument("--out", help="write the result as Parquet here (a path that does not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--explain", action="store_true", help="print the formatted physical plan and stop")
     args = parser.parse_args(argv)
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         result.explain("formatted")
         return 0
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
         print(f"{result.count()} rows")

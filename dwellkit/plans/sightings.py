@@ -121,7 +121,7 @@ def visits_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     visits = compute_visits(spark, tables_dir)
     staging = job_dir(spark, "visits_backfill_staging", tables_dir)
-    visits.write.mode("overwrite").parquet(staging)
+    visits.write.parquet(staging)
     staged = spark.read.parquet(staging)
     append_new_visits(spark, staged, job_dir(spark, "visit_store", tables_dir, fresh=False))
     return staged

@@ -56,6 +56,7 @@ def read_legacy_table(spark: SparkSession, name: str, url: str, properties: dict
 
 def export_tables(tables: dict[str, DataFrame], tables_dir: str) -> None:
     """Write mapped tables as ``<name>.parquet`` under ``tables_dir``, the
-    layout every job here reads."""
+    layout every job here reads. Existing tables are never replaced: the
+    write fails if one is already there."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{tables_dir}/{name}.parquet")
+        df.write.parquet(f"{tables_dir}/{name}.parquet")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from dwellkit.sources.tables import DERIVED_VISITS
 
 
-def write_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one string column as plain text, one line per row."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 

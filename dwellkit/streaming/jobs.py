@@ -3,7 +3,7 @@
 Every query is checkpointed, so a restart after a stop (or a lost executor)
 neither loses nor repeats output: file sinks commit each micro-batch once,
 and upsert logs are written per batch id, so a retried batch overwrites
-itself. Event time drives windows and sessions; a watermark bounds state
+only its own earlier attempt inside the query's output folder. Event time drives windows and sessions; a watermark bounds state
 and drops rows that arrive after their window has closed (counted in each
 query's progress, which the jobs save next to their output).
 """
@@ -127,7 +127,7 @@ def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQue
                 int(op.get("numRowsDroppedByWatermark", 0)) for p in progress for op in p.get("stateOperators", [])
             ),
         }
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(path)
     return metrics
 
 
