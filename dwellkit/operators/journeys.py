@@ -192,3 +192,18 @@ def visits_by_breed(visits: DataFrame, zones: DataFrame, animals: DataFrame) ->
     return rows.groupBy("breed").agg(
         F.count(F.lit(1)).alias("visits"), F.count_distinct("zone_id").alias("zones"), F.avg("dwell_s").alias("avg_dwell_s")
     )
+
+
+def weekday_profile(visits: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per known zone and ISO weekday of entry (1 = Monday): visits, distinct
+    devices, days with visits and mean true dwell, for the weekly rhythm."""
+    rows = visits.where(F.col("entered_at").isNotNull()).join(zones.select("zone_id", "zone_name"), "zone_id")
+    true_dwell = F.when(F.col("exited_at") >= F.col("entered_at"),
+                        seconds_between(F.col("entered_at"), F.col("exited_at")))
+    rows = rows.select("zone_id", "zone_name", F.to_date("entered_at").alias("_day"), "mac", true_dwell.alias("_d"))
+    return rows.groupBy("zone_id", "zone_name", ((F.dayofweek("_day") + 5) % 7 + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_distinct("mac").alias("devices"),
+        F.count_distinct("_day").alias("days"),
+        F.avg("_d").alias("avg_true_dwell_s"),
+    )

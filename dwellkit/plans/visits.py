@@ -284,3 +284,19 @@ FROM visits GROUP BY zone_id, mac, entered_at, exited_at, dwell_s"""
 def ambiguous_zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones whose names collide once case, outer spaces and Unicode form are ignored."""
     return quality.ambiguous_zone_names(read_table(spark, tables_dir, "zones"))
+
+
+def weekday_profile_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, devices, active days and mean true dwell per zone and weekday."""
+    visits = _visits(spark, tables_dir)
+    return journeys.weekday_profile(visits, read_table(spark, tables_dir, "zones"))
+
+
+WEEKDAY_PROFILE_BY_ZONE_SQL = """
+WITH v AS (
+  SELECT v.zone_id, z.zone_name, CAST(timezone('UTC', v.entered_at) AS DATE) AS day, v.mac,
+         CASE WHEN v.exited_at >= v.entered_at THEN (epoch_us(v.exited_at) - epoch_us(v.entered_at)) / 1e6 END AS d
+  FROM visits v JOIN zones z ON v.zone_id = z.zone_id WHERE v.entered_at IS NOT NULL)
+SELECT zone_id, zone_name, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS visits,
+       count(DISTINCT mac) AS devices, count(DISTINCT day) AS days, avg(d) AS avg_true_dwell_s
+FROM v GROUP BY 1, 2, 3"""
