@@ -84,7 +84,7 @@ def frame_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FRAME_TYPE_MIX_SQL = _BYTES + """
-SELECT zone_id, date_trunc('hour', timezone('UTC', ts)) AS hour,
+SELECT zone_id, timezone('UTC', date_trunc('hour', timezone('UTC', ts))) AS hour,
        (b12 >> 2) & 3 AS frame_type, (b12 >> 4) & 15 AS frame_subtype, count(*) AS frames
 FROM b WHERE frame_len >= 13 GROUP BY ALL"""
 

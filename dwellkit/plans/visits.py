@@ -87,7 +87,7 @@ def hourly_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOURLY_VISIT_COUNTS_SQL = """
-SELECT zone_id, date_trunc('hour', timezone('UTC', entered_at)) AS hour, count(*) AS visits,
+SELECT zone_id, timezone('UTC', date_trunc('hour', timezone('UTC', entered_at))) AS hour, count(*) AS visits,
        count(DISTINCT mac) AS devices, avg(dwell_s) AS avg_dwell_s
 FROM visits WHERE zone_id IS NOT NULL AND entered_at IS NOT NULL GROUP BY 1, 2"""
 
