@@ -22,6 +22,7 @@ MODULES = ("captures", "feed", "sightings", "reports", "visits", "messages", "st
 
 
 def resolve(name: str):
+    """The job function named ``<module>.<function>``; exits on unknown names."""
     module, _, function = name.partition(".")
     if module not in MODULES or not function or function.startswith("_"):
         raise SystemExit(f"unknown job {name!r}; use <module>.<function> with module in {', '.join(MODULES)}")
@@ -32,6 +33,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse arguments, run one job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dwellkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function>, e.g. sightings.visits_backfill")
     parser.add_argument("tables_dir", help="directory holding <table>.parquet")

@@ -11,6 +11,7 @@ MAC_PATTERN = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
 
 
 def is_mac(col: Column) -> Column:
+    """True when the column is a well-formed lower-case device address (NULL counts as not)."""
     return F.coalesce(col.rlike(MAC_PATTERN), F.lit(False))
 
 

@@ -22,6 +22,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def seconds_of_day(ts: Column) -> Column:
+    """Whole seconds since midnight (session time zone, UTC in the jobs)."""
     return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts))
 
 
@@ -35,6 +36,7 @@ def time_of_day_dwell(start: Column, end: Column) -> Column:
 
 
 def dwell_seconds(start: Column, end: Column, time_of_day: bool = False) -> Column:
+    """Dwell from entry to exit: true elapsed seconds, or the legacy time-of-day difference."""
     return time_of_day_dwell(start, end) if time_of_day else seconds_between(start, end)
 
 

@@ -64,6 +64,7 @@ def late_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def rssi_histogram(sightings: DataFrame) -> DataFrame:
+    """Rows per (zone, signal strength), for calibrating the presence threshold."""
     return (
         sightings.where(F.col("zone_id").isNotNull() & F.col("rssi").isNotNull())
         .groupBy("zone_id", "rssi").agg(F.count(F.lit(1)).alias("n"))

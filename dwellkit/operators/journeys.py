@@ -150,6 +150,7 @@ def dwell_histogram(visits: DataFrame) -> DataFrame:
 
 
 def hourly_visit_counts(visits: DataFrame) -> DataFrame:
+    """Visits, distinct devices and mean stored dwell per zone and hour of entry."""
     rows = visits.where(F.col("zone_id").isNotNull() & F.col("entered_at").isNotNull())
     return rows.groupBy("zone_id", F.date_trunc("hour", "entered_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("visits"), F.count_distinct("mac").alias("devices"), F.avg("dwell_s").alias("avg_dwell_s")
@@ -188,6 +189,7 @@ def dwell_quantiles(visits: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def visits_by_breed(visits: DataFrame, zones: DataFrame, animals: DataFrame) -> DataFrame:
+    """Visits, zones and mean stored dwell per animal breed (inner joins through the zone)."""
     rows = visits.join(zones.select("zone_id", "animal_id"), "zone_id").join(animals, "animal_id")
     return rows.groupBy("breed").agg(
         F.count(F.lit(1)).alias("visits"), F.count_distinct("zone_id").alias("zones"), F.avg("dwell_s").alias("avg_dwell_s")

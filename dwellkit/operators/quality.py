@@ -49,6 +49,7 @@ def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
 
 
 def constraint_violations(visits: DataFrame, zones: DataFrame, animals: DataFrame) -> DataFrame:
+    """Declared-rule violations of the visits, zones and animals tables, one row per row and rule."""
     tables = {"visits": visits, "zones": zones, "animals": animals}
     parts = [table_violations(tables[t], t, key, cols) for t, key, cols in TABLE_RULES]
     return reduce(DataFrame.unionByName, parts)

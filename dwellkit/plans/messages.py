@@ -103,4 +103,5 @@ FROM r WHERE rn = 1"""
 
 
 def stored_message_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the message visit store holds for this input directory."""
     return read_visit_store(spark, job_dir(spark, "message_visit_store", tables_dir, fresh=False))

@@ -108,6 +108,7 @@ FROM sessions WHERE n_windows >= 2"""
 
 
 def compute_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits from the sightings table with the default presence model (no writes)."""
     use_utc(spark)
     return visits_from_sightings(read_table(spark, tables_dir, "sightings"))
 

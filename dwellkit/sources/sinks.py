@@ -22,6 +22,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def with_entry_date(visits: DataFrame) -> DataFrame:
+    """Add the store's partition column, the UTC date of entry."""
     return visits.withColumn("entry_date", F.to_date("entered_at"))
 
 
@@ -45,6 +46,7 @@ def append_new_visits(spark: SparkSession, visits: DataFrame, store: str) -> Non
 
 
 def read_visit_store_with_dates(spark: SparkSession, store: str) -> DataFrame:
+    """The visit store with its ``entry_date`` partition column (empty when none)."""
     schema = T.StructType(DERIVED_VISITS.fields + [T.StructField("entry_date", T.DateType())])
     return spark.read.schema(schema).parquet(store)
 

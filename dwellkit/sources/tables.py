@@ -114,6 +114,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

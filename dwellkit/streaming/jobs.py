@@ -132,6 +132,7 @@ def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQue
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
+    """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
@@ -353,4 +354,5 @@ def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP
 
 
 def read_window_stats_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the closed window-statistics table with its declared schema."""
     return spark.readStream.schema(WINDOW_STATS).parquet(path)
