@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A device address: six groups of two lower-case hex digits joined by colons.
-MAC_PATTERN = r"^[0-9a-f]{2}(:[0-9a-f]{2}){5}$"
+MAC_PATTERN = r"\A[0-9a-f]{2}(:[0-9a-f]{2}){5}\z"
 
 
 def is_mac(col: Column) -> Column:

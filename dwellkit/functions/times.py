@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Times in messages, requests and reports: whole seconds, no zone (UTC).
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+TEXT_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Token rules of a feed line: zone as unsigned digits, RSSI as signed digits.
-ZONE_TOKEN = r"^[0-9]+$"
-RSSI_TOKEN = r"^[+-]?[0-9]+$"
+# \A and \z anchor the whole token ($ would also match before a final \r or \n).
+ZONE_TOKEN = r"\A[0-9]+\z"
+RSSI_TOKEN = r"\A[+-]?[0-9]+\z"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -22,7 +23,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     tokens = F.split(F.col(line_col), " ", -1)
     zone_tok = F.get(tokens, 0)
     mac_tok = F.get(tokens, 1)
-    rssi_tok = F.regexp_replace(F.get(tokens, 2), r"\s+$", "")
+    rssi_tok = F.regexp_replace(F.get(tokens, 2), r"\s+\z", "")
     zone = F.when(zone_tok.rlike(ZONE_TOKEN), F.expr("try_cast(_z AS INT)"))
     rssi = F.when(rssi_tok.rlike(RSSI_TOKEN), F.expr("try_cast(_r AS INT)"))
     staged = lines.select("*", zone_tok.alias("_z"), mac_tok.alias("_m"), rssi_tok.alias("_r"))

@@ -56,7 +56,7 @@ def parse_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
     zone_kind, zone_text = _kind(ZONE_FIELD), _get(ZONE_FIELD, "string")
     zone = (
         F.when(zone_kind.isin(*_INTEGRAL), _get(ZONE_FIELD, "int"))
-        .when((zone_kind == "STRING") & zone_text.rlike(r"^[0-9]+$"), zone_text.try_cast("int"))
+        .when((zone_kind == "STRING") & zone_text.rlike(r"\A[0-9]+\z"), zone_text.try_cast("int"))
     )
     mac = F.when(_kind(MAC_FIELD) == "STRING", _get(MAC_FIELD, "string"))
     entered = F.when(_kind(ENTERED_FIELD) == "STRING", parse_text(_get(ENTERED_FIELD, "string")))

@@ -52,7 +52,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     zone = (
         F.when(F.col("_zt").isin(*_INTEGRAL), F.expr("try_cast(_zs AS INT)"))
-        .when((F.col("_zt") == "STRING") & F.col("_zs").rlike(r"^[0-9]+$"), F.expr("try_cast(_zs AS INT)"))
+        .when((F.col("_zt") == "STRING") & F.col("_zs").rlike(r"\A[0-9]+\z"), F.expr("try_cast(_zs AS INT)"))
     )
     start = F.when(F.col("_st") == "STRING", parse_text_or_date(F.col("_s")))
     end = F.when(F.col("_et") == "STRING", parse_text_or_date(F.col("_e")))

@@ -101,6 +101,8 @@ def test_parse_lines(spark):
         f" 2 {dev('01')} -60": None,
         "": None,
         f"99999999999 {dev('01')} -60": None,
+        f"2\r {dev('01')} -60": None,
+        f"2 {dev('01')} -60\n": (2, dev("01"), -60),
     }
     df = spark.createDataFrame([(t, line) for line in cases], SENSOR_LINES)
     got = {r.line: (r.zone_id, r.mac, r.rssi) if r.accepted else None for r in lines.parse_lines(df).collect()}
@@ -321,6 +323,8 @@ def test_message_validation(spark):
         ok.replace("2024-01-01 10:00:10", "01/01/2024 10:00"): False,
         ok[:40]: False,
         ok.replace('"idRecinto":1', '"idRecinto":"x1"'): False,
+        ok.replace('"idRecinto":1', '"idRecinto":"1\\n"'): False,
+        ok.replace("2024-01-01 10:00:10", "2024-01-01 10:00:10\\n"): False,
     }
     df = spark.createDataFrame([(t, b) for b in bodies], "received_at timestamp, body string")
     got = {r.body: r.valid for r in messages.messages_to_visits(df).collect()}

@@ -138,3 +138,35 @@ def test_visits_ignore_row_order_and_partitioning(spark, small_dir):
     assert sorted(tuple(r) for r in visits_from_sightings(shuffled).collect()) == base
     assert sorted(tuple(r) for r in visits_from_sightings(raw.union(raw.limit(0))).collect()) == base
     assert len(base) > 0
+
+
+# Made-up feed lines built from digits, signs, letters and ASCII white space.
+line_text = st.text(alphabet=st.sampled_from(list("0123456789-+:.ab AZ\t\r\x0b\x0c")), max_size=24)
+
+
+def _plain_parse(line):
+    tokens = line.split(" ")
+    if len(tokens) < 3:
+        return None
+    zone, mac, rssi = tokens[0], tokens[1], tokens[2].rstrip(" \t\n\r\x0b\x0c")
+    if not zone or not all("0" <= c <= "9" for c in zone) or int(zone) > 2**31 - 1:
+        return None
+    if not mac:
+        return None
+    digits = rssi[1:] if rssi[:1] in ("+", "-") else rssi
+    if not digits or not all("0" <= c <= "9" for c in digits) or not -2**31 <= int(rssi) <= 2**31 - 1:
+        return None
+    return int(zone), mac, int(rssi)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.one_of(line_text, st.builds(lambda z, m, r, tail: f"{z} {m} {r}{tail}",
+                                                     st.integers(0, 3_000_000_000), st.sampled_from(["ab:cd", "x", ""]),
+                                                     st.integers(-3_000_000_000, 3_000_000_000), line_text)),
+                      min_size=1, max_size=40))
+def test_parse_lines_matches_plain_python(spark, lines):
+    from dwellkit.operators.lines import parse_lines
+
+    df = spark.createDataFrame([(EPOCH_UTC, line) for line in lines], "received_at timestamp, line string")
+    got = {r.line: ((r.zone_id, r.mac, r.rssi) if r.accepted else None) for r in parse_lines(df).collect()}
+    assert got == {line: _plain_parse(line) for line in lines}
