@@ -170,3 +170,64 @@ def test_parse_lines_matches_plain_python(spark, lines):
     df = spark.createDataFrame([(EPOCH_UTC, line) for line in lines], "received_at timestamp, line string")
     got = {r.line: ((r.zone_id, r.mac, r.rssi) if r.accepted else None) for r in parse_lines(df).collect()}
     assert got == {line: _plain_parse(line) for line in lines}
+
+
+# Made-up visit messages: mostly valid fields, some perturbed.
+def _field(valid, odd):
+    return st.one_of(st.sampled_from(valid), st.sampled_from(valid), st.sampled_from(odd))
+
+
+message_docs = st.fixed_dictionaries({}, optional={
+    "idRecinto": _field([3, 17, "4"], [3.0, "x", None, True, " 3", "3\n", 2**31, "-3"]),
+    "mac": _field(["02:00:00:00:00:01"], ["", None, 5, "ab\n"]),
+    "momentoChegada": _field(["2026-05-04 10:00:00"], ["2026-05-04T10:00:00", "2026-02-30 10:00:00", None, 7,
+                                                       "2026-05-04 10:00:00\n"]),
+    "momentoSaida": _field(["2026-05-04 10:05:00"], ["04/05/2026 10:05", None]),
+    "tempoPermanencia": _field([300.0, 300, -86100.0], ["300", None, True]),
+})
+
+
+def _plain_message(body):
+    import json
+    import re
+
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict):
+        return None
+    zone = doc.get("idRecinto")
+    if isinstance(zone, bool) or not (isinstance(zone, int) or (isinstance(zone, str) and re.fullmatch("[0-9]+", zone))):
+        return None
+    zone = int(zone)
+    if not -2**31 <= zone < 2**31:
+        return None
+    mac = doc.get("mac")
+    times = []
+    for key in ("momentoChegada", "momentoSaida"):
+        text = doc.get(key)
+        if not isinstance(text, str) or not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+            return None
+        try:
+            times.append(dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S"))
+        except ValueError:
+            return None
+    dwell = doc.get("tempoPermanencia")
+    if not isinstance(mac, str) or not mac or isinstance(dwell, bool) or not isinstance(dwell, (int, float)):
+        return None
+    return zone, mac, times[0], times[1], float(dwell)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(docs=st.lists(message_docs, min_size=1, max_size=40))
+def test_message_validation_matches_plain_python(spark, docs):
+    import json
+
+    from dwellkit.operators.messages import messages_to_visits
+
+    bodies = list({json.dumps(d) for d in docs})
+    df = spark.createDataFrame([(None, b) for b in bodies], "received_at timestamp, body string")
+    got = {r.body: ((r.zone_id, r.mac, r.entered_at, r.exited_at, r.dwell_s) if r.valid else None)
+           for r in messages_to_visits(df).collect()}
+    assert got == {b: _plain_message(b) for b in bodies}
