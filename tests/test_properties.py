@@ -231,3 +231,31 @@ def test_message_validation_matches_plain_python(spark, docs):
     got = {r.body: ((r.zone_id, r.mac, r.entered_at, r.exited_at, r.dwell_s) if r.valid else None)
            for r in messages_to_visits(df).collect()}
     assert got == {b: _plain_message(b) for b in bodies}
+
+
+# Made-up visits of a few devices, on a 15-minute grid so intervals touch
+# at hour-bucket boundaries.
+overlap_rows = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "b", "c"]), st.integers(0, 40),
+                                  st.integers(0, 12)), min_size=2, max_size=30)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=overlap_rows)
+def test_overlap_pairs_match_all_pairs(spark, rows):
+    from dwellkit.operators.occupancy import overlap_pairs
+
+    spans = [(z, m, s * 900, (s + n) * 900) for z, m, s, n in rows]
+    want = {}
+    for i, (za, ma, sa, ea) in enumerate(spans):
+        for zb, mb, sb, eb in spans[i + 1:]:
+            if ma == mb and za != zb and max(sa, sb) <= min(ea, eb):
+                key = (min(za, zb), max(za, zb))
+                pairs, macs, secs = want.get(key, (0, set(), 0.0))
+                want[key] = (pairs + 1, macs | {ma}, secs + min(ea, eb) - max(sa, sb))
+    df = spark.createDataFrame(
+        [(i, z, m, EPOCH_UTC + dt.timedelta(seconds=s), EPOCH_UTC + dt.timedelta(seconds=e), 0.0)
+         for i, (z, m, s, e) in enumerate(spans)],
+        "visit_id long, zone_id int, mac string, entered_at timestamp, exited_at timestamp, dwell_s double",
+    )
+    got = {(r.zone_a, r.zone_b): (r.pairs, r.devices, r.overlap_s) for r in overlap_pairs(df).collect()}
+    assert got == {k: (p, len(m), s) for k, (p, m, s) in want.items()}
