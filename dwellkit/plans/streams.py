@@ -103,3 +103,11 @@ def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(spark, out, jobs.presence_query(jobs.read_window_stats_stream(spark, stats_path), out))
     as_of = spark.read.parquet(stats_path).agg(F.max("window_end")).first()[0]
     return jobs.live_presence(spark, out, F.lit(as_of).cast("timestamp"))
+
+
+def capture_visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sniffer captures in, stored visits out, continuously and by capture time."""
+    use_utc(spark)
+    out = job_dir(spark, "capture_visits_stream", tables_dir)
+    _run(spark, out, jobs.visits_from_captures_query(read_table_stream(spark, tables_dir, "captures"), out))
+    return read_visit_store(spark, f"{out}/visit_store")

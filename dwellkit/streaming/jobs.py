@@ -353,6 +353,14 @@ def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP
     )
 
 
+def visits_from_captures_query(captures: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Raw captures -> visits: the sensors' decoding (stateless) feeding the
+    same window and session steps as typed sightings, by capture time."""
+    from dwellkit.operators.frames import extract_sightings
+
+    return visits_from_sightings_query(extract_sightings(captures), out, available_now)
+
+
 def read_window_stats_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream the closed window-statistics table with its declared schema."""
     return spark.readStream.schema(WINDOW_STATS).parquet(path)

@@ -184,3 +184,16 @@ def test_text_feed_to_visits(spark):
     stored = read_visit_store(spark, f"{folder}/out/visit_store").collect()
     assert [(v.zone_id, v.mac, v.dwell_s) for v in stored] == [(3, dev("0f"), 120.0)]
     assert spark.read.parquet(f"{folder}/out/rejected_lines").count() == 13
+
+
+def test_capture_visits_stream_equals_batch(spark, medium_dir):
+    from dwellkit.operators.frames import extract_sightings
+
+    stream = [tuple(r) for r in streams.capture_visits_stream(spark, medium_dir).collect()]
+    caps = spark.read.parquet(f"{medium_dir}/captures.parquet")
+    sightings = extract_sightings(caps)
+    batch = visits_from_sightings(sightings)
+    last = sightings.agg(F.max("ts")).first()[0]
+    closed = F.col("exited_at") <= F.lit(last) - F.expr("INTERVAL 90 SECONDS")
+    assert len(stream) == len(set(stream)) and len(stream) > 0
+    assert {tuple(r) for r in batch.where(closed).collect()} <= set(stream) <= {tuple(r) for r in batch.collect()}
