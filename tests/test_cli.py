@@ -14,3 +14,14 @@ def test_resolve_jobs():
 def test_resolve_rejects(name):
     with pytest.raises(SystemExit):
         resolve(name)
+
+
+def test_readme_examples_resolve():
+    import pathlib
+    import re
+
+    readme = (pathlib.Path(__file__).resolve().parents[1] / "README.md").read_text()
+    names = re.findall(r"(?:python -m dwellkit|dwellkit/__main__\.py) ([a-z_]+\.[a-z_0-9]+)", readme)
+    assert names
+    for name in names:
+        resolve(name)
