@@ -28,7 +28,8 @@ from .storage import stored
 BLANK = "▁"
 CHUNK = 1 << 15
 #: Encoded words and judged pairs that a worker keeps; they only save time.
-KEPT = 1 << 20
+KEPT = 1 << 18
+_UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
 class PieceModel:
@@ -43,10 +44,10 @@ class PieceModel:
         self.longest = max(map(len, self.ids), default=1)
         self.byte_ids = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
-        # Characters that no longer piece holds stand alone.
-        joined = set("".join(p for p in self.ids if len(p) > 1))
-        alone = re.escape("".join(c for c in map(chr, range(128)) if c not in joined))
-        self.unit = re.compile(f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+" + (f"|[{alone}]" if alone else ""))
+        #: Whether each beginning of a piece is a piece itself.
+        self.starts = {p[:i]: p[:i] in self.ids for p in self.ids for i in range(1, len(p) + 1)}
+        #: Two characters that stand side by side in no piece always part.
+        self.joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.units: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
@@ -75,16 +76,20 @@ class PieceModel:
         ``text[:first]``."""
         last = [-1] * (len(text) + 1)
         last[first] = 0
-        ids, pairs, longest = self.ids, self.pairs, self.longest
-        for end in range(first + 1, len(text) + 1):
-            for start in range(max(first, end - longest), end):
+        pairs, starts, size = self.pairs, self.starts.get, len(text)
+        for start in range(first, size):
+            if last[start] < 0:
+                continue
+            before = text[last[start] : start]
+            for end in range(start + 1, size + 1):
                 piece = text[start:end]
-                if (piece in ids or end - start == 1) and last[start] >= 0:
-                    before = text[last[start] : start]
+                whole = starts(piece)
+                if (whole or end == start + 1) and last[end] < 0:
                     fits = start == 0 or pairs.get((before, piece))
                     if self.beside(before, piece) if fits is None else fits:
                         last[end] = start
-                        break
+                if whole is None:
+                    break
         return last
 
     def trace(self, text: str, last: list[int], end: int, first: int = 0) -> list[int]:
@@ -100,12 +105,17 @@ class PieceModel:
         """Ids (32-bit integers) of a text that starts and ends where no piece
         can cross: at its ends, or before a blank that follows a character."""
         out = []
-        for unit in self.unit.findall(text):
+        for unit in _UNIT.findall(text):
             ids = self.units.get(unit)
             if ids is None:
                 if len(self.units) > KEPT:
                     self.units.clear()
-                ids = self.units[unit] = np.array(self.trace(unit, self.chain(unit), len(unit)), np.int32).tobytes()
+                edges = [0, *[i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.joined], len(unit)]
+                parts = [unit[a:b] for a, b in zip(edges, edges[1:])]
+                for part in parts:
+                    if part not in self.units:
+                        self.units[part] = np.array(self.trace(part, self.chain(part), len(part)), np.int32).tobytes()
+                ids = self.units[unit] = b"".join([self.units[p] for p in parts])
             out.append(ids)
         return b"".join(out)
 

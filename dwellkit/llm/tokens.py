@@ -90,10 +90,14 @@ class WordEncoder:
     """Encodes texts word by word with a byte-level BPE tokenizer.
 
     Such a tokenizer never joins a blank that a word follows with what stands
-    before it, so a text may be cut there and each distinct word be encoded
-    once. Texts with other uses of blanks are encoded whole.
+    before it, nor letters with the signs or the line feed after them, so a
+    text may be cut there and each distinct part be encoded once. Texts with
+    other uses of blanks are encoded whole.
     """
 
+    #: Signs that end a word; an apostrophe may belong to it.
+    SIGNS = ".,;:!?#$%&*"
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -106,19 +110,38 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _parts(self, word: str) -> list[str]:
+        """A word as parts to encode alone. A blank stands before each word;
+        parts without one are written with a blank, which no word holds."""
+        lines = word.split("\n")
+        if any(not x or x[0].isspace() and x[0] != " " or x == " " or x[-1].isspace() for x in lines):
+            return [word]
+        out = []
+        for i, line in enumerate(lines):
+            part = " " + line if i else line
+            letters = part.rstrip(self.SIGNS)
+            out += [" \n"] * (i > 0)
+            out += [letters, " " + part[len(letters) :]] if letters != part and letters.strip(" ").isalpha() else [part]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
+        known = self.known
         split = [t.split(" ") for t in texts]
-        for words in split:  # no blank stands before the first; a line feed tells it from the same word elsewhere
-            words[0] = "\n" + words[0]
-        new = [w for w in set().union(*split) - self.known.keys() if w and (w[0] == "\n" or not w[0].isspace())]
-        self.known.update(zip(new, self._encode([w[1:] if w[0] == "\n" else " " + w for w in new])))
-        parts = [[*map(self.known.get, words)] for words in split]
-        whole = {i for i, p in enumerate(parts) if None in p or texts[i][:1].isspace()}
-        odd = dict(zip(sorted(whole), self._encode([texts[i] for i in sorted(whole)])))
-        return [odd[i] if i in odd else b"".join(p) for i, p in enumerate(parts)]
+        for words in split:
+            words[0] = " " + words[0]
+        new = {w: self._parts(w) for w in set().union(*split) - known.keys() if w and (w[0] == " " or not w[0].isspace())}
+        parts = list(set().union(*new.values()) - known.keys())
+        known.update(zip(parts, self._encode([w[1:] if w[0] == " " else " " + w for w in parts])))
+        for word, own in new.items():
+            if len(own) > 1:
+                known[word] = b"".join([known[p] for p in own])
+        found = [[*map(known.get, words)] for words in split]
+        whole = [i for i, p in enumerate(found) if None in p or texts[i][:1].isspace()]
+        odd = dict(zip(whole, self._encode([texts[i] for i in whole])))
+        return [odd[i] if i in odd else b"".join(p) for i, p in enumerate(found)]
 
 
 @lru_cache(maxsize=1)
