@@ -30,3 +30,18 @@ def fold_name(col: Column) -> Column:
         return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())
 
     return F.pandas_udf(fold, "string")(col)
+
+
+def json_object(body: str) -> Column:
+    """The variant of a text column that holds one JSON object and nothing but
+    white space around it; NULL otherwise.
+
+    ``try_parse_json`` ignores what follows the first value. Inside an array and
+    inside an object, such a rest breaks one of the two (or adds an element).
+    """
+    return F.expr(f"""
+        CASE WHEN try_parse_json(concat('{{"v":', {body}, '}}')) IS NOT NULL
+              AND try_parse_json(concat('[', {body}, ']')) IS NOT NULL
+              AND try_variant_get(try_parse_json(concat('[', {body}, ']')), '$[1]', 'variant') IS NULL
+              AND schema_of_variant(try_parse_json({body})) LIKE 'OBJECT%'
+             THEN try_parse_json({body}) END""")

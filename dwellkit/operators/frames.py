@@ -39,6 +39,18 @@ def extract_sightings(captures: DataFrame) -> DataFrame:
     )
 
 
+def timed_sightings(captures: DataFrame) -> DataFrame:
+    """Every capture with its zone and time; sender and signal are NULL unless
+    it is a sighting (see ``extract_sightings``)."""
+    f = F.col("frame")
+    heard = fr.is_probe_request(f) & (fr.frame_len(f) >= fr.SENDER_OFFSET + 6)
+    return captures.select(
+        "zone_id", "ts",
+        F.when(heard, fr.format_mac(f)).alias("mac"),
+        F.when(heard, fr.signed_byte(f, fr.RSSI_OFFSET)).alias("rssi"),
+    )
+
+
 def capture_lines(captures: DataFrame) -> DataFrame:
     """Probe requests as the feed lines a sensor would publish."""
     s = extract_sightings(captures)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellkit.operators.components import connected_components
 from dwellkit.functions.times import seconds_between
 
 
@@ -100,41 +101,12 @@ def companion_edges(visits: DataFrame, tolerance_s: int = 30, min_zones: int = 3
     return per_pair.where(F.col("_zones") >= min_zones).select("mac_a", "mac_b")
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Smallest-label propagation over an undirected edge list (mac_a, mac_b).
-
-    Each round every vertex takes the smallest label among itself and its
-    neighbours; rounds run until nothing changes. Every round is a join and
-    an aggregation on the cluster; only the count of changed labels comes
-    back to the driver, and each round is checkpointed to cut the lineage.
-    """
-    both = edges.select(F.col("mac_a").alias("src"), F.col("mac_b").alias("dst")).unionByName(
-        edges.select(F.col("mac_b").alias("src"), F.col("mac_a").alias("dst"))
-    ).checkpoint()
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels, both["src"] == labels["v"]).groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("_offer")
-        )
-        updated = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
-
-
 def companion_groups(visits: DataFrame) -> DataFrame:
     """Devices grouped by repeated joint entry and exit, transitively."""
-    labels = connected_components(companion_edges(visits))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("mac"), F.col("label").alias("group_id"), "group_size"
+    members = connected_components(companion_edges(visits))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "component").select(
+        F.col("node").alias("mac"), F.col("component").alias("group_id"), "group_size"
     )
 
 

@@ -89,7 +89,7 @@ def handover_links(spans: DataFrame, networks: DataFrame, max_gap_s: int = 60,
     return ranked.where((F.col("_rn") == 1) & (F.col("_rp") == 1)).select("prev_mac", "next_mac", "gap_s")
 
 
-def chain_heads(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def chain_heads(links: DataFrame) -> DataFrame:
     """For every address on a chain, the first address of its chain.
 
     Pointer jumping: each round replaces an address's pointer by its
@@ -99,7 +99,7 @@ def chain_heads(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes = links.select(F.col("prev_mac").alias("mac")).union(links.select(F.col("next_mac").alias("mac"))).distinct()
     ptr = nodes.join(links.select(F.col("next_mac").alias("mac"), F.col("prev_mac").alias("up")), "mac", "left") \
         .select("mac", F.coalesce("up", "mac").alias("up")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = ptr.alias("a").join(ptr.alias("b"), F.col("a.up") == F.col("b.mac")).select(
             F.col("a.mac").alias("mac"), F.col("b.up").alias("up"), (F.col("b.up") != F.col("a.up")).alias("_moved")
         ).checkpoint()
@@ -107,8 +107,6 @@ def chain_heads(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         ptr = nxt.drop("_moved")
         if moved == 0:
             return ptr.select("mac", F.col("up").alias("head"))
-    raise RuntimeError("address chains did not resolve")
-
 
 def link_addresses(sightings: DataFrame, ssids: DataFrame, max_gap_s: int = 60,
                    max_rssi_diff: int = 10) -> DataFrame:

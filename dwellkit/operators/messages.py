@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellkit.functions.text import json_object
 from dwellkit.functions.ids import visit_id
 from dwellkit.functions.times import parse_text, to_text
 
@@ -52,7 +53,7 @@ def parse_messages(messages: DataFrame, body_col: str = "body") -> DataFrame:
     ``yyyy-MM-dd HH:mm:ss`` strings, the zone is an integer or a string of
     digits and the dwell is a number. Extra fields are ignored.
     """
-    staged = messages.select("*", F.expr(f"try_parse_json({body_col})").alias("_v"))
+    staged = messages.select("*", json_object(body_col).alias("_v"))
     zone_kind, zone_text = _kind(ZONE_FIELD), _get(ZONE_FIELD, "string")
     zone = (
         F.when(zone_kind.isin(*_INTEGRAL), _get(ZONE_FIELD, "int"))

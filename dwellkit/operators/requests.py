@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellkit.functions.text import json_object
 from dwellkit.functions.times import parse_text_or_date
 from dwellkit.operators.reports import (
     COUNT_BY_ZONE_KEYS,
@@ -27,19 +28,21 @@ DWELL_BY_ZONE = "/recintos/mediapermanencia"
 DWELL_FOR_ZONE = "/recinto/mediapermanencia"
 ENDPOINTS = (COUNT_BY_ZONE, COUNT_FOR_ZONE, DWELL_BY_ZONE, DWELL_FOR_ZONE)
 
+#: Stands for zones whose number is too large for any table.
+NO_ZONE = -1
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed request arguments and a status: ok, bad_request or not_found.
 
-    ``recinto`` must be an integer or a string of digits; ``inicio`` and
+    ``recinto`` must be an integer or a string of digits of any size; ``inicio`` and
     ``fim`` are ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-dd`` (midnight). The
     body must be a JSON object for every endpoint but the all-zones dwell
     report, which takes no arguments.
     """
     staged = requests.select(
-        "request_id", "endpoint", F.expr("try_parse_json(body)").alias("_v")
+        "request_id", "endpoint", json_object("body").alias("_v")
     ).select(
         "*",
         F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)).alias("_obj"),
@@ -51,8 +54,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.expr("schema_of_variant(variant_get(_v, '$.fim', 'variant'))").alias("_et"),
     )
     zone = (
-        F.when(F.col("_zt").isin(*_INTEGRAL), F.expr("try_cast(_zs AS INT)"))
-        .when((F.col("_zt") == "STRING") & F.col("_zs").rlike(r"\A[0-9]+\z"), F.expr("try_cast(_zs AS INT)"))
+        F.when(F.col("_zt").isin(*_INTEGRAL) | F.col("_zt").rlike(r"\ADECIMAL\([0-9]+,0\)\z")
+               | ((F.col("_zt") == "STRING") & F.col("_zs").rlike(r"\A[0-9]+\z")),
+               F.coalesce(F.expr("try_cast(_zs AS BIGINT)"), F.lit(NO_ZONE)))
     )
     start = F.when(F.col("_st") == "STRING", parse_text_or_date(F.col("_s")))
     end = F.when(F.col("_et") == "STRING", parse_text_or_date(F.col("_e")))

@@ -131,7 +131,9 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     into a glob that matches only it, because the file source needs a
     pattern or folder rather than a plain file path.
     """
-    if os.path.isfile(path):
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(where) and store.getFileStatus(where).isFile():
         path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

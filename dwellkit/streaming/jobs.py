@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellkit.defaults import GAP_S, MIN_COUNT, MIN_RSSI, MIN_WINDOWS, WATERMARK_S, WINDOW_S
 from dwellkit.functions.ids import visit_id
 from dwellkit.functions.times import seconds_between
-from dwellkit.operators.frames import capture_lines
+from dwellkit.operators.frames import capture_lines, timed_sightings
 from dwellkit.operators.lines import parse_lines
 from dwellkit.operators.messages import validate_for_store
-from dwellkit.operators.signal import passes, usable_sightings
+from dwellkit.operators.signal import passes
 from dwellkit.sources.sinks import with_entry_date
 from dwellkit.sources.tables import WINDOW_STATS
 
@@ -38,10 +38,28 @@ def _plus_1us(ts: Column) -> Column:
 
 # --- stream transformations ------------------------------------------------
 
+def above_watermark(event_time: Column, condition: Column) -> Column:
+    """``condition`` as one predicate that mentions the event time.
+
+    Catalyst moves filter conjuncts that do not reference the event-time
+    column below the watermark node. The watermark would then follow only
+    the rows that pass, and stall while there are none, leaving windows and
+    sessions open. Tying the test to the event time (a no-op
+    ``unix_micros(t) * 0``) keeps it above the watermark, so the watermark
+    follows every row read.
+    """
+    return F.unix_micros(event_time) * F.lit(0) + F.when(condition, F.lit(1)).otherwise(F.lit(0)) == F.lit(1)
+
+
 def stream_window_stats(rows: DataFrame, time_col: str, window_s: int = WINDOW_S,
                         watermark_s: int = WATERMARK_S) -> DataFrame:
-    """Closed 10-second windows per (zone, device) from typed rows."""
-    timed = rows.withWatermark(time_col, f"{watermark_s} seconds")
+    """Closed 10-second windows per (zone, device).
+
+    Rows that lack a zone, device or signal count in no window, but they move
+    the watermark like any other, so that they close what came before.
+    """
+    usable = F.col("zone_id").isNotNull() & F.col("mac").isNotNull() & F.col("rssi").isNotNull()
+    timed = rows.withWatermark(time_col, f"{watermark_s} seconds").where(above_watermark(F.col(time_col), usable))
     agg = timed.groupBy(F.window(time_col, f"{window_s} seconds"), "zone_id", "mac").agg(
         F.avg("rssi").alias("avg_rssi"), F.count(F.lit(1)).alias("n_sightings")
     )
@@ -53,17 +71,8 @@ def stream_window_stats(rows: DataFrame, time_col: str, window_s: int = WINDOW_S
 
 def passes_above_watermark(event_time: Column, min_rssi: float = MIN_RSSI,
                            min_count: int = MIN_COUNT) -> Column:
-    """The presence test as one predicate that mentions the event time.
-
-    Catalyst moves filter conjuncts that do not reference the event-time
-    column below the watermark node. The watermark would then follow only
-    the passing windows and stall when a device stops passing, leaving the
-    last sessions open. Tying the test to the event time (a no-op
-    ``unix_micros(t) * 0``) keeps it above the watermark, so the watermark
-    follows every window read.
-    """
-    flag = F.when(passes(min_rssi, min_count), F.lit(1)).otherwise(F.lit(0))
-    return F.unix_micros(event_time) * F.lit(0) + flag == F.lit(1)
+    """The presence test, kept above the watermark."""
+    return above_watermark(event_time, passes(min_rssi, min_count))
 
 
 def stream_visits_from_windows(windows: DataFrame, seen_col: str = "_seen", min_rssi: float = MIN_RSSI,
@@ -90,11 +99,12 @@ def stream_visits_from_windows(windows: DataFrame, seen_col: str = "_seen", min_
 
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Feed lines -> (accepted typed rows, rejected lines with arrival time)."""
+    """Feed lines -> (typed rows, rejected lines with arrival time). Rejected
+    lines are among the typed rows too, without fields: they tell the time."""
     parsed = parse_lines(lines)
-    accepted = parsed.where("accepted").select("zone_id", "mac", "rssi", "received_at")
+    typed = parsed.select("zone_id", "mac", "rssi", "received_at")
     rejected = parsed.where(~F.col("accepted")).select("received_at", "line")
-    return accepted, rejected
+    return typed, rejected
 
 
 # --- running queries ---------------------------------------------------------
@@ -108,41 +118,53 @@ def _start_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: st
     return writer.outputMode("append").start()
 
 
-def _progress_dicts(query: StreamingQuery) -> list[dict]:
-    out = []
+#: Totals of the batches seen so far, by run of a query.
+_SEEN: dict[str, dict[tuple[int, str], tuple[int, int]]] = {}
+
+
+def _note_progress(query: StreamingQuery) -> dict[tuple[int, str], tuple[int, int]]:
+    """Input rows and rows behind the watermark of every batch reported yet.
+    Spark keeps only the last hundred reports, so this has to run in between."""
+    seen = _SEEN.setdefault(str(query.runId), {})
     for p in query.recentProgress:
-        out.append(p if isinstance(p, dict) else json.loads(p.json))
-    return out
+        p = p if isinstance(p, dict) else json.loads(p.json)
+        late = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
+        seen[p["batchId"], p["timestamp"]] = (int(p.get("numInputRows", 0)), late)
+    return seen
 
 
 def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQuery]) -> dict:
     """Write per-query batch counts and watermark drops as one small JSON file."""
     metrics = {}
     for name, q in queries.items():
-        progress = _progress_dicts(q)
+        seen = _note_progress(q)
+        _SEEN.pop(str(q.runId))
         metrics[name] = {
-            "batches": len(progress),
-            "input_rows": sum(int(p.get("numInputRows", 0)) for p in progress),
-            "rows_dropped_by_watermark": sum(
-                int(op.get("numRowsDroppedByWatermark", 0)) for p in progress for op in p.get("stateOperators", [])
-            ),
+            "batches": len(seen),
+            "input_rows": sum(rows for rows, _ in seen.values()),
+            "rows_dropped_by_watermark": sum(late for _, late in seen.values()),
         }
     spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(path)
     return metrics
 
 
-def run_to_end(*queries: StreamingQuery) -> None:
-    """Wait for ``availableNow`` queries to finish; re-raise a query's failure."""
+def run_to_end(*queries: StreamingQuery, poll_s: float = 1.0) -> None:
+    """Wait for ``availableNow`` queries to finish, noting their progress;
+    re-raise a query's failure."""
+    waiting = list(queries)
+    while waiting:
+        waiting = [q for q in waiting if not q.awaitTermination(poll_s / len(waiting))]
+        for q in queries:
+            _note_progress(q)
     for q in queries:
-        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 
 
 def window_stats_query(lines: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Feed lines -> closed window statistics table, plus quarantined lines."""
-    accepted, rejected = split_lines(lines)
-    stats = stream_window_stats(accepted, "received_at").drop("_seen")
+    typed, rejected = split_lines(lines)
+    stats = stream_window_stats(typed, "received_at").drop("_seen")
     return {
         "window_stats": _start_file_sink(stats, f"{out}/window_stats", f"{out}/_checkpoints/window_stats",
                                          available_now=available_now),
@@ -157,8 +179,8 @@ def visits_from_lines_query(lines: DataFrame, out: str, available_now: bool = Tr
     One query holds both stateful steps (window statistics, then sessions);
     idle sessions close when later rows move the watermark.
     """
-    accepted, rejected = split_lines(lines)
-    visits = with_entry_date(stream_visits_from_windows(stream_window_stats(accepted, "received_at")))
+    typed, rejected = split_lines(lines)
+    visits = with_entry_date(stream_visits_from_windows(stream_window_stats(typed, "received_at")))
     return {
         "visits": _start_file_sink(visits, f"{out}/visit_store", f"{out}/_checkpoints/visits", "entry_date",
                                    available_now),
@@ -169,7 +191,7 @@ def visits_from_lines_query(lines: DataFrame, out: str, available_now: bool = Tr
 
 def visits_from_sightings_query(sightings: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Typed sightings (capture time) -> visits appended to the visit store."""
-    windows = stream_window_stats(usable_sightings(sightings, "ts").select("zone_id", "mac", "rssi", "ts"), "ts")
+    windows = stream_window_stats(sightings.select("zone_id", "mac", "rssi", "ts"), "ts")
     visits = with_entry_date(stream_visits_from_windows(windows))
     return {"visits": _start_file_sink(visits, f"{out}/visit_store", f"{out}/_checkpoints/visits", "entry_date",
                                        available_now)}
@@ -259,7 +281,7 @@ def capture_lines_query(captures: DataFrame, out: str, available_now: bool = Tru
 def window_stats_from_sightings_query(sightings: DataFrame, out: str,
                                       available_now: bool = True) -> dict[str, StreamingQuery]:
     """Typed sightings (capture time) -> closed window statistics table."""
-    stats = stream_window_stats(usable_sightings(sightings, "ts").select("zone_id", "mac", "rssi", "ts"), "ts")
+    stats = stream_window_stats(sightings.select("zone_id", "mac", "rssi", "ts"), "ts")
     return {"window_stats": _start_file_sink(stats.drop("_seen"), f"{out}/window_stats",
                                              f"{out}/_checkpoints/window_stats", available_now=available_now)}
 
@@ -355,10 +377,9 @@ def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP
 
 def visits_from_captures_query(captures: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Raw captures -> visits: the sensors' decoding (stateless) feeding the
-    same window and session steps as typed sightings, by capture time."""
-    from dwellkit.operators.frames import extract_sightings
-
-    return visits_from_sightings_query(extract_sightings(captures), out, available_now)
+    same window and session steps as typed sightings, by capture time. Captures
+    that are no sightings go along without a sender, to tell the time."""
+    return visits_from_sightings_query(timed_sightings(captures), out, available_now)
 
 
 def read_window_stats_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -33,8 +33,8 @@ def _zone_arg(x):
     if isinstance(x, bool):
         return None
     if isinstance(x, int):
-        return x if -2**31 <= x < 2**31 else None
-    if isinstance(x, str) and re.fullmatch(r"[0-9]+", x) and int(x) < 2**31:
+        return x
+    if isinstance(x, str) and re.fullmatch(r"[0-9]+", x):
         return int(x)
     return None
 
