@@ -147,7 +147,7 @@ def linked(homes: np.ndarray, guests: np.ndarray, distance: int) -> tuple[np.nda
             for i in range(0, len(rows), step):
                 part = rows[i : i + step]
                 x, y = np.nonzero(np.bitwise_count(values[part][:, None] ^ values[own][None, :]) <= distance)
-                keep = part[x] > own[y]
+                keep = (x + i >= len(own)) | (part[x] > own[y])  # each pair among its own once
                 a.append(part[x][keep])
                 b.append(own[y][keep])
                 held += int(keep.sum())
