@@ -29,16 +29,9 @@ def address_spans(sightings: DataFrame) -> DataFrame:
         F.col("mac").isNotNull() & F.col("ts").isNotNull() & F.col("zone_id").isNotNull()
         & F.col("rssi").isNotNull() & is_random_address(F.col("mac"))
     )
-    # Fixed-width aggregates only, so Spark can use a hash aggregate.
-    spans = rows.groupBy("mac").agg(
-        F.min("ts").alias("_t0"), F.min_by("zone_id", "ts").alias("_z0"), F.min_by("rssi", "ts").alias("_r0"),
-        F.max("ts").alias("_t1"), F.max_by("zone_id", "ts").alias("_z1"), F.max_by("rssi", "ts").alias("_r1"),
-    )
-    return spans.select(
-        "mac",
-        F.struct(F.col("_t0").alias("ts"), F.col("_z0").alias("zone_id"), F.col("_r0").alias("rssi")).alias("first"),
-        F.struct(F.col("_t1").alias("ts"), F.col("_z1").alias("zone_id"), F.col("_r1").alias("rssi")).alias("last"),
-    )
+    # One aggregate over the whole struct, so that zone and signal come from the same row when times tie.
+    seen = F.struct("ts", "zone_id", "rssi")
+    return rows.groupBy("mac").agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
 
 
 def probed_networks(ssids: DataFrame) -> DataFrame:
@@ -72,9 +65,11 @@ def handover_links(spans: DataFrame, networks: DataFrame, max_gap_s: int = 60,
 
     # Networks: compatible unless both probed named networks and share none.
     named = networks.groupBy("mac").agg(F.count(F.lit(1)).alias("_n"))
-    shared = (networks.withColumnRenamed("mac", "prev_mac")
-              .join(networks.withColumnRenamed("mac", "next_mac"), "ssid")
-              .join(cand.select("prev_mac", "next_mac"), ["prev_mac", "next_mac"], "left_semi")
+    # From the candidates to the first address's networks, then to the second's:
+    # a network that many phones ask for pairs nobody by itself.
+    shared = (cand.select("prev_mac", "next_mac")
+              .join(networks.withColumnRenamed("mac", "prev_mac"), "prev_mac")
+              .join(networks.withColumnRenamed("mac", "next_mac"), ["next_mac", "ssid"])
               .select("prev_mac", "next_mac").distinct().withColumn("_shared", F.lit(True)))
     cand = (cand.join(named.select(F.col("mac").alias("prev_mac"), F.col("_n").alias("_np")), "prev_mac", "left")
             .join(named.select(F.col("mac").alias("next_mac"), F.col("_n").alias("_nn")), "next_mac", "left")
