@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,10 @@ class PieceModel:
         self.scores = {self.pieces[i]: p.get_score(i) for i in plain}
         self.longest = max(map(len, self.ids), default=1)
         self.byte_ids = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = {i: b for b, i in enumerate(self.byte_ids)}
+        plain_text = [x.replace(BLANK, " ").encode() for x in self.pieces]
+        for byte, i in enumerate(self.byte_ids):
+            plain_text[i] = bytes([byte])
+        self.plain_text = pa.array(plain_text, pa.large_binary())
         #: Whether each beginning of a piece is a piece itself.
         self.starts = {p[:i]: p[:i] in self.ids for p in self.ids for i in range(1, len(p) + 1)}
         #: Two characters that stand side by side in no piece always part.
@@ -92,6 +96,34 @@ class PieceModel:
                     break
         return last
 
+    def whole_chain(self, text: str) -> list[int]:
+        """As ``chain``, but only as much of it as leads to the end of the
+        text. A position is the end of one chain at most, so pieces can be
+        tried in any order; the longest are most often right."""
+        size, starts, pairs = len(text), self.starts.get, self.pairs
+        last = [-1] * (size + 1)
+        last[0] = start = 0
+        untried: list[tuple[int, int]] = []
+        while start < size:
+            for end in range(start + 1, size + 1):
+                whole = starts(text[start:end])
+                if whole or end == start + 1:
+                    untried.append((start, end))
+                if whole is None:
+                    break
+            while True:
+                start, end = untried.pop()
+                if last[end] < 0:
+                    if start == 0:
+                        break
+                    before, piece = text[last[start] : start], text[start:end]
+                    fits = pairs.get((before, piece))
+                    if self.beside(before, piece) if fits is None else fits:
+                        break
+            last[end] = start
+            start = end
+        return last
+
     def trace(self, text: str, last: list[int], end: int, first: int = 0) -> list[int]:
         """Ids of the chain up to ``end``, after the piece ``text[:first]``."""
         found: list[list[int]] = []
@@ -114,7 +146,7 @@ class PieceModel:
                 parts = [unit[a:b] for a, b in zip(edges, edges[1:])]
                 for part in parts:
                     if part not in self.units:
-                        self.units[part] = np.array(self.trace(part, self.chain(part), len(part)), np.int32).tobytes()
+                        self.units[part] = np.array(self.trace(part, self.whole_chain(part), len(part)), np.int32).tobytes()
                 ids = self.units[unit] = b"".join([self.units[p] for p in parts])
             out.append(ids)
         return b"".join(out)
@@ -124,12 +156,14 @@ class PieceModel:
         return [(a, b) for a in range(max(0, at - self.longest), at) for b in range(at, min(len(text), a + self.longest) + 1)
                 if text[a:b] in self.ids or b - a == 1]
 
-    def decode(self, ids: np.ndarray) -> str:
-        """Text of ids, blanks still marked."""
-        if not any(i in self.bytes for i in set(ids.tolist())):
-            return "".join([self.pieces[i] for i in ids.tolist()])
-        raw = b"".join([bytes([self.bytes[i]]) if i in self.bytes else self.pieces[i].encode() for i in ids.tolist()])
-        return raw.decode("utf-8", "replace")
+    def decode(self, texts: list[np.ndarray]) -> list[str]:
+        """The text of each list of ids."""
+        if not texts:
+            return []
+        joined = self.plain_text.take(pa.array(np.concatenate(texts)))
+        _, offsets, data = joined.buffers()
+        edges = np.frombuffer(offsets, np.int64)[np.cumsum([0, *map(len, texts)])].tolist()
+        return [str(data[a:b], "utf-8", "replace") if b > a else "" for a, b in zip(edges, edges[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -261,7 +295,6 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(ids: pd.Series, part: pd.Series) -> pd.Series:
-        pieces = piece_model(model)
-        return pd.Series([pieces.decode(i).replace(BLANK, " ")[0 if p else 1 :] for i, p in zip(ids, part)])
+        return pd.Series([t[0 if p else 1 :] for t, p in zip(piece_model(model).decode(list(ids)), part)], dtype=object)
 
     return encoded.withColumn("text", text("ids", "part"))
