@@ -40,14 +40,13 @@ def zone_occupancy(visits: DataFrame, slot_s: int = 900) -> DataFrame:
 def peak_occupancy(visits: DataFrame, sub_s: int = 3600) -> DataFrame:
     """Highest simultaneous visits per zone and UTC day, and when first reached.
 
-    Each visit is cut into per-day segments. A sweep adds one at each
-    segment start and removes one just after each segment end (intervals are
-    closed, so at equal times starts come first). The sweep runs in two
-    levels: the events of one (zone, day, hour) are folded in time order
-    into their net change, their highest running value and when it was
-    first reached; a window over the (at most 24) hours of a zone-day then
-    adds the net of the earlier hours. A busy zone-day spreads over up to 24
-    tasks, and the input is read once.
+    Each visit is cut into per-day segments, and segments are summed into the
+    number that start and that end at each instant of a zone, so that the rest
+    grows with the instants and not with the visits. Intervals are closed: at
+    an instant, starts count before ends do. Running sums are taken in two
+    levels, first within each hour of a zone-day and then over its (at most
+    24) hours, so a busy zone-day spreads over up to 24 tasks. The input is
+    read once.
     """
     v = timed_visits(visits).select("zone_id", "entered_at", "exited_at")
     seg = v.select(
@@ -57,34 +56,29 @@ def peak_occupancy(visits: DataFrame, sub_s: int = 3600) -> DataFrame:
         F.unix_micros(F.greatest(F.col("entered_at"), F.col("day").cast("timestamp"))).alias("_in"),
         F.when(F.to_date("exited_at") == F.col("day"), F.unix_micros("exited_at")).alias("_out"),
     )
-    start = F.struct(F.col("_in").alias("t"), F.lit(0).alias("o"), F.lit(1).alias("d"))
-    stop = F.struct(F.col("_out").alias("t"), F.lit(1).alias("o"), F.lit(-1).alias("d"))
+    start = F.struct(F.col("_in").alias("t"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    stop = F.struct(F.col("_out").alias("t"), F.lit(0).alias("up"), F.lit(1).alias("down"))
     events = seg.select(
         "zone_id", "day",
-        F.explode(F.when(F.col("_out").isNull(), F.array(start)).otherwise(F.array(start, stop))).alias("_e"),
-    ).withColumn("_h", F.floor(F.col("_e.t") / F.lit(sub_s * _US)))
-    per_hour = events.groupBy("zone_id", "day", "_h").agg(F.array_sort(F.collect_list("_e")).alias("_es"))
-    init = F.struct(F.lit(0).cast("bigint").alias("run"), F.lit(None).cast("bigint").alias("best"),
-                    F.lit(None).cast("bigint").alias("at"))
-
-    def step(acc, e):
-        run = acc["run"] + e["d"]
-        better = (e["d"] == 1) & (acc["best"].isNull() | (run > acc["best"]))
-        return F.struct(run.alias("run"), F.when(better, run).otherwise(acc["best"]).alias("best"),
-                        F.when(better, e["t"]).otherwise(acc["at"]).alias("at"))
-
-    folded = per_hour.select("zone_id", "day", "_h", F.aggregate("_es", init, step).alias("_f"))
-    wd = Window.partitionBy("zone_id", "day").orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
-    hours = folded.select(
-        "zone_id", "day", F.col("_f.at").alias("_at"),
-        (F.coalesce(F.sum("_f.run").over(wd), F.lit(0)) + F.col("_f.best")).alias("_occ"),
-    ).where(F.col("_occ").isNotNull())
-    best = hours.groupBy("zone_id", "day").agg(
-        F.max("_occ").alias("peak"),
-        F.min_by("_at", F.struct(-F.col("_occ"), F.col("_at"))).alias("_at"),
+        F.inline(F.when(F.col("_out").isNull(), F.array(start)).otherwise(F.array(start, stop))),
     )
-    return best.select("zone_id", "day", F.col("peak").cast("bigint").alias("peak"),
-                       F.timestamp_micros("_at").alias("peak_at"))
+    instants = events.groupBy("zone_id", "day", "t").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    instants = instants.withColumn("_h", F.floor(F.col("t") / F.lit(sub_s * _US)))
+
+    def earlier(window, change):
+        return F.coalesce(F.sum(change).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    change = F.col("up") - F.col("down")
+    occupied = F.when(F.col("up") > 0, F.struct(
+        (earlier(Window.partitionBy("zone_id", "day", "_h").orderBy("t"), change) + F.col("up")).alias("n"),
+        (-F.col("t")).alias("t")))
+    hours = instants.select("zone_id", "day", "_h", change.alias("_change"), occupied.alias("_o")).groupBy(
+        "zone_id", "day", "_h").agg(F.sum("_change").alias("_change"), F.max("_o").alias("_o"))
+    before = earlier(Window.partitionBy("zone_id", "day").orderBy("_h"), F.col("_change"))
+    peaks = hours.select("zone_id", "day", F.when(
+        F.col("_o").isNotNull(), F.struct((before + F.col("_o.n")).alias("n"), F.col("_o.t").alias("t"))).alias("_o"))
+    best = peaks.groupBy("zone_id", "day").agg(F.max("_o").alias("_o"))
+    return best.select("zone_id", "day", F.col("_o.n").alias("peak"), F.timestamp_micros(-F.col("_o.t")).alias("peak_at"))
 
 
 def overlap_pairs(visits: DataFrame, bucket_s: int = 3600) -> DataFrame:

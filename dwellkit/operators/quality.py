@@ -19,6 +19,10 @@ TABLE_RULES = (
     ("animals", "animal_id", (("breed", 120),)),
 )
 
+#: Rows that one task adds for a repeated key at a time.
+_PART = 10_000
+
+
 def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
     """Rows breaking the key (NULL or repeated), not-null or length rules.
 
@@ -27,7 +31,8 @@ def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
     keys are found by an aggregation (map-side combined, so even a key
     carried by a large share of rows adds little shuffle); every row
     carrying such a key gives the same violation row, so each repeated key
-    is expanded to its count instead of being joined back.
+    is expanded to its count instead of being joined back, in parts that
+    spread over tasks.
     """
     def rule(cond, name, column):
         return F.when(cond, F.struct(F.lit(name).alias("rule"), F.lit(column).alias("column_name")))
@@ -41,9 +46,14 @@ def table_violations(df: DataFrame, table: str, key: str, columns) -> DataFrame:
                        F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("_v"))
     row_rules = broken.select(F.lit(table).alias("table_name"), "_v.rule", "_v.column_name", "key_value")
     repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
-    repeats = repeated.select(
+    parts = repeated.select(
+        F.col(key).cast("bigint").alias("key_value"), "count",
+        F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_PART))).alias("_from"),
+    ).repartition("key_value", "_from")
+    here = F.least(F.lit(_PART), F.col("count") - F.col("_from"))
+    repeats = parts.select(
         F.lit(table).alias("table_name"), F.lit("key_repeated").alias("rule"), F.lit(key).alias("column_name"),
-        F.col(key).cast("bigint").alias("key_value"), F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_i"),
+        "key_value", F.explode(F.sequence(F.lit(1), here)).alias("_i"),
     ).drop("_i")
     return row_rules.unionByName(repeats)
 
