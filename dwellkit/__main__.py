@@ -3,6 +3,8 @@
     python -m dwellkit sightings.visits_backfill /data/zoo --out /data/out/visits
     spark-submit --master yarn dwellkit/__main__.py reports.visit_count_by_zone /data/zoo
 
+    python -m dwellkit reports.visit_count_for_zone /data/zoo --set zone=5 --set start="2026-05-01 00:00:00"
+
 The job is named as ``<module>.<function>`` of ``dwellkit.plans`` (for
 example ``streams.visits_stream``). Its result is written as Parquet to
 ``--out`` or, without it, a few rows and the row count are printed;
@@ -32,11 +34,21 @@ def resolve(name: str):
     return job
 
 
+def argument(text: str) -> tuple[str, str | int]:
+    """A job argument written as ``name=value``; whole numbers become integers."""
+    name, equals, value = text.partition("=")
+    if not equals or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, int(value) if value.removeprefix("-").isdecimal() else value
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse arguments, run one job and print or write its result."""
     parser = argparse.ArgumentParser(prog="python -m dwellkit", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function>, e.g. sightings.visits_backfill")
     parser.add_argument("tables_dir", help="directory holding <table>.parquet")
+    parser.add_argument("--set", action="append", default=[], type=argument, metavar="NAME=VALUE",
+                        help="an argument of the job, such as zone=5; may be repeated")
     parser.add_argument("--out", help="write the result as Parquet here (a path that does not exist yet)")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--explain", action="store_true", help="print the formatted physical plan and stop")
@@ -44,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"dwellkit {args.job}").config(
         "spark.sql.session.timeZone", "UTC").getOrCreate()
-    result = job(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **dict(args.set))
     if args.explain:
         result.explain("formatted")
         return 0

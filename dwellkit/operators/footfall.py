@@ -125,16 +125,19 @@ def quarantine_reasons(sightings: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.select("zone_id", "mac", "rssi", "ts", "received_at", reason.alias("reason"))
 
 
-def sensor_health(sightings: DataFrame, late_s: int = 60, outage_s: int = 300) -> DataFrame:
+def sensor_health(sightings: DataFrame, zones: DataFrame, late_s: int = 60, outage_s: int = 300) -> DataFrame:
     """Daily delivery health per zone sensor, by UTC day of arrival.
 
-    Rows delivered, distinct devices, rows failing the record format (a NULL
-    field, a malformed address or a signal outside a signed byte), rows
-    arriving more than ``late_s`` seconds after capture, and the longest
-    silence over ``outage_s`` seconds between consecutive arrivals within
-    the day (NULL when there is none). As in ``silence_gaps``, such a
-    silence always runs between per-bucket last and first arrivals, so the
-    per-zone-day ordering runs over buckets, never over rows.
+    Every zone, listed or sending, has a row for every day from the first
+    arrival to the last: rows delivered, distinct devices, rows failing the
+    record format (a NULL field, a malformed address or a signal outside a
+    signed byte), rows arriving more than ``late_s`` seconds after capture,
+    and the longest silence over ``outage_s`` seconds (NULL when there is
+    none). Silence counts from the day's start and up to its end; the first
+    and last day start and end with the first and last arrival of any sensor.
+    As in ``silence_gaps``, a silence always runs between per-bucket last and
+    first arrivals, so the per-zone-day ordering runs over buckets, never
+    over rows.
     """
     rows = sightings.where(F.col("zone_id").isNotNull() & F.col("received_at").isNotNull()).select(
         "zone_id", "mac", "rssi", "ts", "received_at", F.to_date("received_at").alias("day")
@@ -151,9 +154,19 @@ def sensor_health(sightings: DataFrame, late_s: int = 60, outage_s: int = 300) -
     bucket = F.floor(F.unix_micros("received_at") / F.lit(outage_s * _US))
     bounds = rows.groupBy("zone_id", "day", bucket.alias("_b")).agg(
         F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
+    first, last = rows.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+    first, last = (F.timestamp_micros(F.lit(t).cast("bigint")) for t in (first, last))
+    sensors = zones.where(F.col("zone_id").isNotNull()).select("zone_id").union(rows.select("zone_id")).distinct()
+    days = sensors.select("zone_id", F.explode(F.sequence(F.to_date(first), F.to_date(last))).alias("day"))
+    opening = F.greatest(F.col("day").cast("timestamp"), first)
+    closing = F.least(F.date_add("day", 1).cast("timestamp"), last)
+    edges = days.select("zone_id", "day", F.inline(F.array(*[
+        F.struct(F.lit(b).cast("bigint").alias("_b"), t.alias("_first"), t.alias("_last"))
+        for b, t in ((-(1 << 62), opening), (1 << 62, closing))])))
     wd = Window.partitionBy("zone_id", "day").orderBy("_b")
-    gaps = bounds.select("zone_id", "day", seconds_between(F.lag("_last").over(wd), F.col("_first")).alias("_g"))
+    gaps = bounds.unionByName(edges).select(
+        "zone_id", "day", seconds_between(F.lag("_last").over(wd), F.col("_first")).alias("_g"))
     longest = gaps.groupBy("zone_id", "day").agg(
         F.max(F.when(F.col("_g") > outage_s, F.col("_g"))).alias("longest_silence_s"))
-    return counts.join(longest, ["zone_id", "day"]).select(
-        "zone_id", "day", "sightings", "devices", "bad_rows", "late_rows", "longest_silence_s")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("sightings", "devices", "bad_rows", "late_rows")]
+    return longest.join(counts, ["zone_id", "day"], "left").select("zone_id", "day", *numbers, "longest_silence_s")

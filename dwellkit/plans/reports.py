@@ -9,7 +9,7 @@ from dwellkit.operators.requests import answer_parsed_requests, parse_requests
 from dwellkit.runtime import job_dir, use_utc
 from dwellkit.sources.tables import read_table
 
-# Parameters of the standard report run: one week of May 2026 and zone 3.
+# Defaults of the report arguments: one week of May 2026 and zone 3.
 RANGE_START = "2026-05-09 00:00:00"
 RANGE_END = "2026-05-16 00:00:00"
 REPORT_ZONE = 3
@@ -30,10 +30,10 @@ def _with_json(spark: SparkSession, tables_dir: str, job: str, rows: DataFrame,
     return result
 
 
-def visits_within(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_within(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Stored visits wholly inside the report range."""
     visits, _ = _visits_zones(spark, tables_dir)
-    return reports.visits_within(visits, RANGE_START, RANGE_END)
+    return reports.visits_within(visits, start, end)
 
 
 VISITS_WITHIN_SQL = f"""
@@ -41,10 +41,10 @@ SELECT * FROM visits
 WHERE entered_at >= TIMESTAMPTZ '{RANGE_START}+00' AND exited_at <= TIMESTAMPTZ '{RANGE_END}+00'"""
 
 
-def visits_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_in_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
     """Stored visits of the report zone."""
     visits, _ = _visits_zones(spark, tables_dir)
-    return reports.visits_in_zone(visits, REPORT_ZONE)
+    return reports.visits_in_zone(visits, zone)
 
 
 VISITS_IN_ZONE_SQL = f"SELECT * FROM visits WHERE zone_id = {REPORT_ZONE}"
@@ -60,10 +60,11 @@ VISITS_WITH_ZONE_SQL = """
 SELECT v.*, z.zone_name, z.animal_id FROM visits v JOIN zones z ON v.zone_id = z.zone_id"""
 
 
-def visit_count_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_count_by_zone(spark: SparkSession, tables_dir: str,
+                        start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """The population report: visits per zone in the range, with its JSON."""
     visits, zones = _visits_zones(spark, tables_dir)
-    rows = reports.visit_count_by_zone(visits, zones, RANGE_START, RANGE_END)
+    rows = reports.visit_count_by_zone(visits, zones, start, end)
     return _with_json(spark, tables_dir, "visit_count_by_zone", rows, ("zone_name", "visit_count"),
                       reports.COUNT_BY_ZONE_KEYS)
 
@@ -76,10 +77,11 @@ SELECT DISTINCT zone_name, visit_count FROM (
   GROUP BY z.zone_id, z.zone_name)"""
 
 
-def visit_count_for_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_count_for_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE,
+                         start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Visits of the report zone in the range: always one row, with its JSON."""
     visits, zones = _visits_zones(spark, tables_dir)
-    rows = reports.visit_count_for_zone(visits, zones, REPORT_ZONE, RANGE_START, RANGE_END)
+    rows = reports.visit_count_for_zone(visits, zones, zone, start, end)
     return _with_json(spark, tables_dir, "visit_count_for_zone", rows, ("zone_name", "visit_count"),
                       reports.COUNT_FOR_ZONE_KEYS)
 
@@ -107,10 +109,10 @@ SELECT zone_name, CAST(trunc(m) AS BIGINT) AS avg_dwell_s FROM (
     GROUP BY z.zone_id, z.zone_name))"""
 
 
-def avg_dwell_for_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_dwell_for_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
     """Mean stored dwell of the report zone: always one row, with its JSON."""
     visits, zones = _visits_zones(spark, tables_dir)
-    rows = reports.avg_dwell_for_zone(visits, zones, REPORT_ZONE)
+    rows = reports.avg_dwell_for_zone(visits, zones, zone)
     return _with_json(spark, tables_dir, "avg_dwell_for_zone", rows, ("zone_name", "avg_dwell_s"),
                       reports.DWELL_KEYS)
 

@@ -205,11 +205,12 @@ SNAPSHOT_FIRST = "2026-05-04 01:00:00"
 SNAPSHOT_LAST = "2026-06-01 00:00:00"
 
 
-def open_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly snapshots of devices present per zone, with seconds left before timeout."""
+def open_sessions(spark: SparkSession, tables_dir: str, first: str = SNAPSHOT_FIRST,
+                  last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Hourly snapshots, from ``first`` to ``last``, of devices present per zone, with seconds left before timeout."""
     use_utc(spark)
     windows = passing_windows(read_table(spark, tables_dir, "sightings"))
-    return open_session_snapshots(windows, SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    return open_session_snapshots(windows, first, last)
 
 
 OPEN_SESSIONS_SQL = "WITH" + _sessions_sql() + f""",
@@ -371,26 +372,34 @@ def mac_randomization_linking(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sensor_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivery health of each zone's sensor: traffic, devices,
-    malformed and late rows, and the longest outage over five minutes."""
+    malformed and late rows, and the longest outage over five minutes. Days
+    on which a sensor sent nothing are outages too."""
     use_utc(spark)
-    return footfall.sensor_health(read_table(spark, tables_dir, "sightings"))
+    return footfall.sensor_health(read_table(spark, tables_dir, "sightings"), read_table(spark, tables_dir, "zones"))
 
 
 SENSOR_HEALTH_DAILY_SQL = """
 WITH r AS (
   SELECT zone_id, mac, rssi, ts, received_at, CAST(timezone('UTC', received_at) AS DATE) AS day
   FROM sightings WHERE zone_id IS NOT NULL AND received_at IS NOT NULL),
-g AS (
-  SELECT zone_id, day,
-         (epoch_us(received_at) - epoch_us(lag(received_at) OVER (PARTITION BY zone_id, day ORDER BY received_at)))
-           / 1e6 AS gap
-  FROM r)
-SELECT c.zone_id, c.day, c.sightings, c.devices, c.bad_rows, c.late_rows, l.longest_silence_s FROM (
+span AS (SELECT min(epoch_us(received_at)) AS first_us, max(epoch_us(received_at)) AS last_us,
+                min(day) AS first_day, max(day) AS last_day FROM r),
+days AS (
+  SELECT zone_id, CAST(d AS DATE) AS day
+  FROM (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL UNION SELECT zone_id FROM r),
+       (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS d FROM span)),
+moments AS (
+  SELECT zone_id, day, epoch_us(received_at) AS t FROM r
+  UNION ALL SELECT zone_id, day, greatest(epoch_us(CAST(day AS TIMESTAMP)), first_us) FROM days, span
+  UNION ALL SELECT zone_id, day, least(epoch_us(CAST(day + 1 AS TIMESTAMP)), last_us) FROM days, span),
+g AS (SELECT zone_id, day, (t - lag(t) OVER (PARTITION BY zone_id, day ORDER BY t)) / 1e6 AS gap FROM moments)
+SELECT l.zone_id, l.day, coalesce(c.sightings, 0) AS sightings, coalesce(c.devices, 0) AS devices,
+       coalesce(c.bad_rows, 0) AS bad_rows, coalesce(c.late_rows, 0) AS late_rows, l.longest_silence_s FROM (
   SELECT zone_id, day, count(*) AS sightings, count(DISTINCT mac) AS devices,
          count(*) FILTER (WHERE mac IS NULL OR rssi IS NULL OR ts IS NULL
                           OR NOT regexp_full_match(mac, '[0-9a-f]{2}(:[0-9a-f]{2}){5}')
                           OR rssi < -128 OR rssi > 127) AS bad_rows,
          count(*) FILTER (WHERE (epoch_us(received_at) - epoch_us(ts)) / 1e6 > 60) AS late_rows
   FROM r GROUP BY ALL) c
-JOIN (SELECT zone_id, day, max(gap) FILTER (WHERE gap > 300) AS longest_silence_s FROM g GROUP BY ALL) l
+RIGHT JOIN (SELECT zone_id, day, max(gap) FILTER (WHERE gap > 300) AS longest_silence_s FROM g GROUP BY ALL) l
   USING (zone_id, day)"""

@@ -1,7 +1,9 @@
+import argparse
+
 import pytest
 
-from dwellkit.__main__ import resolve
-from dwellkit.plans import sightings, streams
+from dwellkit.__main__ import argument, resolve
+from dwellkit.plans import reports, sightings, streams
 
 
 def test_resolve_jobs():
@@ -25,3 +27,19 @@ def test_readme_examples_resolve():
     assert names
     for name in names:
         resolve(name)
+
+
+def test_job_arguments():
+    assert argument("zone=5") == ("zone", 5)
+    assert argument("start=2026-05-01 00:00:00") == ("start", "2026-05-01 00:00:00")
+    for text in ("zone", "=5", "a b=1"):
+        with pytest.raises(argparse.ArgumentTypeError):
+            argument(text)
+
+
+def test_reports_take_range_and_zone(spark, medium_dir):
+    start, end = "2026-05-04 00:00:00", "2026-05-06 00:00:00"
+    visits = spark.read.parquet(f"{medium_dir}/visits.parquet").where(f"entered_at >= '{start}' and exited_at <= '{end}'")
+    assert reports.visits_within(spark, medium_dir, start=start, end=end).count() == visits.count() > 0
+    counted = reports.visit_count_for_zone(spark, medium_dir, zone=5, start=start, end=end).first()
+    assert counted.visit_count == visits.where("zone_id = 5").count() > 0

@@ -382,3 +382,30 @@ def test_legacy_tables_map_onto_reports(spark, tmp_path):
     export_tables(tables, str(tmp_path))
     got = sorted(tuple(r) for r in visit_count_by_zone(spark, str(tmp_path)).collect())
     assert got == [("Aviary", 1), ("Pond", 1)]
+
+
+def test_silent_sensor_is_an_outage(spark):
+    """Zone 2 sends on the first and third day only, zone 3 never."""
+    from dwellkit.operators.footfall import sensor_health
+
+    sent = [(1, f"2026-05-0{d} {h:02}:{m:02}:00") for d in (1, 2, 3) for h in range(24) for m in range(0, 60, 5)]
+    sent += [(2, "2026-05-01 06:00:00"), (2, "2026-05-03 23:55:00")]
+    rows = spark.createDataFrame([(z, "aa:aa:aa:aa:aa:aa", -50, t) for z, t in sent], "zone_id int, mac string, rssi int, t string")
+    rows = rows.selectExpr("zone_id", "mac", "rssi", "timestamp(t) as ts", "timestamp(t) as received_at")
+    zones = spark.createDataFrame([(1,), (3,), (None,)], "zone_id int")
+    found = {(r.zone_id, r.day.day): (r.sightings, r.longest_silence_s) for r in sensor_health(rows, zones).collect()}
+    day = 86400.0
+    assert found == {
+        (1, 1): (288, None), (1, 2): (288, None), (1, 3): (288, None),
+        (2, 1): (1, day * 3 / 4), (2, 2): (0, day), (2, 3): (1, day - 300),
+        (3, 1): (0, day), (3, 2): (0, day), (3, 3): (0, day - 300),
+    }
+    assert sensor_health(rows.limit(0), zones).count() == 0
+
+
+def test_a_key_repeated_often_gives_a_row_for_each(spark):
+    from dwellkit.operators.quality import table_violations
+
+    rows = spark.range(25_003).selectExpr("if(id < 25001, 7, id) as k", "'x' as name")
+    found = table_violations(rows, "t", "k", (("name", 5),)).groupBy("rule", "key_value").count().collect()
+    assert [tuple(r) for r in found] == [("key_repeated", 7, 25_001)]
