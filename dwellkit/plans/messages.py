@@ -68,12 +68,13 @@ SELECT received_at, body,
 FROM v"""
 
 
-def visit_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_message_ingest(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Validate posted messages and store each distinct finished visit once.
 
     Invalid messages go to a quarantine table with a reason. Valid ones are
     reduced to the first copy per (zone, device, entry) and appended to the
-    visit store, skipping ids it already holds, so a re-run adds nothing.
+    visit store (``store`` if given), skipping ids it already holds, so a
+    re-run adds nothing.
     """
     use_utc(spark)
     checked = validate_for_store(read_table(spark, tables_dir, "visit_messages"),
@@ -87,7 +88,7 @@ def visit_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     visits = first_copies(staged.where(F.col("reason").isNull()))
     visits.write.parquet(f"{out}/visits")
     result = spark.read.parquet(f"{out}/visits")
-    append_new_visits(spark, result, job_dir(spark, "message_visit_store", tables_dir, fresh=False))
+    append_new_visits(spark, result, store or job_dir(spark, "message_visit_store", tables_dir, fresh=False))
     return result
 
 

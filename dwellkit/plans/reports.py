@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellkit.operators import reports
 from dwellkit.operators.requests import answer_parsed_requests, parse_requests
 from dwellkit.runtime import job_dir, use_utc
+from dwellkit.sources.sinks import read_visit_store_with_dates
 from dwellkit.sources.tables import read_table
 
 # Defaults of the report arguments: one week of May 2026 and zone 3.
@@ -15,9 +16,11 @@ RANGE_END = "2026-05-16 00:00:00"
 REPORT_ZONE = 3
 
 
-def _visits_zones(spark: SparkSession, tables_dir: str):
+def _visits_zones(spark: SparkSession, tables_dir: str, store: str | None = None):
+    """Visits of the table ``visits`` or of a visit store that the jobs filled, and the zones."""
     use_utc(spark)
-    return read_table(spark, tables_dir, "visits"), read_table(spark, tables_dir, "zones")
+    visits = read_visit_store_with_dates(spark, store) if store else read_table(spark, tables_dir, "visits")
+    return visits, read_table(spark, tables_dir, "zones")
 
 
 def _with_json(spark: SparkSession, tables_dir: str, job: str, rows: DataFrame,
@@ -30,9 +33,10 @@ def _with_json(spark: SparkSession, tables_dir: str, job: str, rows: DataFrame,
     return result
 
 
-def visits_within(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+def visits_within(spark: SparkSession, tables_dir: str, start: str = RANGE_START, end: str = RANGE_END,
+                  store: str | None = None) -> DataFrame:
     """Stored visits wholly inside the report range."""
-    visits, _ = _visits_zones(spark, tables_dir)
+    visits, _ = _visits_zones(spark, tables_dir, store)
     return reports.visits_within(visits, start, end)
 
 
@@ -41,18 +45,19 @@ SELECT * FROM visits
 WHERE entered_at >= TIMESTAMPTZ '{RANGE_START}+00' AND exited_at <= TIMESTAMPTZ '{RANGE_END}+00'"""
 
 
-def visits_in_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
+def visits_in_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE,
+                   store: str | None = None) -> DataFrame:
     """Stored visits of the report zone."""
-    visits, _ = _visits_zones(spark, tables_dir)
+    visits, _ = _visits_zones(spark, tables_dir, store)
     return reports.visits_in_zone(visits, zone)
 
 
 VISITS_IN_ZONE_SQL = f"SELECT * FROM visits WHERE zone_id = {REPORT_ZONE}"
 
 
-def visits_with_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_with_zone(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Every visit in a known zone with the zone's name and animal."""
-    visits, zones = _visits_zones(spark, tables_dir)
+    visits, zones = _visits_zones(spark, tables_dir, store)
     return reports.visits_with_zone(visits, zones)
 
 
@@ -61,9 +66,9 @@ SELECT v.*, z.zone_name, z.animal_id FROM visits v JOIN zones z ON v.zone_id = z
 
 
 def visit_count_by_zone(spark: SparkSession, tables_dir: str,
-                        start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+                        start: str = RANGE_START, end: str = RANGE_END, store: str | None = None) -> DataFrame:
     """The population report: visits per zone in the range, with its JSON."""
-    visits, zones = _visits_zones(spark, tables_dir)
+    visits, zones = _visits_zones(spark, tables_dir, store)
     rows = reports.visit_count_by_zone(visits, zones, start, end)
     return _with_json(spark, tables_dir, "visit_count_by_zone", rows, ("zone_name", "visit_count"),
                       reports.COUNT_BY_ZONE_KEYS)
@@ -78,9 +83,9 @@ SELECT DISTINCT zone_name, visit_count FROM (
 
 
 def visit_count_for_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE,
-                         start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
+                         start: str = RANGE_START, end: str = RANGE_END, store: str | None = None) -> DataFrame:
     """Visits of the report zone in the range: always one row, with its JSON."""
-    visits, zones = _visits_zones(spark, tables_dir)
+    visits, zones = _visits_zones(spark, tables_dir, store)
     rows = reports.visit_count_for_zone(visits, zones, zone, start, end)
     return _with_json(spark, tables_dir, "visit_count_for_zone", rows, ("zone_name", "visit_count"),
                       reports.COUNT_FOR_ZONE_KEYS)
@@ -93,9 +98,9 @@ WHERE v.zone_id = {REPORT_ZONE}
   AND v.entered_at >= TIMESTAMPTZ '{RANGE_START}+00' AND v.exited_at <= TIMESTAMPTZ '{RANGE_END}+00'"""
 
 
-def avg_dwell_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avg_dwell_by_zone(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Mean stored dwell per zone over all history in whole seconds, with its JSON."""
-    visits, zones = _visits_zones(spark, tables_dir)
+    visits, zones = _visits_zones(spark, tables_dir, store)
     rows = reports.avg_dwell_by_zone(visits, zones)
     return _with_json(spark, tables_dir, "avg_dwell_by_zone", rows, ("zone_name", "avg_dwell_s"),
                       reports.DWELL_KEYS)
@@ -109,9 +114,10 @@ SELECT zone_name, CAST(trunc(m) AS BIGINT) AS avg_dwell_s FROM (
     GROUP BY z.zone_id, z.zone_name))"""
 
 
-def avg_dwell_for_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE) -> DataFrame:
+def avg_dwell_for_zone(spark: SparkSession, tables_dir: str, zone: int = REPORT_ZONE,
+                       store: str | None = None) -> DataFrame:
     """Mean stored dwell of the report zone: always one row, with its JSON."""
-    visits, zones = _visits_zones(spark, tables_dir)
+    visits, zones = _visits_zones(spark, tables_dir, store)
     rows = reports.avg_dwell_for_zone(visits, zones, zone)
     return _with_json(spark, tables_dir, "avg_dwell_for_zone", rows, ("zone_name", "avg_dwell_s"),
                       reports.DWELL_KEYS)

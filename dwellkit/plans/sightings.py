@@ -113,8 +113,9 @@ def compute_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits_from_sightings(read_table(spark, tables_dir, "sightings"))
 
 
-def visits_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild visits from sightings by capture time and store them.
+def visits_backfill(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Rebuild visits from sightings by capture time and store them, in
+    ``store`` if given; reports and message ingest can use the same store.
 
     The visits are written once to a staging table (which also cuts the
     lineage), appended to the visit store partitioned by entry date while
@@ -124,7 +125,7 @@ def visits_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging = job_dir(spark, "visits_backfill_staging", tables_dir)
     visits.write.parquet(staging)
     staged = spark.read.parquet(staging)
-    append_new_visits(spark, staged, job_dir(spark, "visit_store", tables_dir, fresh=False))
+    append_new_visits(spark, staged, store or job_dir(spark, "visit_store", tables_dir, fresh=False))
     return staged
 
 

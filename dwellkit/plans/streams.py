@@ -4,8 +4,11 @@ Each job streams a table with its declared schema into checkpointed sinks
 under a fresh folder of the checkpoint root, runs with an ``availableNow``
 trigger (all input available now, in as many micro-batches as the source
 gives), saves the queries' progress metrics (including rows dropped behind
-the watermark) and returns the sink's content. The same query functions run
-continuously with ``available_now=False``.
+the watermark) and returns the sink's content.
+
+With ``folder``, a job keeps its sinks and checkpoints there and goes on where
+its last run on that folder stopped, without losing or repeating rows. With
+``follow`` it waits for further input until it is stopped.
 """
 
 from __future__ import annotations
@@ -23,27 +26,33 @@ def _run(spark: SparkSession, out: str, queries: dict) -> None:
     jobs.save_metrics(spark, f"{out}/_metrics", queries)
 
 
-def window_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def window_stats_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                        follow: bool = False) -> DataFrame:
     """Raw feed lines to a replayable table of closed 10-second window statistics."""
     use_utc(spark)
-    out = job_dir(spark, "window_stats_stream", tables_dir)
-    _run(spark, out, jobs.window_stats_query(read_table_stream(spark, tables_dir, "sensor_lines"), out))
+    out = folder or job_dir(spark, "window_stats_stream", tables_dir)
+    _run(spark, out, jobs.window_stats_query(
+        read_table_stream(spark, tables_dir, "sensor_lines"), out, available_now=not follow))
     return spark.read.parquet(f"{out}/window_stats")
 
 
-def visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visits_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                  follow: bool = False) -> DataFrame:
     """Raw feed lines in, one stored row per finished visit out."""
     use_utc(spark)
-    out = job_dir(spark, "visits_stream", tables_dir)
-    _run(spark, out, jobs.visits_from_lines_query(read_table_stream(spark, tables_dir, "sensor_lines"), out))
+    out = folder or job_dir(spark, "visits_stream", tables_dir)
+    _run(spark, out, jobs.visits_from_lines_query(
+        read_table_stream(spark, tables_dir, "sensor_lines"), out, available_now=not follow))
     return read_visit_store(spark, f"{out}/visit_store")
 
 
-def sightings_visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sightings_visits_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                            follow: bool = False) -> DataFrame:
     """Typed sightings in, visits by capture time out, late rows bounded by a watermark."""
     use_utc(spark)
-    out = job_dir(spark, "sightings_visits_stream", tables_dir)
-    _run(spark, out, jobs.visits_from_sightings_query(read_table_stream(spark, tables_dir, "sightings"), out))
+    out = folder or job_dir(spark, "sightings_visits_stream", tables_dir)
+    _run(spark, out, jobs.visits_from_sightings_query(
+        read_table_stream(spark, tables_dir, "sightings"), out, available_now=not follow))
     return read_visit_store(spark, f"{out}/visit_store")
 
 
@@ -58,29 +67,34 @@ def window_stats_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_visit_store(spark, f"{out}/sessions/visit_store")
 
 
-def visit_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visit_message_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         follow: bool = False) -> DataFrame:
     """Posted messages in, each finished visit stored once, bad messages quarantined."""
     use_utc(spark)
-    out = job_dir(spark, "visit_message_stream", tables_dir)
+    out = folder or job_dir(spark, "visit_message_stream", tables_dir)
     queries = jobs.message_ingest_query(read_table_stream(spark, tables_dir, "visit_messages"),
-                                        read_table(spark, tables_dir, "zones"), out)
+                                        read_table(spark, tables_dir, "zones"), out, available_now=not follow)
     _run(spark, out, queries)
     return read_visit_store(spark, f"{out}/visit_store")
 
 
-def zone_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_counts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                       follow: bool = False) -> DataFrame:
     """Live visits and total dwell per zone and day as visits are stored."""
     use_utc(spark)
-    out = job_dir(spark, "zone_counts_stream", tables_dir)
-    _run(spark, out, jobs.zone_counts_query(read_table_stream(spark, tables_dir, "visits"), out))
+    out = folder or job_dir(spark, "zone_counts_stream", tables_dir)
+    _run(spark, out, jobs.zone_counts_query(
+        read_table_stream(spark, tables_dir, "visits"), out, available_now=not follow))
     return jobs.latest_counts(spark, out)
 
 
-def capture_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_lines_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         follow: bool = False) -> DataFrame:
     """Raw captures decoded continuously into sensor feed lines."""
     use_utc(spark)
-    out = job_dir(spark, "capture_lines_stream", tables_dir)
-    _run(spark, out, jobs.capture_lines_query(read_table_stream(spark, tables_dir, "captures"), out))
+    out = folder or job_dir(spark, "capture_lines_stream", tables_dir)
+    _run(spark, out, jobs.capture_lines_query(
+        read_table_stream(spark, tables_dir, "captures"), out, available_now=not follow))
     return spark.read.parquet(f"{out}/lines")
 
 
@@ -105,9 +119,11 @@ def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.live_presence(spark, out, F.lit(as_of).cast("timestamp"))
 
 
-def capture_visits_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def capture_visits_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                          follow: bool = False) -> DataFrame:
     """Raw sniffer captures in, stored visits out, continuously and by capture time."""
     use_utc(spark)
-    out = job_dir(spark, "capture_visits_stream", tables_dir)
-    _run(spark, out, jobs.visits_from_captures_query(read_table_stream(spark, tables_dir, "captures"), out))
+    out = folder or job_dir(spark, "capture_visits_stream", tables_dir)
+    _run(spark, out, jobs.visits_from_captures_query(
+        read_table_stream(spark, tables_dir, "captures"), out, available_now=not follow))
     return read_visit_store(spark, f"{out}/visit_store")

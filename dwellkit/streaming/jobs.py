@@ -134,7 +134,7 @@ def _note_progress(query: StreamingQuery) -> dict[tuple[int, str], tuple[int, in
 
 
 def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQuery]) -> dict:
-    """Write per-query batch counts and watermark drops as one small JSON file."""
+    """Write per-query batch counts and watermark drops as one small JSON file, beside those of earlier runs."""
     metrics = {}
     for name, q in queries.items():
         seen = _note_progress(q)
@@ -144,7 +144,7 @@ def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQue
             "input_rows": sum(rows for rows, _ in seen.values()),
             "rows_dropped_by_watermark": sum(late for _, late in seen.values()),
         }
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.text(path)
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("append").text(path)
     return metrics
 
 

@@ -197,3 +197,38 @@ def test_capture_visits_stream_equals_batch(spark, medium_dir):
     closed = F.col("exited_at") <= F.lit(last) - F.expr("INTERVAL 90 SECONDS")
     assert len(stream) == len(set(stream)) and len(stream) > 0
     assert {tuple(r) for r in batch.where(closed).collect()} <= set(stream) <= {tuple(r) for r in batch.collect()}
+
+
+def test_stopped_job_goes_on_in_its_folder_and_feeds_reports(spark, small_dir, tmp_path):
+    """The feed arrives in two halves, with a run of the job after each; the
+    population report reads the visits that the job stored."""
+    from dwellkit.plans import reports
+
+    lines = spark.read.schema(SENSOR_LINES).parquet(f"{small_dir}/sensor_lines.parquet")
+    mid = lines.select(F.percentile_approx(F.unix_micros("received_at"), 0.5)).first()[0]
+    early = F.unix_micros("received_at") < mid
+    tables, folder = str(tmp_path / "tables"), str(tmp_path / "job")
+    spark.read.parquet(f"{small_dir}/zones.parquet").write.parquet(f"{tables}/zones.parquet")
+    for part in (lines.where(early), lines.where(~early)):
+        part.write.mode("append").parquet(f"{tables}/sensor_lines.parquet")
+        stored = streams.visits_stream(spark, tables, folder=folder)
+    want = sorted(tuple(r) for r in streams.visits_stream(spark, small_dir).collect())
+    assert sorted(tuple(r) for r in stored.collect()) == want and want
+
+    span = {"start": "2000-01-01 00:00:00", "end": "2100-01-01 00:00:00"}
+    report = reports.visit_count_by_zone(spark, tables, **span, store=f"{folder}/visit_store")
+    known = stored.join(spark.read.parquet(f"{tables}/zones.parquet"), "zone_id")
+    assert {tuple(r) for r in report.collect()} == {
+        (r[1], r[2]) for r in known.groupBy("zone_id", "zone_name").count().collect()}
+
+
+def test_backfill_and_messages_share_a_store(spark, small_dir, tmp_path):
+    from dwellkit.plans import messages, sightings
+
+    store = str(tmp_path / "store")
+    ids = set()
+    for _ in range(2):  # the second time adds nothing
+        for job in (sightings.visits_backfill, messages.visit_message_ingest):
+            ids |= {r.visit_id for r in job(spark, small_dir, store=store).select("visit_id").collect()}
+        stored = [r.visit_id for r in read_visit_store(spark, store).select("visit_id").collect()]
+        assert len(stored) == len(ids) and set(stored) == ids
