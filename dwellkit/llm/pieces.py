@@ -239,10 +239,12 @@ def trace_chunk(model: PieceModel, text: str, left: int, right: int, entry: tupl
 
 
 def encode_pieces(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """``doc_id, part, ids``: the piece ids of every document (``model`` is the
-    model file's content). Documents longer than ``chunk`` characters come in
-    several parts; in order they are the document's ids. Null and empty texts
-    have one part without ids. Ids of documents must not repeat among long ones.
+    """``doc_id, part, ids, row``: the piece ids of every document (``model`` is
+    the model file's content). Documents longer than ``chunk`` characters come
+    in several parts; in order they are the document's ids. Null and empty texts
+    have one part without ids. ``doc_id`` may repeat or be null: ``row`` is the
+    same for all parts of one long document and for no others, and null for
+    documents that are whole.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
@@ -251,40 +253,43 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFram
         pieces = piece_model(model)
         return pd.Series([np.frombuffer(pieces.encode_units(marked(t)), np.int32) for t in text])
 
-    short = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), whole("text").alias("ids"))
+    short = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), whole("text").alias("ids"), F.lit(None).cast("long").alias("row"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         margin = piece_model(model).longest
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], map(marked, batch["text"])):
+            for row, text in zip(batch["row"], map(marked, batch["text"])):
                 n = max(1, len(text) // chunk)
                 edges = [i * chunk for i in range(n)] + [len(text)]
                 for part, (a, b) in enumerate(zip(edges, edges[1:])):
                     left = min(a, 2 * margin)
-                    yield pd.DataFrame({"doc_id": [doc_id], "part": [part], "text": [text[a - left : b + 2 * margin]], "left": [left], "right": [left + b - a]})
+                    yield pd.DataFrame({"row": [row], "part": [part], "text": [text[a - left : b + 2 * margin]], "left": [left], "right": [left + b - a]})
 
-    fields = "doc_id long, part int, text string, left int, right int"
-    chunks = stored(texts.where(F.length("text") > chunk).mapInPandas(cut, fields).repartition("doc_id", "part"), "piece_chunks")
+    fields = "row long, part int, text string, left int, right int"
+    # Written out, since a task that runs again may number its rows otherwise.
+    rows = stored(texts.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id()), "long_texts")
+    chunks = stored(rows.select("row", "text").mapInPandas(cut, fields).repartition("row", "part"), "piece_chunks")
 
     def matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = piece_model(model)
         for batch in batches:
             found = [[x for row in transfer(pieces, t, a, b) for x in row] for t, a, b in zip(batch["text"], batch["left"], batch["right"])]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": batch["part"], "matrix": found})
+            yield pd.DataFrame({"row": batch["row"], "part": batch["part"], "matrix": found})
 
     def combine(parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("part")
         found = solve([[tuple(map(int, m[i : i + 4])) for i in range(0, len(m), 4)] for m in parts["matrix"]])
-        return pd.DataFrame({"doc_id": parts["doc_id"].to_numpy(), "part": parts["part"].to_numpy(), "edge": [list(x) for x in found]})
+        return pd.DataFrame({"row": parts["row"].to_numpy(), "part": parts["part"].to_numpy(), "edge": [list(x) for x in found]})
 
-    edges = chunks.mapInPandas(matrices, "doc_id long, part int, matrix array<int>").groupBy("doc_id").applyInPandas(combine, "doc_id long, part int, edge array<int>")
+    edges = chunks.mapInPandas(matrices, "row long, part int, matrix array<int>").groupBy("row").applyInPandas(combine, "row long, part int, edge array<int>")
+    edges = edges.join(rows.select("row", "doc_id"), "row")
 
     @F.pandas_udf("array<int>")
     def traced(text: pd.Series, left: pd.Series, right: pd.Series, edge: pd.Series) -> pd.Series:
         pieces = piece_model(model)
         return pd.Series([np.frombuffer(trace_chunk(pieces, t, a, b, tuple(e[:2]), tuple(e[2:])), np.int32) for t, a, b, e in zip(text, left, right, edge)])
 
-    long = chunks.join(edges, ["doc_id", "part"]).select("doc_id", "part", traced("text", "left", "right", "edge").alias("ids"))
+    long = chunks.join(edges, ["row", "part"]).select("doc_id", "part", traced("text", "left", "right", "edge").alias("ids"), "row")
     return short.unionByName(long)
 
 
