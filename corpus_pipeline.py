@@ -18,6 +18,12 @@ from dwellkit.llm.storage import stored
 from dwellkit.llm.toxicity import score_toxicity, train_toxicity
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, as ``doc_id`` may repeat or be null.
+    They are written out, so that the keys stay the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus_rows")
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that the quality rules score 0.5 or more."""
     model = train_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
@@ -31,16 +37,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates: the one with the
+    smallest ``doc_id``, and a single one of those that share it. Documents
+    without an id count as the last of their group."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=4, distance=4)
+    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = _numbered(docs)
+    leaks = benchmark_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
