@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,55 +88,54 @@ def best_rows(scores: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarr
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, rows, held = [], [], 0
+    parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    held = 0
 
-    def block() -> pa.RecordBatch:
-        ids_, values = np.concatenate(ids), np.concatenate(rows)
+    def block(size: int) -> pa.RecordBatch:
+        ids_, values = map(np.concatenate, zip(*parts.pop(size)))
         order = np.argsort(ids_, kind="stable")
         slices, low = slice_bits(values[order])
-        return pa.RecordBatch.from_pydict({"ids": [ids_[order].tobytes()], "slices": [slices.tobytes()], "bits": [slices.shape[1]], "low": [low.tobytes()]})
+        return pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()), "ids": [ids_[order].tobytes()], "slices": [slices.tobytes()], "bits": [slices.shape[1]], "low": [low.tobytes()]})
 
     for batch in batches:
-        if batch.num_rows:
-            ids.append(batch.column("vec_id").to_numpy(zero_copy_only=False))
-            rows.append(batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1))
-            held += batch.num_rows
+        sizes = pc.list_value_length(batch.column("vector"))
+        for size in pc.unique(sizes).to_pylist():
+            own = batch.filter(pc.equal(sizes, size))
+            values = own.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(own.num_rows, size)
+            parts.setdefault(size, []).append((own.column("vec_id").to_numpy(zero_copy_only=False), values))
+        held += batch.num_rows
         if held >= BLOCK:
-            yield block()
-            ids, rows, held = [], [], 0
-    if held:
-        yield block()
+            yield from map(block, list(parts))
+            held = 0
+    yield from map(block, list(parts))
 
 
 def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and ``vector`` of whole numbers ``floor(scale * x)``. Null
-    vectors, those with a null or non-finite component and those whose length
-    is not the most frequent take no part. Of rows with the same id, the one
-    with the smallest vector counts."""
+    and empty vectors and those with a null or non-finite component take no
+    part. Of rows with the same id, the one with the smallest vector counts."""
     x = F.col("embedding")
-    good = vectors.where(x.isNotNull() & F.col("vec_id").isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
-    usual = good.groupBy(F.size(x).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None or usual["n"] == 0:
-        return good.select("vec_id", F.array().cast("array<bigint>").alias("vector")).limit(0)
-    whole = good.where(F.size(x) == usual["n"]).select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"))
+    good = vectors.where((F.size(x) > 0) & F.col("vec_id").isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))))
+    whole = good.select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"))
     return whole.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each of ``queries`` the ``k``
     rows of ``vectors`` (all, if fewer) with the highest inner product, the
-    row of the query's own id left out; smaller ids win ties. Both inputs are
-    as from :func:`quantised`.
+    row of the query's own id left out; smaller ids win ties. Vectors of
+    different length have no inner product and never match. Both inputs are as
+    from :func:`quantised`.
 
     Every block of the index meets every group of queries in a task of its
     own, which gives back ``k`` rows a query.
     """
     count, asked = vectors.count(), queries.count()
-    schema = "ids binary, slices binary, bits long, low binary"
+    schema = "size int, ids binary, slices binary, bits long, low binary"
     blocks = vectors.repartition(max(1, -(-count // BLOCK))).mapInArrow(_index, schema)
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "bit_slices")
     parts = max(1, -(-asked // QUERIES))
-    grouped = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy("part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
+    grouped = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts))).groupBy(F.size("vector").alias("size"), "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked"))
 
     def search(task: pa.Table) -> pa.Table:
         row = {name: task.column(name)[0].as_py() for name in ("ids", "slices", "bits", "low", "asked")}
@@ -155,7 +155,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
                 found.append((query["vec_id"], int(ids[at]), score + constant))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(list, zip(*found)))) if found else {n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
 
-    tasks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(grouped, "part")
+    tasks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(grouped, ["size", "part"])
     near = tasks.groupBy("block", "part").applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
