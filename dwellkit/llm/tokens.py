@@ -92,7 +92,8 @@ class WordEncoder:
     Such a tokenizer never joins a blank that a word follows with what stands
     before it, nor letters with the signs or the line feed after them, so a
     text may be cut there and each distinct part be encoded once. Texts with
-    other uses of blanks are encoded whole.
+    other uses of blanks are encoded whole, as are those that hold an added
+    token such as ``<|endoftext|>``, which gets its own id.
     """
 
     #: Signs that end a word; an apostrophe may belong to it.
@@ -103,7 +104,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -139,7 +140,7 @@ class WordEncoder:
             if len(own) > 1:
                 known[word] = b"".join([known[p] for p in own])
         found = [[*map(known.get, words)] for words in split]
-        whole = [i for i, p in enumerate(found) if None in p or texts[i][:1].isspace()]
+        whole = [i for i, p in enumerate(found) if None in p or texts[i][:1].isspace() or any(t in texts[i] for t in self.added)]
         odd = dict(zip(whole, self._encode([texts[i] for i in whole])))
         return [odd[i] if i in odd else b"".join(p) for i, p in enumerate(found)]
 
