@@ -8,6 +8,7 @@ id takes as many bits as the vocabulary needs. Layout, little-endian:
     uint64 ids up to the end of each document
     uint64 byte at which each block starts, and the end of the last
     blocks: ids packed most significant bit first, padded to whole bytes
+    uint32 documents without an id, which come first; left out if there are none
 
 Any document can be read alone: its blocks are found from the offsets.
 """
@@ -53,11 +54,14 @@ def unpack(data: bytes, bits: int) -> np.ndarray:
     return np.packbits(each).view(">u4").astype(np.uint32)
 
 
-def to_file(doc_ids: list[int], ends: list[int], ids: np.ndarray, bits: int) -> bytes:
+def to_file(doc_ids: list[int | None], ends: list[int], ids: np.ndarray, bits: int) -> bytes:
     blocks = [pack(ids[i : i + BLOCK], bits) for i in range(0, len(ids), BLOCK)]
     offsets = np.cumsum([0] + [len(b) for b in blocks]).astype("<u8")
     head = MAGIC + struct.pack("<4I", bits, BLOCK, len(doc_ids), len(blocks))
-    return b"".join([head, np.asarray(doc_ids, "<i8").tobytes(), np.asarray(ends, "<u8").tobytes(), offsets.tobytes(), *blocks])
+    unnamed = doc_ids.count(None)
+    named = np.asarray([0] * unnamed + doc_ids[unnamed:], "<i8")
+    tail = struct.pack("<I", unnamed) if unnamed else b""
+    return b"".join([head, named.tobytes(), np.asarray(ends, "<u8").tobytes(), offsets.tobytes(), *blocks, tail])
 
 
 class PackedFile:
@@ -68,10 +72,12 @@ class PackedFile:
             raise ValueError("not a file of packed ids")
         self.bits, self.block, docs, blocks = struct.unpack("<4I", data[8:24])
         at = 24 + 8 * docs
-        self.doc_ids = np.frombuffer(data[24:at], "<i8")
+        self.doc_ids: list[int | None] = np.frombuffer(data[24:at], "<i8").tolist()
         self.ends = np.frombuffer(data[at : at + 8 * docs], "<u8").astype(np.int64)
         self.offsets = np.frombuffer(data[at + 8 * docs : at + 8 * (docs + blocks + 1)], "<u8").astype(np.int64)
         self.blocks = memoryview(data)[at + 8 * (docs + blocks + 1) :]
+        unnamed = int.from_bytes(self.blocks[self.offsets[-1] :], "little")
+        self.doc_ids[:unnamed] = [None] * unnamed
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """Ids from ``start`` to ``end`` of the whole file, read from the
@@ -152,7 +158,7 @@ def _encoder(definition: str) -> WordEncoder:
 
 def write_ids(docs: DataFrame, folder: str, definition: str, end_id: int = 0) -> None:
     """Encode every text of ``docs`` (null: empty), end it with ``end_id``, and
-    write packed files in ascending order of ``doc_id`` to the new ``folder``,
+    write packed files in ascending order of ``doc_id``, nulls first, to the new ``folder``,
     which all executors must share.
 
     ``definition`` is the tokenizer's JSON. ``files`` in the folder lists the
@@ -168,7 +174,7 @@ def write_ids(docs: DataFrame, folder: str, definition: str, end_id: int = 0) ->
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = _encoder(definition), []
         store, root = fs.FileSystem.from_uri(folder)
-        doc_ids: list[int] = []
+        doc_ids: list[int | None] = []
         ends: list[int] = []
         parts: list[bytes] = []
 
@@ -191,19 +197,25 @@ def write_ids(docs: DataFrame, folder: str, definition: str, end_id: int = 0) ->
         if doc_ids:
             close()
         if written:
-            yield pa.RecordBatch.from_pydict(dict(zip(("first_doc_id", "nth", "name", "n_ids"), map(list, zip(*written)))))
+            yield _batch(["first_doc_id", "nth", "name", "n_ids"], written)
 
     _make_folder(folder)
-    ordered = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, "first_doc_id long, nth long, name string, n_ids long").write.parquet(f"{folder}/files")
 
 
+def _batch(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
+    """``rows`` as a batch; a column of nulls only is one of missing ids."""
+    columns = [pa.array(c) for c in zip(*rows)]
+    return pa.RecordBatch.from_arrays([c.cast(pa.int64()) if pa.types.is_null(c.type) else c for c in columns], names)
+
+
 def _make_folder(folder: str) -> None:
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
 
 
-def map_documents(files: DataFrame, folder: str, columns: str, make: Callable[[int, int, np.ndarray], tuple]) -> DataFrame:
+def map_documents(files: DataFrame, folder: str, columns: str, make: Callable[[int | None, int, np.ndarray], tuple]) -> DataFrame:
     """Read packed files back: one row ``make(doc_id, start, ids)`` for each
     document, where ``start`` counts the ids of all documents before it.
     ``files`` is the table ``files`` of the folder, one row per file."""
@@ -218,15 +230,15 @@ def map_documents(files: DataFrame, folder: str, columns: str, make: Callable[[i
                 with store.open_input_file(f"{root}/{name}") as source:
                     file = PackedFile(source.read())
                 ids, at, rows = file.ids(0, int(file.ends[-1])), 0, []
-                for doc_id, end in zip(file.doc_ids.tolist(), file.ends.tolist()):
+                for doc_id, end in zip(file.doc_ids, file.ends.tolist()):
                     rows.append(make(doc_id, start + at, ids[at:end]))
                     at = end
-                yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+                yield _batch(names, rows)
 
     spread = listed.select("name", "start").repartition(F.col("name"))
     return spread.mapInArrow(read, columns)
 
 
-def id_digest(doc_id: int, start: int, ids: np.ndarray) -> tuple[int, int, int, int]:
+def id_digest(doc_id: int | None, start: int, ids: np.ndarray) -> tuple[int | None, int, int, int]:
     """Position, number and checksum of a document's ids."""
     return doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())
