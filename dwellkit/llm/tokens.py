@@ -18,12 +18,14 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ BLOCK = 1 << 16
 #: A task starts another file once one holds so many ids.
 FILE_IDS = 1 << 24
 #: Encoded words that a worker keeps; they only save time.
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
+#: Characters that are split into words at a time.
+SLICE = 1 << 21
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -115,11 +119,13 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def _parts(self, word: str) -> list[str]:
         """A word as parts to encode alone. A blank stands before each word;
         parts without one are written with a blank, which no word holds."""
+        if word[:-1].isalpha() and word[-1] in self.SIGNS:
+            return [word[:-1], " " + word[-1]]
         lines = word.split("\n")
         if any(not x or x[0].isspace() and x[0] != " " or x == " " or x[-1].isspace() for x in lines):
             return [word]
@@ -131,24 +137,46 @@ class WordEncoder:
             out += [letters, " " + part[len(letters) :]] if letters != part and letters.strip(" ").isalpha() else [part]
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, as little-endian unsigned 32-bit integers. Texts
+        are taken in slices, so that memory follows the longest text and not
+        their number."""
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= SLICE or end == len(texts):
+                yield from self._encode_slice(texts[start:end])
+                start, size = end, 0
+
+    def _encode_slice(self, texts: list[str]) -> list[bytes]:
         known = self.known
-        split = [t.split(" ") for t in texts]
-        for words in split:
-            words[0] = " " + words[0]
-        new = {w: self._parts(w) for w in set().union(*split) - known.keys() if w and (w[0] == " " or not w[0].isspace())}
-        parts = list(set().union(*new.values()) - known.keys())
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        starts = split.offsets.to_numpy()
+        coded = split.flatten().dictionary_encode()
+        words, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        # No blank stands before the first word of a text: it counts as another word.
+        firsts = [" " + words[i] for i in at[starts[:-1]].tolist()]
+        at[starts[:-1]] = np.arange(len(words), len(words) + len(firsts))
+        words += firsts
+
+        new = {w for w in words if w not in known}
+        plain = {w for w in new if w.isalpha()}
+        cut = {w: self._parts(w) for w in new - plain if w and (w[0] == " " or not w[0].isspace())}
+        parts = [*plain.union(p for own in cut.values() for p in own if p not in known)]
         known.update(zip(parts, self._encode([w[1:] if w[0] == " " else " " + w for w in parts])))
-        for word, own in new.items():
-            if len(own) > 1:
-                known[word] = b"".join([known[p] for p in own])
-        found = [[*map(known.get, words)] for words in split]
-        whole = [i for i, p in enumerate(found) if None in p or texts[i][:1].isspace() or any(t in texts[i] for t in self.added)]
-        odd = dict(zip(whole, self._encode([texts[i] for i in whole])))
-        return [odd[i] if i in odd else b"".join(p) for i, p in enumerate(found)]
+        known.update([(word, b"".join([known[p] for p in own])) for word, own in cut.items()])
+
+        found = pa.array([*map(known.get, words)], pa.large_binary())
+        _, offsets, data = found.take(pa.array(at)).buffers()
+        edges = np.frombuffer(offsets, np.int64)[starts].tolist()
+        odd = np.zeros(len(at) + 1, np.int64)
+        odd[1:] = np.cumsum(np.asarray(found.is_null())[at])
+        odd = np.diff(odd[starts]).tolist()
+        whole = [i for i, t in enumerate(texts) if odd[i] or t[:1].isspace() or any(x in t for x in self.added)]
+        redone = dict(zip(whole, self._encode([texts[i] for i in whole])))
+        return [redone[i] if i in redone else data[a:b].to_pybytes() for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 
 @lru_cache(maxsize=1)
