@@ -13,9 +13,10 @@ from .chat import format_turns, read_conversations
 from .decontamination import benchmark_leaks
 from .katz import score_katz, train_katz
 from .language import identify_language, train_language
-from .pieces import decode_pieces, encode_pieces
+from .pieces import encode_pieces
 from .quality import score_quality, train_quality
 from .sampling import id_remainder
+from .sharding import shard_documents
 from .storage import stored
 from .tokens import id_digest, map_documents, write_ids
 from .simhash import near_duplicates
@@ -110,7 +111,7 @@ def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Ids of the 32k-piece model for ``docs``, and the text read back."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, model, decoded=True)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +122,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_katz(docs, model).select(
         "doc_id", (id_remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal size for training readers, with each
+    document's place in its shard and a checksum to verify copies by."""
+    found = shard_documents(_table(spark, tables_dir, "documents"), 16, job_dir(spark, "slot_map", tables_dir))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -15,7 +15,7 @@ trained with whitespace splitting) are handled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +30,8 @@ BLANK = "▁"
 CHUNK = 1 << 15
 #: Encoded words and judged pairs that a worker keeps; they only save time.
 KEPT = 1 << 18
+#: Characters that are encoded before their ids are handed on.
+SLICE = 1 << 20
 _UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -238,22 +240,51 @@ def trace_chunk(model: PieceModel, text: str, left: int, right: int, entry: tupl
     ])
 
 
-def encode_pieces(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
+def _encoded(model: bytes, decoded: bool, encode: Callable[[PieceModel, dict], bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that gives ``doc_id, part, ids, row`` and,
+    if ``decoded``, the text of these ids. Rows leave in slices, so that memory
+    follows the longest text and not the number of rows in a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = piece_model(model)
+
+        def hand_on(rows: pa.RecordBatch, found: list[bytes]) -> pa.RecordBatch:
+            edges = np.cumsum([0, *map(len, found)], dtype=np.int64) // 4
+            ids = np.frombuffer(b"".join(found), np.int32)
+            columns = {"doc_id": rows.column("doc_id"), "part": rows.column("part"), "ids": pa.ListArray.from_arrays(edges.astype(np.int32), pa.array(ids)), "row": rows.column("row")}
+            if decoded:  # the blank that encoding put before a text is dropped
+                texts = pieces.decode([ids[a:b] for a, b in zip(edges.tolist(), edges.tolist()[1:])])
+                columns["text"] = pa.array([t[0 if p else 1 :] for t, p in zip(texts, rows.column("part").to_pylist())], pa.string())
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            start = size = 0
+            found: list[bytes] = []
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at].as_py() for name in batch.schema.names if name not in ("doc_id", "row")}
+                found.append(encode(pieces, row))
+                size += len(row["text"])
+                if size >= SLICE or at == batch.num_rows - 1:
+                    yield hand_on(batch.slice(start, len(found)), found)
+                    start, size, found = at + 1, 0, []
+
+    return run
+
+
+def encode_pieces(docs: DataFrame, model: bytes, chunk: int = CHUNK, decoded: bool = False) -> DataFrame:
     """``doc_id, part, ids, row``: the piece ids of every document (``model`` is
     the model file's content). Documents longer than ``chunk`` characters come
     in several parts; in order they are the document's ids. Null and empty texts
     have one part without ids. ``doc_id`` may repeat or be null: ``row`` is the
     same for all parts of one long document and for no others, and null for
-    documents that are whole.
+    documents that are whole. With ``decoded``, ``text`` is what the ids of each
+    part read back as (see :func:`decode_pieces`).
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-
-    @F.pandas_udf("array<int>")
-    def whole(text: pd.Series) -> pd.Series:
-        pieces = piece_model(model)
-        return pd.Series([np.frombuffer(pieces.encode_units(marked(t)), np.int32) for t in text])
-
-    short = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), whole("text").alias("ids"), F.lit(None).cast("long").alias("row"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, part int, ids array<int>, row long" + ", text string" * decoded
+    whole = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), "text", F.lit(None).cast("long").alias("row"))
+    short = whole.mapInArrow(_encoded(model, decoded, lambda pieces, r: pieces.encode_units(marked(r["text"]))), schema)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         margin = piece_model(model).longest
@@ -284,12 +315,10 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFram
     edges = chunks.mapInPandas(matrices, "row long, part int, matrix array<int>").groupBy("row").applyInPandas(combine, "row long, part int, edge array<int>")
     edges = edges.join(rows.select("row", "doc_id"), "row")
 
-    @F.pandas_udf("array<int>")
-    def traced(text: pd.Series, left: pd.Series, right: pd.Series, edge: pd.Series) -> pd.Series:
-        pieces = piece_model(model)
-        return pd.Series([np.frombuffer(trace_chunk(pieces, t, a, b, tuple(e[:2]), tuple(e[2:])), np.int32) for t, a, b, e in zip(text, left, right, edge)])
+    def traced(pieces: PieceModel, r: dict) -> bytes:
+        return trace_chunk(pieces, r["text"], r["left"], r["right"], tuple(r["edge"][:2]), tuple(r["edge"][2:]))
 
-    long = chunks.join(edges, ["row", "part"]).select("doc_id", "part", traced("text", "left", "right", "edge").alias("ids"), "row")
+    long = chunks.join(edges, ["row", "part"]).mapInArrow(_encoded(model, decoded, traced), schema)
     return short.unionByName(long)
 
 
