@@ -13,6 +13,7 @@ from .chat import format_turns, read_conversations
 from .decontamination import benchmark_leaks
 from .katz import score_katz, train_katz
 from .language import identify_language, train_language
+from .lexical import best_documents
 from .pieces import encode_pieces
 from .quality import score_quality, train_quality
 from .sampling import id_remainder
@@ -129,3 +130,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     document's place in its shard and a checksum to verify copies by."""
     found = shard_documents(_table(spark, tables_dir, "documents"), 16, job_dir(spark, "slot_map", tables_dir))
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most rare words with each benchmark item, to
+    look for paraphrased test questions."""
+    return best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
