@@ -7,7 +7,7 @@ out and read again in between, so that a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.llm.decontamination import benchmark_leaks
@@ -18,44 +18,54 @@ from dwellkit.llm.storage import stored
 from dwellkit.llm.toxicity import score_toxicity, train_toxicity
 
 
+def _rows(docs: DataFrame, *more: Column) -> DataFrame:
+    """Each document as one column ``row`` beside ``more``, so that no column of
+    the input can clash with those that a stage adds."""
+    return docs.select(F.struct("*").alias("row"), *more)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, as ``doc_id`` may repeat or be null.
-    They are written out, so that the keys stay the same."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "corpus_rows")
+    """``row`` and a unique ``key``, as ``doc_id`` may repeat or be null. They are
+    written out, so that the keys stay the same."""
+    return stored(_rows(docs, F.monotonically_increasing_id().alias("key")), "corpus_rows")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that the quality rules score 0.5 or more."""
+    """Keep documents that the quality rules score 0.5 or more. Null and empty
+    texts are scored like others, by their statistics."""
     model = train_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return docs.where(model.score(F.col("text")) >= 0.5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that score below 0.7 for toxicity."""
+    """Keep documents that score below 0.7 for toxicity, as null and empty texts
+    do."""
     model = train_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < 0.7).select(*docs.columns)
+    return score_toxicity(_rows(docs, F.col("text")), model).where(F.col("toxicity") < 0.7).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the
     smallest ``doc_id``, and a single one of those that share it. Documents
-    without an id count as the last of their group."""
+    without an id count as the last of their group. Null, empty and blank texts
+    are near duplicates of each other."""
     rows = _numbered(docs)
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=4, distance=4)
-    groups = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle=4, distance=4)
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
+    """Keep documents that hold no benchmark item, as null and empty texts do."""
     rows = _numbered(docs)
-    leaks = benchmark_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    leaks = benchmark_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of what is left, with the text they decode to."""
+    """SentencePiece ids of what is left, with the text they decode to. Null and
+    empty texts have no ids; very long ones come in parts."""
     return encoded_and_decoded(docs)
 
 
