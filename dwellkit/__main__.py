@@ -20,7 +20,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-MODULES = ("captures", "feed", "sightings", "reports", "visits", "messages", "streams")
+MODULES = ("captures", "feed", "sightings", "reports", "visits", "messages", "streams", "store")
 
 
 def resolve(name: str):

@@ -29,21 +29,24 @@ def window_start(ts: Column, window_s: int = WINDOW_S) -> Column:
     return floor_to(ts, window_s)
 
 
-def signal_stats(sightings: DataFrame, time_col: str = "ts", window_s: int = WINDOW_S) -> DataFrame:
+def signal_stats(sightings: DataFrame, time_col: str = "ts", window_s: int = WINDOW_S,
+                 totals: bool = False) -> DataFrame:
     """Mean RSSI and sighting count per (zone, device, 10-second window).
 
     Repeated and re-sent rows each count, as the sensors sent them. The
     aggregate is (sum, count) with map-side partial aggregation, so a device
     heard very often only adds partial rows, never a hot shuffle partition.
+    With ``totals``, ``rssi_sum`` is the sum that the mean was made from.
     """
     rows = usable_sightings(sightings, time_col).select(
         "zone_id", "mac", "rssi", window_start(F.col(time_col), window_s).alias("window_start")
     )
     return (
         rows.groupBy("zone_id", "mac", "window_start")
-        .agg(F.avg("rssi").alias("avg_rssi"), F.count(F.lit(1)).alias("n_sightings"))
+        .agg(F.avg("rssi").alias("avg_rssi"), F.count(F.lit(1)).alias("n_sightings"),
+             *([F.sum("rssi").alias("rssi_sum")] if totals else []))
         .withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {window_s} SECONDS"))
-        .select(*STATS_COLUMNS)
+        .select(*STATS_COLUMNS, *(["rssi_sum"] if totals else []))
     )
 
 

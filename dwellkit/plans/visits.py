@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellkit.operators import journeys, occupancy, quality
 from dwellkit.runtime import job_dir, use_utc
+from dwellkit.sources.sinks import replace_visits, written
 from dwellkit.sources.tables import read_table
 
 
@@ -264,16 +265,17 @@ SELECT visit_id, dwell_s, t AS true_dwell_s,
 FROM v"""
 
 
-def dedupe_stored_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Visits stored more than once collapsed to one row; the store is replaced.
+def dedupe_stored_visits(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Visits stored more than once collapsed to one row each.
 
-    The input table is never overwritten: the deduplicated store is written
-    as a new table under the job's output folder.
+    They replace what the visit store (``store`` if given) holds, in one step, so
+    that reports read them from there. The input table is never overwritten.
     """
-    deduped = quality.dedupe_stored_visits(_visits(spark, tables_dir))
     out = job_dir(spark, "dedupe_stored_visits", tables_dir)
-    deduped.write.parquet(f"{out}/visits")
-    return spark.read.parquet(f"{out}/visits")
+    deduped = written(quality.dedupe_stored_visits(_visits(spark, tables_dir)), f"{out}/visits")
+    rows = deduped.withColumn("visit_id", F.col("visit_id").cast("string"))
+    replace_visits(spark, rows, store or job_dir(spark, "stored_visits", tables_dir, fresh=False))
+    return deduped
 
 
 DEDUPE_STORED_VISITS_SQL = """

@@ -1,4 +1,12 @@
-"""Writers: plain-text feed lines, JSON lines and the partitioned visit store."""
+"""Writers: plain-text feed lines, JSON lines and the partitioned visit store.
+
+A visit store is a folder of visits by entry date. Jobs add to it with
+:func:`append_new_visits`, and replace all of it with :func:`replace_visits`,
+which writes a new version under the store's ``_versions`` and leaves the old ones.
+Readers take the newest version that is complete: Spark marks a folder with
+``_SUCCESS`` as the last step of writing it, so the switch is one new file, and
+a job that fails on the way changes nothing. One job may write to a store at a time.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +22,13 @@ def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexist
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
+def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a new table and read it back, also if it is empty. With
+    ``partition_by``, each value's rows are a table of their own in there."""
+    df.write.partitionBy(*([partition_by] if partition_by else [])).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -21,6 +36,46 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
+    """Version numbers found in a store, and whether each is complete."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/_versions")
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+    return {int(n[1:]): _path_exists(spark, f"{store}/_versions/{n}/_SUCCESS") for n in names if n[:1] == "v" and n[1:].isdecimal()}
+
+
+def current_store(spark: SparkSession, store: str) -> str:
+    """The folder that holds a store's visits now."""
+    complete = [n for n, done in _versions(spark, store).items() if done]
+    return f"{store}/_versions/v{max(complete):06}" if complete else store
+
+
+def store_exists(spark: SparkSession, store: str) -> bool:
+    """Whether a job has written visits to ``store``."""
+    return _path_exists(spark, store)
+
+
+def _content(visits: DataFrame) -> tuple:
+    """Number of rows and two sums over their hashes, to compare tables by."""
+    columns = sorted(visits.columns)
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(visits.agg(F.count(F.lit(1)), *hashes).first())
+
+
+def replace_visits(spark: SparkSession, visits: DataFrame, store: str) -> bool:
+    """Make ``visits`` all that ``store`` holds, in one step, unless it holds just
+    them already. Returns whether it changed. ``visits`` is read twice: pass a
+    written table. Columns beyond those of a visit are stored too."""
+    new = with_entry_date(visits)
+    if store_exists(spark, store):
+        old = spark.read.schema(new.schema).parquet(current_store(spark, store))
+        if _content(old) == _content(new):
+            return False
+    version = max(_versions(spark, store), default=0) + 1
+    new.write.partitionBy("entry_date").parquet(f"{store}/_versions/v{version:06}")
+    return True
+
+
 def with_entry_date(visits: DataFrame) -> DataFrame:
     """Add the store's partition column, the UTC date of entry."""
     return visits.withColumn("entry_date", F.to_date("entered_at"))
@@ -42,13 +97,13 @@ def append_new_visits(spark: SparkSession, visits: DataFrame, store: str) -> Non
         known = (read_visit_store_with_dates(spark, store)
                  .where(F.col("entry_date").isin(dates)).select("entry_date", "visit_id"))
         new = new.join(known, ["entry_date", "visit_id"], "left_anti")
-    new.write.mode("append").partitionBy("entry_date").parquet(store)
+    new.write.mode("append").partitionBy("entry_date").parquet(current_store(spark, store))
 
 
 def read_visit_store_with_dates(spark: SparkSession, store: str) -> DataFrame:
     """The visit store with its ``entry_date`` partition column (empty when none)."""
     schema = T.StructType(DERIVED_VISITS.fields + [T.StructField("entry_date", T.DateType())])
-    return spark.read.schema(schema).parquet(store)
+    return spark.read.schema(schema).parquet(current_store(spark, store))
 
 
 def read_visit_store(spark: SparkSession, store: str) -> DataFrame:

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from dwellkit.plans import captures, feed, messages, reports, sightings, visits
+from dwellkit.plans import captures, feed, messages, reports, sightings, store, visits
 from tests.compare import assert_same
 from tests.conftest import data_root
 
-MODULES = (captures, feed, sightings, reports, visits, messages)
+MODULES = (captures, feed, sightings, reports, visits, messages, store)
 
 
 def _pairs():
