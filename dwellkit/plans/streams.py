@@ -13,17 +13,27 @@ its last run on that folder stopped, without losing or repeating rows. With
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dwellkit.operators import reports
+from dwellkit.plans.reports import RANGE_END, RANGE_START
 from dwellkit.runtime import job_dir, use_utc
-from dwellkit.sources.sinks import read_visit_store
-from dwellkit.sources.tables import read_table, read_table_stream
+from dwellkit.sources.sinks import read_visit_store, read_visit_store_with_dates, store_exists, written
+from dwellkit.sources.tables import DERIVED_VISITS, read_table, read_table_stream
 from dwellkit.streaming import jobs
 
 
-def _run(spark: SparkSession, out: str, queries: dict) -> None:
-    jobs.run_to_end(*queries.values())
-    jobs.save_metrics(spark, f"{out}/_metrics", queries)
+def _run(spark: SparkSession, out: str, queries: dict, on_batch=None) -> None:
+    """Run queries to their end; counts are saved whenever a batch has ended."""
+    def save() -> None:
+        jobs.save_metrics(spark, f"{out}/_metrics", queries)
+        if on_batch:
+            on_batch()
+
+    jobs.run_to_end(*queries.values(), on_batch=save)
 
 
 def window_stats_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -107,8 +117,6 @@ def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries because Spark does not run a state function after an
     aggregation within one query.
     """
-    from pyspark.sql import functions as F
-
     use_utc(spark)
     out = job_dir(spark, "live_presence_stream", tables_dir)
     _run(spark, f"{out}/stats", jobs.window_stats_from_sightings_query(
@@ -127,3 +135,58 @@ def capture_visits_stream(spark: SparkSession, tables_dir: str, folder: str | No
     _run(spark, out, jobs.visits_from_captures_query(
         read_table_stream(spark, tables_dir, "captures"), out, available_now=not follow))
     return read_visit_store(spark, f"{out}/visit_store")
+
+
+def feed_to_reports_stream(spark: SparkSession, tables_dir: str, folder: str | None = None, follow: bool = False,
+                           start: str = RANGE_START, end: str = RANGE_END, zone: int | None = None,
+                           store: str | None = None, refresh_s: float = 60.0) -> DataFrame:
+    """The whole system as one lasting job: feed lines in, finished visits stored,
+    and both zone reports answered from that store.
+
+    Lines are read once into a landing table, which keeps rejected ones apart;
+    visits are made from there and added to ``store`` (by default in the job's folder).
+    The reports cover visits that ended 90 seconds or more before the last
+    line, as later ones may go on. They are also written as JSON, anew
+    every ``refresh_s`` seconds while the job follows its input.
+    """
+    use_utc(spark)
+    out = folder or job_dir(spark, "feed_to_reports_stream", tables_dir)
+    store = store or f"{out}/visit_store"
+    zones = read_table(spark, tables_dir, "zones")
+    landing = jobs.landing_query(read_table_stream(spark, tables_dir, "sensor_lines"), out, available_now=not follow)
+    if not follow:
+        _run(spark, f"{out}/landing", landing)
+    landed = jobs.read_landed_stream(spark, out)
+    visits = jobs.landed_visits_query(landed, store, out, available_now=not follow)
+    answered = time.monotonic()
+
+    def refresh() -> None:
+        nonlocal answered
+        if follow and time.monotonic() - answered >= refresh_s:
+            _answer(spark, out, store, zones, start, end, zone)
+            answered = time.monotonic()
+
+    _run(spark, out, visits if not follow else landing | visits, refresh)
+    return _answer(spark, out, store, zones, start, end, zone)
+
+
+def _answer(spark: SparkSession, out: str, store: str, zones: DataFrame, start: str, end: str, zone: int | None) -> DataFrame:
+    """Both reports from the store as ``report, zone_name, value``, in a new folder
+    together with their JSON."""
+    landed = spark.read.schema(jobs.LANDED).parquet(f"{out}/landed")
+    last_day = landed.agg(F.max("day")).first()[0]
+    last_line = landed.where(F.col("day") == F.lit(last_day)).agg(F.max("received_at")).first()[0]
+    visits = read_visit_store_with_dates(spark, store) if store_exists(spark, store) else spark.createDataFrame([], DERIVED_VISITS)
+    ended = visits.where(F.unix_micros("exited_at") <= F.unix_micros(F.lit(last_line).cast("timestamp")) - 90_000_000)
+    if zone is None:
+        population, dwell = reports.visit_count_by_zone(ended, zones, start, end), reports.avg_dwell_by_zone(ended, zones)
+    else:
+        population, dwell = reports.visit_count_for_zone(ended, zones, zone, start, end), reports.avg_dwell_for_zone(ended, zones, zone)
+    both = population.select(F.lit("population").alias("report"), "zone_name", F.col("visit_count").alias("value")).unionByName(
+        dwell.select(F.lit("dwell").alias("report"), "zone_name", F.col("avg_dwell_s").alias("value")))
+    folder = f"{out}/reports/{time.time_ns()}"
+    rows = written(both, f"{folder}/rows")
+    keys = {"population": reports.COUNT_BY_ZONE_KEYS if zone is None else reports.COUNT_FOR_ZONE_KEYS, "dwell": reports.DWELL_KEYS}
+    for name, own in keys.items():
+        reports.envelope(rows.where(F.col("report") == name), ("zone_name", "value"), own).write.text(f"{folder}/{name}_json")
+    return rows

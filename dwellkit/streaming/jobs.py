@@ -11,9 +11,12 @@ query's progress, which the jobs save next to their output).
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dwellkit.defaults import GAP_S, MIN_COUNT, MIN_RSSI, MIN_WINDOWS, WATERMARK_S, WINDOW_S
@@ -23,8 +26,8 @@ from dwellkit.operators.frames import capture_lines, timed_sightings
 from dwellkit.operators.lines import parse_lines
 from dwellkit.operators.messages import validate_for_store
 from dwellkit.operators.signal import passes
-from dwellkit.sources.sinks import with_entry_date
-from dwellkit.sources.tables import WINDOW_STATS
+from dwellkit.sources.sinks import append_new_visits, with_entry_date
+from dwellkit.sources.tables import SENSOR_LINES, SIGHTINGS, WINDOW_STATS
 
 def _session_gap(gap_s: int) -> str:
     """Spark merges session windows that touch exactly at the gap; a gap of
@@ -109,58 +112,102 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- running queries ---------------------------------------------------------
 
-def _start_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | None = None,
+def _start_file_sink(df: DataFrame, path: str, checkpoint: str, partition_by: str | tuple[str, ...] | None = None,
                      available_now: bool = True) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by if isinstance(partition_by, str) else list(partition_by))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.outputMode("append").start()
 
 
-#: Totals of the batches seen so far, by run of a query.
-_SEEN: dict[str, dict[tuple[int, str], tuple[int, int]]] = {}
+@dataclass
+class _Totals:
+    """What a run of a query has done so far, and the last report counted."""
 
+    batches: int = 0
+    input_rows: int = 0
+    rows_dropped_by_watermark: int = 0
+    last: tuple[int, str] = (-1, "")
 
-def _note_progress(query: StreamingQuery) -> dict[tuple[int, str], tuple[int, int]]:
-    """Input rows and rows behind the watermark of every batch reported yet.
-    Spark keeps only the last hundred reports, so this has to run in between."""
-    seen = _SEEN.setdefault(str(query.runId), {})
+
+_SEEN: dict[str, _Totals] = {}
+
+
+def _note_progress(query: StreamingQuery) -> _Totals:
+    """Add up the batches reported since the last call. Spark keeps only the last
+    hundred reports, so this has to run in between."""
+    seen = _SEEN.setdefault(str(query.runId), _Totals())
     for p in query.recentProgress:
         p = p if isinstance(p, dict) else json.loads(p.json)
-        late = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-        seen[p["batchId"], p["timestamp"]] = (int(p.get("numInputRows", 0)), late)
+        report = p["batchId"], p["timestamp"]
+        if report > seen.last:
+            seen.last = report
+            seen.batches += 1
+            seen.input_rows += int(p.get("numInputRows", 0))
+            seen.rows_dropped_by_watermark += sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
     return seen
 
 
 def save_metrics(spark: SparkSession, path: str, queries: dict[str, StreamingQuery]) -> dict:
-    """Write per-query batch counts and watermark drops as one small JSON file, beside those of earlier runs."""
-    metrics = {}
-    for name, q in queries.items():
-        seen = _note_progress(q)
-        _SEEN.pop(str(q.runId))
-        metrics[name] = {
-            "batches": len(seen),
-            "input_rows": sum(rows for rows, _ in seen.values()),
-            "rows_dropped_by_watermark": sum(late for _, late in seen.values()),
-        }
-    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("append").text(path)
+    """Write each query's number of batches, rows and late rows as a small JSON
+    file, beside those of earlier runs. A run has two files that take turns, so one is
+    always whole: the one with more batches counts."""
+    found = {name: _note_progress(q) for name, q in queries.items()}
+    metrics = {name: {k: v for k, v in asdict(t).items() if k != "last"} for name, t in found.items()}
+    run = "-".join(sorted(str(q.runId)[:8] for q in queries.values()))
+    turn = sum(t.batches for t in found.values()) % 2
+    spark.createDataFrame([(json.dumps(metrics),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/run={run}/turn={turn}")
     return metrics
 
 
-def run_to_end(*queries: StreamingQuery, poll_s: float = 1.0) -> None:
-    """Wait for ``availableNow`` queries to finish, noting their progress;
-    re-raise a query's failure."""
-    waiting = list(queries)
+def run_to_end(*queries: StreamingQuery, poll_s: float = 1.0, on_batch: Callable[[], object] | None = None) -> None:
+    """Wait for queries to finish, noting their progress; ``on_batch`` is called
+    when one of them has ended a batch. A query's failure is raised again."""
+    waiting, before = list(queries), None
     while waiting:
         waiting = [q for q in waiting if not q.awaitTermination(poll_s / len(waiting))]
-        for q in queries:
-            _note_progress(q)
+        now = [_note_progress(q).last for q in queries]
+        if on_batch and now != before:
+            on_batch()
+        before = now
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
 
 
+def landing_query(lines: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Feed lines, parsed once, in the table ``landed`` by day of arrival and by
+    whether they could be read: rejected lines are a part of it, not a copy."""
+    parsed = parse_lines(lines).withColumn("day", F.to_date("received_at"))
+    return {"landing": _start_file_sink(parsed, f"{out}/landed", f"{out}/_checkpoints/landing", ("day", "accepted"), available_now)}
+
+
+LANDED = T.StructType(SENSOR_LINES.fields + SIGHTINGS.fields[:3] + [T.StructField("day", T.DateType()), T.StructField("accepted", T.BooleanType())])
+
+
+def read_landed_stream(spark: SparkSession, out: str) -> DataFrame:
+    """Stream the landing table, also before its first batch."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/landed")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return spark.readStream.schema(LANDED).parquet(f"{out}/landed")
+
+
+def landed_visits_query(landed: DataFrame, store: str, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Landed lines -> visits in ``store``, which batch jobs may write to as well
+    while this job is stopped. A batch that runs again after a failure finds its visits stored and adds none."""
+    visits = stream_visits_from_windows(stream_window_stats(landed.select("zone_id", "mac", "rssi", "received_at"), "received_at"))
+
+    def add(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        append_new_visits(batch.sparkSession, batch, store)
+        batch.unpersist()
+
+    writer = visits.writeStream.outputMode("append").option("checkpointLocation", f"{out}/_checkpoints/visits")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return {"visits": writer.foreachBatch(add).start()}
+
+
 def window_stats_query(lines: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Feed lines -> closed window statistics table, plus quarantined lines."""
     typed, rejected = split_lines(lines)
