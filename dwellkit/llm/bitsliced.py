@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from .storage import stored
 
-BLOCK = 1 << 15
-QUERIES = 256
+BLOCK = 1 << 14
+#: Queries that meet a block in one task. They are small beside it, so that the
+#: index is sent out once for many.
+QUERIES = 1 << 12
 
 
 def slice_bits(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
 _HEADER = re.compile(r"### ([^\s:]*): ")
-_CONTROL = re.compile(r"(\\*)(### |</turn>)")
-_ESCAPABLE = re.compile(r"(\\*)(### |</turn>|\Z)")
+# A run of backslashes is only tried from its start, so that long runs stay cheap.
+_CONTROL = re.compile(r"(?<!\\)(\\*+)(### |</turn>)")
+_ESCAPABLE = re.compile(r"(?<!\\)(\\*+)(### |</turn>|\Z)")
 
 
 def _escape(text: str) -> str:

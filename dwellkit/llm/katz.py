@@ -80,8 +80,8 @@ class KatzModel:
 
 def train_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     """Count all n-grams of ``docs`` up to ``order`` words and store the tables
-    in a new folder, one partition per order. Training texts must hold at
-    least one document."""
+    in a new folder, one partition per order. Without any document, every word
+    is unknown and has a probability of one."""
     spark = docs.sparkSession
     folder = job_dir(spark, "katz")
 
@@ -92,10 +92,10 @@ def train_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     contexts = [f"h{k}" for k in range(1, order)]
     counts = keep(tokens(docs, order, []).groupBy(*contexts, "w").agg(F.count(F.lit(1)).alias("c")), "counts", order)
     words = keep(counts.groupBy("w").agg(F.sum("c").alias("c")), "words", 1)
-    total, distinct, common = words.agg(F.sum("c"), F.count(F.lit(1)), F.min("c")).first()
+    total, distinct, common = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.min("c"), F.lit(0))).first()
     divisor = total + (1 if common > CUTOFF else 0)
     words = keep(words.withColumn("p1", _discounted(words) / divisor), "unigrams", 1)
-    unknown = 1 - words.agg(F.sum("p1")).first()[0]
+    unknown = 1 - words.agg(F.coalesce(F.sum("p1"), F.lit(0.0))).first()[0]
     ngrams, weights = [], []
     for k in range(1, order):
         own = counts.groupBy(*contexts[:k], "w").agg(F.sum("c").alias("c"))
