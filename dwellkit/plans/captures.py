@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellkit.operators import frames
+from dwellkit.operators import frames, rotation
 from dwellkit.runtime import job_dir, use_utc
-from dwellkit.sources.sinks import write_lines
+from dwellkit.sources.sinks import write_lines, written
 from dwellkit.sources.tables import read_table
 
 
@@ -92,3 +92,13 @@ FROM b WHERE frame_len >= 13 GROUP BY ALL"""
 def ssid_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per zone, the five network names requested by the most distinct devices."""
     return frames.ssid_popularity(read_table(spark, tables_dir, "captures"), 5)
+
+
+def rotating_address_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phone behind each address, followed through its address changes. The
+    phones and addresses of every zone and day are written as a table."""
+    use_utc(spark)
+    traces = read_table(spark, tables_dir, "probe_traces")
+    found = rotation.phones(traces)
+    written(rotation.phones_by_zone(traces, found), job_dir(spark, "phones_by_zone", tables_dir))
+    return found

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.operators import journeys, occupancy, quality
+from dwellkit.functions.pseudonyms import daily_pseudonym
+from dwellkit.operators import journeys, occupancy, paths, quality
 from dwellkit.runtime import job_dir, use_utc
 from dwellkit.sources.sinks import replace_visits, written
 from dwellkit.sources.tables import read_table
@@ -303,3 +306,37 @@ WITH v AS (
 SELECT zone_id, zone_name, CAST(isodow(day) AS INTEGER) AS weekday, count(*) AS visits,
        count(DISTINCT mac) AS devices, count(DISTINCT day) AS days, avg(d) AS avg_true_dwell_s
 FROM v GROUP BY 1, 2, 3"""
+
+
+def zone_flow_sankey(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices on every two- and three-zone path per day, to draw how visitors
+    move through the zoo."""
+    return paths.zone_paths(_visits(spark, tables_dir))
+
+
+ZONE_FLOW_SANKEY_SQL = """
+WITH v AS (
+  SELECT mac, CAST(timezone('UTC', entered_at) AS DATE) AS day, zone_id, entered_at, visit_id,
+         lag(zone_id) OVER (PARTITION BY mac, CAST(timezone('UTC', entered_at) AS DATE) ORDER BY entered_at, zone_id, visit_id) AS before
+  FROM visits WHERE zone_id IS NOT NULL AND mac IS NOT NULL AND entered_at IS NOT NULL),
+stops AS (
+  SELECT mac, day, zone_id AS c, lag(zone_id) OVER w AS b, lag(zone_id, 2) OVER w AS a
+  FROM v WHERE before IS DISTINCT FROM zone_id WINDOW w AS (PARTITION BY mac, day ORDER BY entered_at, zone_id, visit_id)),
+taken AS (
+  SELECT mac, day, [b, c] AS path FROM stops WHERE b IS NOT NULL
+  UNION SELECT mac, day, [a, b, c] FROM stops WHERE a IS NOT NULL),
+counted AS (SELECT day, path, count(*) AS devices FROM taken GROUP BY day, path)
+SELECT day, path, devices, rank() OVER (PARTITION BY day, len(path) ORDER BY devices DESC) AS path_rank FROM counted"""
+
+
+def anonymous_visit_export(spark: SparkSession, tables_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Visits for outside analysis, with pseudonyms in place of device addresses.
+
+    A device's pseudonym changes every day and follows from ``secret``. Without one,
+    a random secret is used and forgotten, so that nobody can link the export to
+    addresses or to another export. Rows are written to ``out`` if given.
+    """
+    rows = _visits(spark, tables_dir).where(F.col("entered_at").isNotNull())
+    name = daily_pseudonym(secret or token_hex(32), F.col("mac"), F.col("entered_at"))
+    export = rows.select("zone_id", name.alias("pseudonym"), "entered_at", "exited_at")
+    return written(export, out or job_dir(spark, "anonymous_visit_export", tables_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwellkit.runtime import job_dir
 from dwellkit.sources.tables import DERIVED_VISITS
 
 
@@ -29,6 +30,12 @@ def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the checkpoint root and read it back, so
+    that later steps do not compute it again, also when executors are lost."""
+    return written(df, job_dir(df.sparkSession, name))
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

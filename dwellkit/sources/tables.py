@@ -53,6 +53,15 @@ REPORT_REQUESTS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+PROBE_TRACES = T.StructType([
+    T.StructField("zone_id", T.IntegerType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("mac", T.StringType()),
+    T.StructField("seq", T.IntegerType()),
+    T.StructField("elements", T.ArrayType(T.IntegerType())),
+    T.StructField("ssid", T.StringType()),
+])
+
 ZONES = T.StructType([
     T.StructField("zone_id", T.IntegerType()),
     T.StructField("zone_name", T.StringType()),
@@ -106,6 +115,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "visits": VISITS,
     "visit_messages": VISIT_MESSAGES,
     "report_requests": REPORT_REQUESTS,
+    "probe_traces": PROBE_TRACES,
     "zones": ZONES,
     "animals": ANIMALS,
     "events": EVENTS,
