@@ -108,23 +108,23 @@ def capture_lines_stream(spark: SparkSession, tables_dir: str, folder: str | Non
     return spark.read.parquet(f"{out}/lines")
 
 
-def live_presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def live_presence_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                         follow: bool = False) -> DataFrame:
     """The live list of devices present per zone, with entry time and seconds left.
 
-    Closed windows from the sightings stream feed a session query in update
-    mode; the list is read as of the latest window end seen, the time up to
-    which the stream has complete information. The two stages run as two
-    queries because Spark does not run a state function after an
-    aggregation within one query.
+    Closed windows from the sightings stream go to a table, which a second query
+    follows to keep the list. The result is the list as of the last time that
+    any device was found present; while the job runs, ``live_presence`` reads it
+    after every batch.
     """
     use_utc(spark)
-    out = job_dir(spark, "live_presence_stream", tables_dir)
-    _run(spark, f"{out}/stats", jobs.window_stats_from_sightings_query(
-        read_table_stream(spark, tables_dir, "sightings"), f"{out}/stats"))
-    stats_path = f"{out}/stats/window_stats"
-    _run(spark, out, jobs.presence_query(jobs.read_window_stats_stream(spark, stats_path), out))
-    as_of = spark.read.parquet(stats_path).agg(F.max("window_end")).first()[0]
-    return jobs.live_presence(spark, out, F.lit(as_of).cast("timestamp"))
+    out = folder or job_dir(spark, "live_presence_stream", tables_dir)
+    windows = jobs.window_stats_from_sightings_query(read_table_stream(spark, tables_dir, "sightings"), f"{out}/stats", available_now=not follow)
+    if not follow:
+        _run(spark, f"{out}/stats", windows)
+    present = jobs.presence_query(jobs.read_window_stats_stream(spark, f"{out}/stats/window_stats"), out, available_now=not follow)
+    _run(spark, out, windows | present if follow else present)
+    return jobs.live_presence(spark, out)
 
 
 def capture_visits_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,

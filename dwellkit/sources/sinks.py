@@ -43,20 +43,46 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _versions(spark: SparkSession, store: str) -> dict[int, bool]:
-    """Version numbers found in a store, and whether each is complete."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/_versions")
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """Numbers of the tables ``v<number>`` in a folder, and whether each is complete."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
-    return {int(n[1:]): _path_exists(spark, f"{store}/_versions/{n}/_SUCCESS") for n in names if n[:1] == "v" and n[1:].isdecimal()}
+    return {int(n[1:]): _path_exists(spark, f"{folder}/{n}/_SUCCESS") for n in names if n[:1] == "v" and n[1:].isdecimal()}
 
 
 def current_store(spark: SparkSession, store: str) -> str:
     """The folder that holds a store's visits now."""
-    complete = [n for n, done in _versions(spark, store).items() if done]
+    complete = [n for n, done in _versions(spark, f"{store}/_versions").items() if done]
     return f"{store}/_versions/v{max(complete):06}" if complete else store
 
 
+class Snapshots:
+    """A small table that every batch of a stream replaces by a new version.
+
+    A batch that runs again after a failure starts from the version before it,
+    so nothing counts twice. The last two versions are kept; older ones are removed, if
+    this run wrote them.
+    """
+
+    def __init__(self, folder: str):
+        self.folder, self.made = folder, []
+
+    def newest(self, spark: SparkSession, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """The last complete version (of a batch before ``before``), or no rows."""
+        done = [n for n, whole in _versions(spark, self.folder).items() if whole and (before is None or n < before)]
+        return spark.read.schema(schema).parquet(f"{self.folder}/v{max(done):06}") if done else spark.createDataFrame([], schema)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the version of a batch."""
+        path = f"{self.folder}/v{batch_id:06}"
+        rows.write.mode("overwrite").parquet(path)
+        self.made = [*(p for p in self.made if p != path), path]
+        while len(self.made) > 2:
+            old = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(self.made.pop(0))
+            old.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+
+
 def store_exists(spark: SparkSession, store: str) -> bool:
     """Whether a job has written visits to ``store``."""
     return _path_exists(spark, store)
@@ -78,7 +104,7 @@ def replace_visits(spark: SparkSession, visits: DataFrame, store: str) -> bool:
         old = spark.read.schema(new.schema).parquet(current_store(spark, store))
         if _content(old) == _content(new):
             return False
-    version = max(_versions(spark, store), default=0) + 1
+    version = max(_versions(spark, f"{store}/_versions"), default=0) + 1
     new.write.partitionBy("entry_date").parquet(f"{store}/_versions/v{version:06}")
     return True
 

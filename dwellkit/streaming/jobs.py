@@ -2,7 +2,7 @@
 
 Every query is checkpointed, so a restart after a stop (or a lost executor)
 neither loses nor repeats output: file sinks commit each micro-batch once,
-and upsert logs are written per batch id, so a retried batch overwrites
+and live tables have a version per batch id, so a retried batch overwrites
 only its own earlier attempt inside the query's output folder. Event time drives windows and sessions; a watermark bounds state
 and drops rows that arrive after their window has closed (counted in each
 query's progress, which the jobs save next to their output).
@@ -25,8 +25,9 @@ from dwellkit.functions.times import seconds_between
 from dwellkit.operators.frames import capture_lines, timed_sightings
 from dwellkit.operators.lines import parse_lines
 from dwellkit.operators.messages import validate_for_store
-from dwellkit.operators.signal import passes
-from dwellkit.sources.sinks import append_new_visits, with_entry_date
+from dwellkit.operators.sessions import sessionize
+from dwellkit.operators.signal import passes, presence_filter
+from dwellkit.sources.sinks import Snapshots, append_new_visits, with_entry_date
 from dwellkit.sources.tables import SENSOR_LINES, SIGHTINGS, WINDOW_STATS
 
 def _session_gap(gap_s: int) -> str:
@@ -188,9 +189,13 @@ LANDED = T.StructType(SENSOR_LINES.fields + SIGHTINGS.fields[:3] + [T.StructFiel
 
 def read_landed_stream(spark: SparkSession, out: str) -> DataFrame:
     """Stream the landing table, also before its first batch."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/landed")
+    return _follow(spark, f"{out}/landed", LANDED)
+
+
+def _follow(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
-    return spark.readStream.schema(LANDED).parquet(f"{out}/landed")
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def landed_visits_query(landed: DataFrame, store: str, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
@@ -284,39 +289,51 @@ def message_ingest_query(messages: DataFrame, zones: DataFrame, out: str, waterm
     }
 
 
+ZONE_COUNTS = T.StructType([
+    T.StructField("zone_id", T.IntegerType()), T.StructField("day", T.DateType()), T.StructField("visits", T.LongType()),
+    T.StructField("total_dwell_s", T.DoubleType()), T.StructField("late", T.LongType()), T.StructField("latest", T.TimestampType()),
+])
+
+
 def zone_counts_query(visits: DataFrame, out: str, watermark_s: int = 3600,
                       available_now: bool = True) -> dict[str, StreamingQuery]:
     """Live visits and total dwell per (zone, UTC day), updated every batch.
 
-    Each micro-batch's changed rows are written under its batch id
-    (overwriting on a retry, so the write is idempotent); the current value
-    of a key is its row from the latest batch (see ``latest_counts``).
+    Each batch is added to the counts of the batch before, which are the only
+    state. A visit that entered more than ``watermark_s`` before the latest entry of
+    earlier batches is not added, but counted as ``late``, also while its day is still open.
     """
-    rows = visits.where(F.col("zone_id").isNotNull() & F.col("entered_at").isNotNull()).withWatermark(
-        "entered_at", f"{watermark_s} seconds"
-    )
-    agg = rows.groupBy("zone_id", F.window("entered_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("dwell_s"), F.lit(0.0)).alias("total_dwell_s")
-    ).select("zone_id", F.to_date(F.col("window.start")).alias("day"), "visits", "total_dwell_s")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id}"
-        )
-
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/counts")
+    counts = Snapshots(f"{out}/counts")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        before = counts.newest(batch.sparkSession, ZONE_COUNTS, batch_id)
+        latest = before.agg(F.max("latest")).first()[0]
+        soon = F.lit(True) if latest is None else F.unix_micros("entered_at") >= F.unix_micros(F.lit(latest).cast("timestamp")) - watermark_s * 1_000_000
+        rows = batch.where(F.col("zone_id").isNotNull() & F.col("entered_at").isNotNull()).select(
+            "zone_id", F.to_date("entered_at").alias("day"), F.when(soon, 1).otherwise(0).cast("bigint").alias("visits"),
+            F.when(soon, F.col("dwell_s")).alias("total_dwell_s"), F.when(soon, 0).otherwise(1).cast("bigint").alias("late"),
+            F.col("entered_at").alias("latest"))
+        sums = [F.sum("visits").alias("visits"), F.coalesce(F.sum("total_dwell_s"), F.lit(0.0)).alias("total_dwell_s"),
+                F.sum("late").alias("late"), F.max("latest").alias("latest")]
+        counts.write(before.unionByName(rows).groupBy("zone_id", "day").agg(*sums), batch_id)
+
+    writer = visits.writeStream.option("checkpointLocation", f"{out}/_checkpoints/counts")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return {"zone_counts": writer.foreachBatch(upsert).start()}
+    return {"zone_counts": writer.foreachBatch(add).start()}
 
 
 def latest_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current (zone, day) counts: each key's row from its latest batch."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("zone_id", "day").agg(
-        F.max_by(F.struct("visits", "total_dwell_s"), "batch_id").alias("_v")
-    )
-    return latest.select("zone_id", "day", F.col("_v.visits").alias("visits"),
-                         F.col("_v.total_dwell_s").alias("total_dwell_s"))
+    """The current (zone, day) counts."""
+    return _counts(spark, out).where(F.col("visits") > 0).select("zone_id", "day", "visits", "total_dwell_s")
+
+
+def late_visits(spark: SparkSession, out: str) -> int:
+    """Number of visits that came too late to be counted."""
+    return _counts(spark, out).agg(F.coalesce(F.sum("late"), F.lit(0))).first()[0]
+
+
+def _counts(spark: SparkSession, out: str) -> DataFrame:
+    return Snapshots(f"{out}/counts").newest(spark, ZONE_COUNTS)
 
 
 def capture_lines_query(captures: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
@@ -333,90 +350,55 @@ def window_stats_from_sightings_query(sightings: DataFrame, out: str,
                                              f"{out}/_checkpoints/window_stats", available_now=available_now)}
 
 
-PRESENCE_SCHEMA = "zone_id int, mac string, entered_at timestamp, last_seen_at timestamp, n_windows long"
-_PRESENCE_STATE = "entered_us long, last_us long, n_windows long"
+PRESENCE = T.StructType([
+    T.StructField("zone_id", T.IntegerType()), T.StructField("mac", T.StringType()), T.StructField("entered_at", T.TimestampType()),
+    T.StructField("last_seen_at", T.TimestampType()), T.StructField("n_windows", T.LongType()), T.StructField("as_of", T.TimestampType()),
+])
 
 
-def _presence_tracker(gap_s: int):
-    """The per-(zone, device) state function, built here so that it ships to
-    the workers by value (they need only pandas and numpy).
+def presence_query(stats: DataFrame, out: str, gap_s: int = GAP_S, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Closed window statistics -> the list of devices present, after every batch.
 
-    New passing windows open or extend the session; the event-time timeout
-    (last window plus the gap) only drops the state, since a session that
-    old is no longer live anyway.
-    """
-    import numpy as np
-    import pandas as pd
-
-    gap_us = gap_s * 1_000_000
-
-    def track(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        ends = [pd.to_datetime(f["window_end"], utc=True).to_numpy(dtype="datetime64[us]") for f in frames]
-        times = np.unique(np.concatenate(ends).astype(np.int64))
-        entered, last, n = state.get if state.exists else (None, None, 0)
-        for t in times.tolist():
-            if last is not None and t <= last:
-                continue
-            if last is None or t - last >= gap_us:
-                entered, n = t, 0
-            last, n = t, n + 1
-        if last is None:
-            return
-        state.update((entered, last, n))
-        state.setTimeoutTimestamp((last + gap_us) // 1000)
-        yield pd.DataFrame({"zone_id": [key[0]], "mac": [key[1]],
-                            "entered_at": pd.to_datetime([entered], unit="us", utc=True),
-                            "last_seen_at": pd.to_datetime([last], unit="us", utc=True),
-                            "n_windows": [n]})
-
-    return track
-
-
-def presence_query(stats: DataFrame, out: str, watermark_s: int = WATERMARK_S, gap_s: int = GAP_S,
-                   available_now: bool = True) -> dict[str, StreamingQuery]:
-    """Closed window statistics -> per micro-batch, the sessions that changed.
-
-    Spark's session windows cannot run in update mode, so open sessions are
-    kept by a small per-(zone, device) state function (entry, last window,
-    window count) with an event-time timeout of ``gap_s``: a passing window
-    opens or extends the session, and the timeout closes it once the
-    watermark passes its last window plus the gap. Every micro-batch writes
-    its changed rows under its batch id (overwritten on a retry); the live
-    list is derived from that log by ``live_presence``.
+    The windows of a batch come after all that were closed before. So a batch's own
+    sessions are found as in a batch job, and a device's first one goes on with the
+    session that the list before holds, if the silence between is short.
+    The list is the only state, and devices leave it ``gap_s`` after their last
+    passing window: it grows with the devices present, not with time.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    timed = stats.withColumn("_seen", F.timestamp_micros(F.unix_micros("window_end") - 1)).withWatermark(
-        "_seen", f"{watermark_s} seconds"
-    )
-    passing = timed.where(passes_above_watermark(F.col("_seen"))).select("zone_id", "mac", "window_end", "_seen")
-    sessions = passing.groupBy("zone_id", "mac").applyInPandasWithState(
-        _presence_tracker(gap_s), PRESENCE_SCHEMA, _PRESENCE_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/sessions/batch={batch_id}"
-        )
-
-    writer = sessions.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoints/presence")
+    present = Snapshots(f"{out}/present")
+    key = ["zone_id", "mac"]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        before = present.newest(batch.sparkSession, PRESENCE, batch_id)
+        session = F.struct("entered_at", "last_seen_at", "n_windows")
+        new = sessionize(presence_filter(batch), gap_s=gap_s).groupBy(*key).agg(
+            F.min(session).alias("first"), F.max(session).alias("last"), F.count(F.lit(1)).alias("sessions"))
+        both = new.join(before.select(*key, session.alias("old")), key, "full")
+        goes_on = (F.col("sessions") == 1) & (seconds_between(F.col("old.last_seen_at"), F.col("first.entered_at")) < gap_s)
+        now = F.when(F.col("last").isNull(), F.col("old")).when(goes_on, F.struct(
+            F.col("old.entered_at").alias("entered_at"), F.col("last.last_seen_at").alias("last_seen_at"),
+            (F.col("old.n_windows") + F.col("last.n_windows")).alias("n_windows"))).otherwise(F.col("last"))
+        sessions = both.select(*key, now.alias("s")).select(*key, "s.*").persist()
+        as_of = sessions.agg(F.max("last_seen_at")).first()[0]
+        listed = sessions.withColumn("as_of", F.lit(as_of).cast("timestamp"))
+        present.write(listed.where(seconds_between(F.col("last_seen_at"), F.col("as_of")) < gap_s), batch_id)
+        sessions.unpersist()
+
+    writer = stats.writeStream.option("checkpointLocation", f"{out}/_checkpoints/presence")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return {"presence": writer.foreachBatch(upsert).start()}
-
-
-def live_presence(spark: SparkSession, out: str, as_of: Column, gap_s: int = GAP_S) -> DataFrame:
-    """Devices present at ``as_of``: each (zone, device)'s latest session row,
-    when its last passing window ended less than ``gap_s`` seconds before."""
-    log = spark.read.parquet(f"{out}/sessions")
-    latest = log.groupBy("zone_id", "mac").agg(
-        F.max_by(F.struct("entered_at", "last_seen_at", "n_windows"), "batch_id").alias("_s")
-    ).select("zone_id", "mac", "_s.*")
-    age = seconds_between(F.col("last_seen_at"), as_of)
-    return latest.where((age >= 0) & (age < gap_s)).select(
-        as_of.alias("as_of"), "zone_id", "mac", "entered_at",
+    return {"presence": writer.foreachBatch(update).start()}
+
+
+def live_presence(spark: SparkSession, out: str, as_of: Column | None = None, gap_s: int = GAP_S) -> DataFrame:
+    """Devices present at ``as_of``: those whose last passing window ended less
+    than ``gap_s`` seconds before. By default, that is the last time that any device
+    was found present, so the list is empty only if none ever was."""
+    listed = Snapshots(f"{out}/present").newest(spark, PRESENCE)
+    if as_of is not None:
+        listed = listed.withColumn("as_of", as_of)
+    age = seconds_between(F.col("last_seen_at"), F.col("as_of"))
+    return listed.where((age >= 0) & (age < gap_s)).select(
+        "as_of", "zone_id", "mac", "entered_at",
         F.when(F.col("n_windows") >= 2, F.col("last_seen_at")).alias("exited_at"),
         "n_windows", (F.lit(gap_s) - age).cast("bigint").alias("seconds_left"),
     )
@@ -431,4 +413,4 @@ def visits_from_captures_query(captures: DataFrame, out: str, available_now: boo
 
 def read_window_stats_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream the closed window-statistics table with its declared schema."""
-    return spark.readStream.schema(WINDOW_STATS).parquet(path)
+    return _follow(spark, path, WINDOW_STATS)

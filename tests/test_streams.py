@@ -131,6 +131,33 @@ def test_zone_counts_stream(spark, medium_dir):
     assert got == want
 
 
+def test_late_visits_are_counted_apart_and_storage_stays(spark):
+    """Made up: after noon, a visit from 10:30 is late although its day is open."""
+    from dwellkit.sources.tables import VISITS
+
+    out = tempfile.mkdtemp(prefix="counts-test-")
+    at = lambda hour, minute=0: dt.datetime(2026, 5, 10, hour, minute)
+    batches = [[(1, 1, "a", at(12), None, 5.0)], [(2, 1, "a", at(10, 30), None, 7.0), (3, 1, "b", at(11), None, None)],
+               [(4, 2, "b", at(14), None, 1.0)], [(5, 2, "b", at(12, 59), None, 1.0), (6, None, "b", at(20), None, 1.0)]]
+    for rows in batches:
+        spark.createDataFrame(rows, VISITS).coalesce(1).write.mode("append").parquet(f"{out}/in")
+        jobs.run_to_end(*jobs.zone_counts_query(read_stream(spark, f"{out}/in", VISITS), out).values())
+    day = at(0).date()
+    assert sorted(map(tuple, jobs.latest_counts(spark, out).collect())) == [(1, day, 2, 5.0), (2, day, 1, 1.0)]
+    assert jobs.late_visits(spark, out) == 2
+    more = spark.createDataFrame([(i, 3, "c", at(15), None, 1.0) for i in range(6)], VISITS)
+    more.repartition(6).write.mode("append").parquet(f"{out}/in")
+    before = len(os.listdir(f"{out}/counts"))
+    jobs.run_to_end(*jobs.zone_counts_query(read_stream(spark, f"{out}/in", VISITS, max_files_per_trigger=1), out).values())
+    assert len(os.listdir(f"{out}/counts")) <= before + 2
+    assert jobs.latest_counts(spark, out).where("zone_id = 3").first().visits == 6
+
+
+def test_live_list_is_filled(spark, medium_dir):
+    rows = streams.live_presence_stream(spark, medium_dir).collect()
+    assert rows and all(0 < r.seconds_left <= 60 for r in rows) and max(r.seconds_left for r in rows) == 60
+
+
 def test_live_presence_matches_snapshots(spark, medium_dir):
     from dwellkit.operators.sessions import open_sessions
     from dwellkit.operators.visits import passing_windows
