@@ -7,25 +7,19 @@ from pyspark.sql import functions as F
 
 from dwellkit.operators.lines import parse_lines
 from dwellkit.runtime import job_dir
+from dwellkit.sources.sinks import written
 from dwellkit.sources.tables import read_table
 
 
 def parse_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse feed lines into zone, device and RSSI, flagging unreadable lines.
 
-    Accepted rows are written as typed sightings (arrival time standing in
-    for capture time, which the lines do not carry); rejected lines are
-    quarantined with their arrival time.
+    All rows are written once: ``accepted=true`` holds typed sightings (arrival
+    time standing in for capture time, which the lines do not carry) and
+    ``accepted=false`` the rejected lines with their arrival time.
     """
-    parsed = parse_lines(read_table(spark, tables_dir, "sensor_lines"))
-    out = job_dir(spark, "parse_sightings", tables_dir)
-    parsed.write.parquet(f"{out}/parsed")
-    result = spark.read.parquet(f"{out}/parsed")
-    result.where("accepted").select(
-        "zone_id", "mac", "rssi", F.col("received_at").alias("ts"), "received_at"
-    ).write.parquet(f"{out}/sightings")
-    result.where(~F.col("accepted")).select("received_at", "line").write.parquet(f"{out}/rejected")
-    return result
+    parsed = parse_lines(read_table(spark, tables_dir, "sensor_lines")).withColumn("ts", F.col("received_at"))
+    return written(parsed, f"{job_dir(spark, 'parse_sightings', tables_dir)}/lines", "accepted").drop("ts")
 
 
 PARSE_SIGHTINGS_SQL = r"""

@@ -12,7 +12,7 @@ from dwellkit.operators.messages import (
     visits_to_messages,
 )
 from dwellkit.runtime import job_dir, use_utc
-from dwellkit.sources.sinks import append_new_visits, read_visit_store, write_lines
+from dwellkit.sources.sinks import append_new_visits, read_visit_store, write_lines, written
 from dwellkit.sources.tables import read_table
 
 
@@ -28,14 +28,11 @@ def visits_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def visits_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posted messages parsed into typed visit fields; unreadable ones quarantined."""
+    """Posted messages parsed into typed visit fields. They are written once, with
+    the unreadable ones apart under ``valid=false``."""
     use_utc(spark)
     parsed = messages_to_visits(read_table(spark, tables_dir, "visit_messages"))
-    out = job_dir(spark, "visits_from_json", tables_dir)
-    parsed.write.parquet(f"{out}/parsed")
-    result = spark.read.parquet(f"{out}/parsed")
-    result.where(~F.col("valid")).select("received_at", "body").write.parquet(f"{out}/quarantine")
-    return result
+    return written(parsed, f"{job_dir(spark, 'visits_from_json', tables_dir)}/messages", "valid")
 
 
 VISITS_FROM_JSON_SQL = r"""

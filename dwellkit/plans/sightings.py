@@ -22,7 +22,7 @@ from dwellkit.operators.sessions import (
 from dwellkit.operators.signal import presence_filter as keep_present, signal_stats as window_stats
 from dwellkit.operators.visits import passing_windows, threshold_sweep, visits_from_sightings
 from dwellkit.runtime import job_dir, use_utc
-from dwellkit.sources.sinks import append_new_visits, read_visit_store, write_lines
+from dwellkit.sources.sinks import append_new_visits, read_visit_store, write_lines, written
 from dwellkit.sources.tables import read_table
 
 # --- shared SQL building blocks (DuckDB) -----------------------------------
@@ -314,19 +314,15 @@ FROM sightings GROUP BY zone_id, mac, rssi, ts"""
 def sighting_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label each sighting with the first record rule it breaks.
 
-    Clean rows go to a clean table and failing rows, with their reason, to a
-    quarantine table; the labelled rows are returned.
+    The labelled rows are written once: ``clean=true`` holds the clean ones and
+    ``clean=false`` the quarantine, with reasons.
     """
     use_utc(spark)
     labeled = footfall.quarantine_reasons(
         read_table(spark, tables_dir, "sightings"), read_table(spark, tables_dir, "zones")
     )
     out = job_dir(spark, "sighting_quarantine", tables_dir)
-    labeled.write.parquet(f"{out}/labeled")
-    result = spark.read.parquet(f"{out}/labeled")
-    result.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/clean")
-    result.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
-    return result
+    return written(labeled.withColumn("clean", F.col("reason").isNull()), f"{out}/sightings", "clean").drop("clean")
 
 
 SIGHTING_QUARANTINE_SQL = """

@@ -27,7 +27,7 @@ def written(df: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     """Write ``df`` as a new table and read it back, also if it is empty. With
     ``partition_by``, each value's rows are a table of their own in there."""
     df.write.partitionBy(*([partition_by] if partition_by else [])).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
