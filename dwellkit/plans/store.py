@@ -1,12 +1,15 @@
 """Jobs that keep the visit store right: one store for visits of every origin,
-nightly corrections, and visits that another zone overheard."""
+nightly corrections, visits that another zone overheard, and the erasure of devices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.operators.corrections import corrected, on_time, visit_corrections, windows_by_arrival
+from dwellkit.operators.erasure import names_device, read_addresses
 from dwellkit.operators.merging import checked_visits, merged_visits
 from dwellkit.operators.messages import first_copies, validate_for_store
 from dwellkit.operators.spill import spill_sources, visits_with_signal
@@ -113,3 +116,46 @@ w AS (
   GROUP BY v.zone_id, v.mac, v.en)
 SELECT v.zone_id, v.mac, {_ts('v.en')} AS entered_at, {_ts('v.ex')} AS exited_at, v.mean_rssi, w.spill_from
 FROM v LEFT JOIN w USING (zone_id, mac, en)"""
+
+
+#: Tables that hold device addresses.
+DEVICE_TABLES = ("sightings", "sensor_lines", "captures", "visits", "visit_messages", "probe_traces")
+#: Example of a list of requests: one phone, and all addresses with the same end.
+EXAMPLE_REQUESTS = ("a6:ff:0c:11:7f:02", "*:*:*:*:*:05")
+
+
+def device_erasure(spark: SparkSession, tables_dir: str, addresses: str | Iterable[str] = EXAMPLE_REQUESTS,
+                   store: str | None = None, out: str | None = None) -> DataFrame:
+    """Erase all that is stored about the phones of people who ask for it.
+
+    The rows that remain of each table are written to ``out``, which then is a
+    directory of tables like ``tables_dir``; replace the old one with it. The devices
+    leave the visit store too (``store``, or the one that ``visit_store_merge`` fills),
+    in one step. Its earlier versions still hold them until you remove the folder's
+    older ``_versions``. Returns how many rows each table had and lost.
+    """
+    use_utc(spark)
+    listed = read_addresses(addresses)
+    out = out or job_dir(spark, "device_erasure", tables_dir)
+    counts = []
+    for name in DEVICE_TABLES:
+        rows = read_table(spark, tables_dir, name)
+        kept = written(rows.where(~names_device(rows, listed)), f"{out}/{name}.parquet")
+        before = rows.count()
+        counts.append((name, before, before - kept.count()))
+
+    store = store or job_dir(spark, "merged_visit_store", tables_dir, fresh=False)
+    if store_exists(spark, store):
+        visits = read_visit_store(spark, store)
+        replace_visits(spark, written(visits.where(~names_device(visits, listed)), f"{out}/_visit_store"), store)
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_erased bigint")
+
+
+_LISTED_SQL = "'a6:ff:0c:11:7f:02|([0-9a-f]{2}:){5}05'"
+_SENDER_SQL = "CASE WHEN octet_length(frame) >= 28 THEN regexp_replace(lower(substr(hex(frame), 45, 12)), '(..)(..)(..)(..)(..)(..)', '\\1:\\2:\\3:\\4:\\5:\\6') END"
+
+DEVICE_ERASURE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) FILTER (regexp_matches(lower({text}), {_LISTED_SQL})) AS rows_erased FROM {name}"
+    for name, text in {
+        "sightings": "mac", "sensor_lines": "line", "captures": _SENDER_SQL, "visits": "mac", "visit_messages": "body",
+        "probe_traces": "concat_ws(' ', mac, ssid)"}.items())

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.functions.pseudonyms import daily_pseudonym
-from dwellkit.operators import journeys, occupancy, paths, quality
+from dwellkit.operators import forecast, journeys, occupancy, paths, quality, segments
 from dwellkit.runtime import job_dir, use_utc
-from dwellkit.sources.sinks import replace_visits, written
+from dwellkit.sources.sinks import replace_visits, stored, written
 from dwellkit.sources.tables import read_table
 
 
@@ -340,3 +340,31 @@ def anonymous_visit_export(spark: SparkSession, tables_dir: str, secret: str | N
     name = daily_pseudonym(secret or token_hex(32), F.col("mac"), F.col("entered_at"))
     export = rows.select("zone_id", name.alias("pseudonym"), "entered_at", "exited_at")
     return written(export, out or job_dir(spark, "anonymous_visit_export", tables_dir))
+
+
+def visit_forecast(spark: SparkSession, tables_dir: str, start: str = "2026-05-25 00:00:00", weeks: int = 8, out: str | None = None) -> DataFrame:
+    """Expected visits of every zone in each hour of the week from ``start``, to
+    plan staff and feeding times, beside those that came.
+
+    Learned from the last ``weeks`` weeks with visits before ``start``, which may lie
+    after all stored visits. ``out`` gets the forecast and, as ``error``, its squared
+    error beside that of a plain average.
+    """
+    out = out or job_dir(spark, "visit_forecast", tables_dir)
+    hourly = stored(forecast.hourly_visits(_visits(spark, tables_dir), start, weeks), "hourly_visits")
+    found = written(forecast.forecast_visits(hourly, read_table(spark, tables_dir, "zones"), start), f"{out}/forecast")
+    written(forecast.forecast_error(found), f"{out}/error")
+    return found.drop("plain")
+
+
+def visitor_segments(spark: SparkSession, tables_dir: str, k: int = 6, out: str | None = None) -> DataFrame:
+    """Typical kinds of zoo day: every device's days, in ``k`` groups by how they
+    divide their time among zones, for tours, signs and tickets.
+
+    ``out`` gets the days with their profiles and, as ``means``, each group's size
+    and mean profile.
+    """
+    out = out or job_dir(spark, "visitor_segments", tables_dir)
+    days = written(segments.segment_days(segments.day_profiles(_visits(spark, tables_dir)), int(k)), f"{out}/days")
+    written(segments.segment_means(days), f"{out}/means")
+    return days.select("mac", "day", "segment")
