@@ -1,14 +1,13 @@
 """Answer logged report requests with the JSON the reporting API returns.
 
-All requests are answered together, as joins, instead of one query per
-request. Range requests are matched to visits through the UTC days their
-range covers (a band join on an equality key), never through a join
-without keys.
+All requests are answered together, instead of one query per request.
+Range requests are answered from running totals, so a long range costs no
+more than a short one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellkit.functions.text import json_object
@@ -30,6 +29,9 @@ ENDPOINTS = (COUNT_BY_ZONE, COUNT_FOR_ZONE, DWELL_BY_ZONE, DWELL_FOR_ZONE)
 
 #: Stands for zones whose number is too large for any table.
 NO_ZONE = -1
+_MINUTE_US = 60_000_000
+#: Slots of 2 ** 33 minutes hold all of time.
+_LEVELS = 33
 _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -78,51 +80,70 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return typed.select("request_id", "endpoint", "zone", "start", "end", status.alias("status"))
 
 
-def _days(start: Column, end: Column) -> Column:
-    """UTC dates from ``start`` to ``end``; empty when the range is reversed."""
-    return F.when(F.to_date(start) <= F.to_date(end), F.sequence(F.to_date(start), F.to_date(end))).otherwise(
-        F.array().cast("array<date>")
-    )
+def range_counts(ranges: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits per (request, zone) contained in each request's range.
 
+    ``ranges`` has request_id, zone (NULL for all zones), start and end. Visits
+    inside a range are those that ended by its end, less those that began before
+    its start, plus those that did both the other way round: they began before it and
+    ended after it. The first two are running totals over time; the third
+    are looked up, and only visits longer than the range can be among them. So the
+    cost does not grow with the length of a range. A reversed range can only hold visits
+    whose exit precedes their entry; these are looked up as well.
+    """
+    v = visits.where(F.col("zone_id").isNotNull() & F.col("entered_at").isNotNull() & F.col("exited_at").isNotNull()).select(
+        "zone_id", F.unix_micros("entered_at").alias("enter"), F.unix_micros("exited_at").alias("exit"))
+    r = ranges.where(F.col("start").isNotNull() & F.col("end").isNotNull()).select(
+        "request_id", "zone", F.unix_micros("start").alias("start"), F.unix_micros("end").alias("end"))
+    parts = _totals(r.where(F.col("start") <= F.col("end")), v).unionByName(_around(r, v))
+    return parts.groupBy("request_id", "zone_id").agg(F.sum("n").alias("visit_count")).where(F.col("visit_count") > 0)
 
-def range_counts(ranges: DataFrame, visits: DataFrame, salts: int = 32) -> DataFrame:
-    """Visits per (request, zone) contained in each request's range.
 
-    ``ranges`` has request_id, zone (NULL for all zones), start and end. A
-    visit with entry inside the range is found through its entry day
-    (role 0). A visit can also qualify with entry after the range end only
-    when its exit precedes its entry; such visits are also listed under
-    every day of their reversed interval (role 1), and meet each range
-    through the day of its end. One band join on (day, role) serves both,
-    so visits and requests are each read once. A day is a coarse join key
-    (one busy day holds many visits), so visits are spread over ``salts``
-    sub-keys by a hash and each request day is repeated once per sub-key.
+def _totals(r: DataFrame, v: DataFrame) -> DataFrame:
+    """``request_id, zone_id, n``: exits up to each range's end, and, negative,
+    entries before its start.
+
+    Instants are summed before they are ordered, within each hour of a zone; a zone's
+    hours are then added up. Questions stand among the instants they ask about.
     """
-    v = visits.where(F.col("entered_at").isNotNull() & F.col("exited_at").isNotNull()).select(
-        "zone_id", "entered_at", "exited_at"
-    )
-    entry_key = F.array(F.struct(F.to_date("entered_at").alias("day"), F.lit(0).alias("role")))
-    reversed_keys = F.transform(F.sequence(F.to_date("exited_at"), F.to_date("entered_at")),
-                                lambda d: F.struct(d.alias("day"), F.lit(1).alias("role")))
-    visit_keys = F.when(F.col("exited_at") < F.col("entered_at"), F.concat(entry_key, reversed_keys)).otherwise(
-        entry_key)
-    salt = F.pmod(F.xxhash64("zone_id", "entered_at", "exited_at"), F.lit(salts))
-    vk = v.select("*", F.explode(visit_keys).alias("_k"), salt.alias("_salt")).select(
-        "zone_id", "entered_at", "exited_at", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"), "_salt")
-    range_keys = F.concat(
-        F.transform(_days(F.col("start"), F.col("end")), lambda d: F.struct(d.alias("day"), F.lit(0).alias("role"))),
-        F.array(F.struct(F.to_date("end").alias("day"), F.lit(1).alias("role"))),
-    )
-    rk = ranges.select("request_id", "zone", "start", "end", F.explode(range_keys).alias("_k")).select(
-        "request_id", "zone", "start", "end", F.col("_k.day").alias("day"), F.col("_k.role").alias("role"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint"))).alias("_salt"))
-    inside = (F.col("entered_at") >= F.col("start")) & (F.col("exited_at") <= F.col("end"))
-    by_role = F.when(F.col("role") == 0, F.col("entered_at") <= F.col("end")).otherwise(
-        F.col("entered_at") > F.col("end"))
-    matched = vk.join(rk, ["day", "role", "_salt"]).where(
-        inside & by_role & (F.col("zone").isNull() | (F.col("zone") == F.col("zone_id")))
-    )
-    return matched.groupBy("request_id", "zone_id").agg(F.count(F.lit(1)).alias("visit_count"))
+    zones = F.array(*[F.lit(z[0]) for z in v.select("zone_id").distinct().collect()]).cast("array<int>")  # as many as there are sensors
+    at = lambda kind, t, turn: F.struct(F.lit(kind).alias("kind"), F.col(t).alias("t"), F.lit(turn).alias("turn"))
+    # At the same instant, an exit still counts for a range's end, an entry does not for its start.
+    happened = v.select("zone_id", F.inline(F.array(at(1, "exit", 0), at(-1, "enter", 1)))).groupBy("zone_id", "kind", "t", "turn").agg(
+        F.count(F.lit(1)).alias("n")).withColumn("request_id", F.lit(None).cast("bigint"))
+    asked = r.select("request_id", F.explode(F.when(F.col("zone").isNull(), zones).otherwise(
+        F.filter(zones, lambda z: z == F.col("zone")))).alias("zone_id"), "start", "end")
+    asked = asked.select("request_id", "zone_id", F.inline(F.array(at(1, "end", 1), at(-1, "start", 0)))).withColumn("n", F.lit(0).cast("bigint"))
+    rows = happened.unionByName(asked).withColumn("hour", F.floor(F.col("t") / F.lit(3_600_000_000)))
+    own, hour = ["zone_id", "kind"], ["zone_id", "kind", "hour"]
+    before = rows.groupBy(*hour).agg(F.sum("n").alias("n")).select(*hour, F.coalesce(
+        F.sum("n").over(Window.partitionBy(*own).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    within = F.sum("n").over(Window.partitionBy(*hour).orderBy("t", "turn"))
+    answers = rows.withColumn("within", within).where(F.col("request_id").isNotNull()).join(before, hour)
+    return answers.select("request_id", "zone_id", (F.col("kind") * (F.col("before") + F.col("within"))).alias("n"))
+
+
+def _around(r: DataFrame, v: DataFrame) -> DataFrame:
+    """``request_id, zone_id, n``: one for each visit that reaches beyond a range on
+    both sides, or, where both are reversed, that holds it.
+
+    A visit is listed under slots as long as itself, so under two at most, and a
+    range looks in one slot of every length from its own upwards.
+    """
+    def spans(rows: DataFrame, a: str, b: str) -> DataFrame:
+        lo, hi = F.least(a, b), F.greatest(a, b)
+        level = F.greatest(F.lit(0), F.floor(F.log2((hi - lo) / F.lit(_MINUTE_US) + 1e-9)) + 1).cast("int")
+        return rows.withColumns({"back": F.col(b) < F.col(a), "lo": lo, "hi": hi, "level": level})
+
+    slot = lambda t: F.floor(F.col(t) / (F.lit(_MINUTE_US) * F.pow(F.lit(2.0), F.col("level"))))
+    held = spans(v, "enter", "exit").select("zone_id", "back", "lo", "hi", "level", F.explode(F.sequence(slot("lo"), slot("hi"))).alias("slot"))
+    asked = spans(r, "start", "end").select("request_id", "zone", "back", F.col("lo").alias("from"), F.col("hi").alias("to"),
+                                            F.explode(F.sequence("level", F.greatest("level", F.lit(_LEVELS)))).alias("level"))
+    met = held.join(asked.withColumn("slot", slot("from")), ["back", "level", "slot"])
+    beyond = F.when(F.col("back"), (F.col("lo") <= F.col("from")) & (F.col("hi") >= F.col("to"))).otherwise(
+        (F.col("lo") < F.col("from")) & (F.col("hi") > F.col("to")))
+    return met.where(beyond & (F.col("zone").isNull() | (F.col("zone") == F.col("zone_id")))).select(
+        "request_id", "zone_id", F.lit(1).cast("bigint").alias("n"))
 
 
 def answer_requests(requests: DataFrame, visits: DataFrame, zones: DataFrame) -> DataFrame:

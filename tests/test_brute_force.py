@@ -286,3 +286,31 @@ def test_request_answers_with_reversed_visits(spark):
             assert sorted(map(key, doc)) == sorted(map(key, rows)), request_id
     assert json.loads(got.loc[2, "response"]) == {"dados": [{"recinto": "Aviary", "populacao": 1}]}
     assert json.loads(got.loc[3, "response"]) == {"dados": [{"recinto": "Aviary", "populacao": 2}]}
+
+
+def test_range_counts_match_all_pairs(spark):
+    """Made-up visits and ranges: reversed, empty, touching and centuries long."""
+    import datetime as dt
+    import random
+
+    from dwellkit.operators.requests import range_counts
+
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 5, 10, 23, tzinfo=dt.timezone.utc)
+    at = lambda spread: t0 + dt.timedelta(minutes=rng.randint(0, spread))
+    visits = []
+    for _ in range(400):
+        enter = at(180)
+        visits.append((rng.randint(1, 3), enter, enter + dt.timedelta(minutes=rng.choice([0, 1, 5, 30, 90, 3000, -1, -40, -2000]))))
+    visits += [(1, None, t0), (2, t0, None), (None, t0, t0), (3, t0, t0.replace(year=2226))]
+    ranges = [(i, rng.choice([None, 1, 2, 3, 9]), at(200), at(200)) for i in range(150)]
+    ranges += [(900, None, t0.replace(year=1926), t0.replace(year=2126)), (901, None, t0.replace(year=2126), t0.replace(year=1926))]
+    expected = {}
+    for i, zone, start, end in ranges:
+        for z, enter, leave in visits:
+            if None not in (z, enter, leave) and zone in (None, z) and enter >= start and leave <= end:
+                expected[i, z] = expected.get((i, z), 0) + 1
+    got = range_counts(
+        spark.createDataFrame(ranges, "request_id bigint, zone bigint, start timestamp, end timestamp"),
+        spark.createDataFrame(visits, "zone_id int, entered_at timestamp, exited_at timestamp"))
+    assert {(r.request_id, r.zone_id): r.visit_count for r in got.collect()} == expected
