@@ -170,14 +170,36 @@ def feed_to_reports_stream(spark: SparkSession, tables_dir: str, folder: str | N
     return _answer(spark, out, store, zones, start, end, zone)
 
 
+def crowding_alerts_stream(spark: SparkSession, tables_dir: str, folder: str | None = None, follow: bool = False,
+                           capacity: int = 3) -> DataFrame:
+    """Alerts while a zone holds ``capacity`` devices or more, straight from the feed.
+
+    A row appears in ``raised`` in the job's folder as soon as a zone is crowded. The result
+    are the periods that ended 90 seconds or more before the last line, with
+    the most devices at once and all that were there.
+    """
+    use_utc(spark)
+    out = folder or job_dir(spark, "crowding_alerts_stream", tables_dir)
+    landing = jobs.landing_query(read_table_stream(spark, tables_dir, "sensor_lines"), out, available_now=not follow)
+    if not follow:
+        _run(spark, f"{out}/landing", landing)
+    crowding = jobs.crowding_query(jobs.read_landed_stream(spark, out), out, int(capacity), available_now=not follow)
+    _run(spark, out, landing | crowding if follow else crowding)
+    return jobs.ended_crowds(spark, out, int(capacity), F.timestamp_micros(F.lit(_last_line(spark, out)).cast("bigint") - 90_000_000))
+
+
+def _last_line(spark: SparkSession, out: str) -> int | None:
+    """When the last landed line arrived, in microseconds; only its day is read."""
+    landed = spark.read.schema(jobs.LANDED).parquet(f"{out}/landed")
+    last_day = landed.agg(F.max("day")).first()[0]
+    return landed.where(F.col("day") == F.lit(last_day)).agg(F.max(F.unix_micros("received_at"))).first()[0]
+
+
 def _answer(spark: SparkSession, out: str, store: str, zones: DataFrame, start: str, end: str, zone: int | None) -> DataFrame:
     """Both reports from the store as ``report, zone_name, value``, in a new folder
     together with their JSON."""
-    landed = spark.read.schema(jobs.LANDED).parquet(f"{out}/landed")
-    last_day = landed.agg(F.max("day")).first()[0]
-    last_line = landed.where(F.col("day") == F.lit(last_day)).agg(F.max("received_at")).first()[0]
     visits = read_visit_store_with_dates(spark, store) if store_exists(spark, store) else spark.createDataFrame([], DERIVED_VISITS)
-    ended = visits.where(F.unix_micros("exited_at") <= F.unix_micros(F.lit(last_line).cast("timestamp")) - 90_000_000)
+    ended = visits.where(F.unix_micros("exited_at") <= F.lit(_last_line(spark, out)).cast("bigint") - 90_000_000)
     if zone is None:
         population, dwell = reports.visit_count_by_zone(ended, zones, start, end), reports.avg_dwell_by_zone(ended, zones)
     else:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwellkit.defaults import GAP_S, MIN_COUNT, MIN_RSSI, MIN_WINDOWS, WATERMARK_S, WINDOW_S
 from dwellkit.functions.ids import visit_id
 from dwellkit.functions.times import seconds_between
+from dwellkit.operators.crowding import crowded_periods, joined_spans, presence_spans
 from dwellkit.operators.frames import capture_lines, timed_sightings
 from dwellkit.operators.lines import parse_lines
 from dwellkit.operators.messages import validate_for_store
@@ -404,6 +405,66 @@ def live_presence(spark: SparkSession, out: str, as_of: Column | None = None, ga
     )
 
 
+SPANS = T.StructType([
+    T.StructField("zone_id", T.IntegerType()), T.StructField("mac", T.StringType()), T.StructField("since", T.LongType()), T.StructField("until", T.LongType()),
+])
+CROWDED = T.StructType([
+    T.StructField("zone_id", T.IntegerType()), T.StructField("started_at", T.TimestampType()), T.StructField("ended_at", T.TimestampType()),
+    T.StructField("peak", T.LongType()), T.StructField("devices", T.LongType()),
+])
+
+
+def crowding_query(lines: DataFrame, out: str, capacity: int, available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Parsed lines -> crowded periods: in ``raised`` as soon as a zone is crowded, in
+    ``ended`` once it no longer is, each once.
+
+    Windows close in order, so all before the last closed one is settled. The state is the presence of devices
+    that are there still, or were during a period that goes on. Each batch writes
+    to a folder of its own, and starts from the state before it when it runs again.
+    """
+    state = Snapshots(f"{out}/devices")
+
+    def save(rows: DataFrame, name: str, batch_id: int) -> None:
+        if not rows.isEmpty():
+            rows.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        first, last = batch.agg(F.min("window_end"), F.max(F.unix_micros("window_end"))).first()
+        if last is not None:
+            before = state.newest(batch.sparkSession, SPANS, batch_id)
+            spans = joined_spans(before.unionByName(presence_spans(presence_filter(batch)))).persist()
+            periods = crowded_periods(spans, capacity).persist()
+            ended = F.unix_micros("ended_at") <= last
+            save(periods.where(F.col("started_at") >= F.lit(first)), "raised", batch_id)
+            save(periods.where(ended), "ended", batch_id)
+            going_on = periods.where(~ended).select("zone_id", F.unix_micros("started_at").alias("_start"))
+            kept = spans.join(going_on, "zone_id", "left").where(F.col("until") > F.coalesce("_start", F.lit(last)))
+            state.write(kept.select(*SPANS.fieldNames()), batch_id)
+            periods.unpersist()
+            spans.unpersist()
+        batch.unpersist()
+
+    windows = stream_window_stats(lines.select("zone_id", "mac", "rssi", "received_at"), "received_at")
+    writer = windows.writeStream.outputMode("append").option("checkpointLocation", f"{out}/_checkpoints/crowding")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return {"crowding": writer.foreachBatch(update).start()}
+
+
+def ended_crowds(spark: SparkSession, out: str, capacity: int, until: Column) -> DataFrame:
+    """Crowded periods that ended by ``until``, also those whose end no later
+    window has confirmed yet."""
+    open_ones = crowded_periods(Snapshots(f"{out}/devices").newest(spark, SPANS), capacity)
+    ended = _stored_batches(spark, f"{out}/ended", CROWDED)
+    return ended.unionByName(open_ones).where(F.col("ended_at") <= until)
+
+
+def _stored_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+
+
 def visits_from_captures_query(captures: DataFrame, out: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Raw captures -> visits: the sensors' decoding (stateless) feeding the
     same window and session steps as typed sightings, by capture time. Captures
