@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwellkit.sources.sinks import stored
 
-STARTS = 4
+STARTS = 2
 
 
 def day_profiles(visits: DataFrame) -> DataFrame:
@@ -40,16 +40,16 @@ def _nearest(centres: list[list[float]]) -> Column:
 def segment_days(days: DataFrame, k: int) -> DataFrame:
     """Add ``segment``, from 1 to ``k``: the nearest of ``k`` centres (k-means).
 
-    Equal profiles are one weighted point, so common ones cost nothing and every
-    start has different centres. The best of a few starts counts. A centre that
-    no day is nearest to moves to the profile farthest from its own.
+    Equal profiles are one weighted point, so common ones cost nothing. The better
+    of two starts counts. A centre that no day is nearest to moves to the profile
+    farthest from its own.
     """
     points = stored(days.groupBy("profile").agg(F.count(F.lit(1)).cast("double").alias("weight")), "profiles")
     few = [r.profile for r in points.select("profile").limit(k + 1).collect()]
     if len(few) <= k:
         return days.withColumn("segment", _nearest(few)["segment"] if few else F.lit(None).cast("int"))
     vectors = points.select("weight", array_to_vector("profile").alias("features")).persist()
-    means = KMeans(k=k, weightCol="weight", initMode="random", maxIter=100, tol=0.0)
+    means = KMeans(k=k, weightCol="weight", maxIter=100, tol=1e-6)
     best = min((means.copy({means.seed: seed}).fit(vectors) for seed in range(STARTS)), key=lambda m: m.summary.trainingCost)
     vectors.unpersist()
     centres = [list(c) for c in best.clusterCenters()]
