@@ -1,21 +1,20 @@
 """Find documents that hold benchmark items, with DataFrame functions only.
 
-An item is a text of some number of words. Documents are read in windows as
-long as the item; a window's SimHash is looked up among the items' by blocks
-of its bits, which misses no fingerprint within the radius; what remains is
-compared shingle by shingle.
-
-Only windows that can pass this last comparison are built. A window as
-similar as asked shares most of its shingles with the item, so at least one
-of every few positions in a row holds a shingle of the item, and it is enough
-to look up those positions (``lookup_stride``). Where one is found, the
-shingles that each window shares with the item are counted for all windows at
-once (``best_windows``), and the best one is cut out.
+Every window of a few shingles of every document gets a SimHash, which is
+looked up among those of the items' windows by blocks of its bits. This misses
+no fingerprint within the radius. Documents and items that meet so are compared
+shingle by shingle: the shingles that each window as long as the item shares
+with it are counted for all windows at once (``best_windows``).
+
+A passage as similar as asked has only so many shingles that the item lacks, so
+somewhere it agrees with the item for several shingles in a row. Windows are no
+longer than that (``window_length``).
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,50 +22,69 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 SHINGLE = 5
-#: Windows and items that share 8/9 of their shingles differ in 10 of 64 bits
-#: on average (deviation 3).
-RADIUS = 20
+#: Differing bits at which two windows still count as alike.
+RADIUS = 2
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    """Hashes of the words of a text, A-Z in any case."""
+    words = F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    return F.xxhash64(*[F.get(words, at + k) for k in range(SHINGLE)])
+def _shingles(words: Column) -> Column:
+    """Hash of the shingle at each position; null for too short a text."""
+    shingle = lambda p: F.xxhash64(*[F.get(words, p + k) for k in range(SHINGLE)])
+    return F.when(F.size(words) >= SHINGLE, F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), shingle))
 
 
-def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
-    """SimHash of the ``shingle`` hashes of every combination of ``keys``. Thirty-two
-    sums hold two 32-bit counters each, one for every bit."""
-    ones = F.lit(0x0000000100000001)
-    sums = [F.sum(F.shiftrightunsigned("shingle", j).bitwiseAND(ones)).alias(f"c{j}") for j in range(32)]
-    counted = shingles.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *sums)
-    zero = F.lit(0).cast("long")
-    votes = [F.when(F.shiftrightunsigned(f"c{j}", 32 * k).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("n"), F.lit(1 << (32 * k + j) if 32 * k + j < 63 else -(1 << 63)).cast("long")).otherwise(zero)
-             for k in range(2) for j in range(32)]
-    return counted.select(*keys, reduce(lambda x, y: x.bitwiseOR(y), votes).alias("print"))
+def window_length(size: int, similarity: float) -> int:
+    """Shingles (1, 3 or 5) that an item of ``size`` shingles has in a row in
+    common with every passage that is similar enough.
+
+    Of ``w`` shingles, such a passage shares ``s * (w + size) / (1 + s)`` or
+    more; it is shorter than the item only if the document is.
+    """
+    shared = {w: ceil(similarity * (w + size) / (1 + similarity) - 1e-9) for w in range(max(1, int(size * similarity)), size + 1)}
+    row = min(ceil(n / (w - n + 1)) for w, n in shared.items() if n <= w)
+    return max(n for n in (1, 3, 5) if n <= max(row, 1))
 
 
-def _edges(radius: int) -> list[tuple[int, int]]:
-    """First bit and mask of ``radius + 1`` blocks of 64 bits."""
-    at = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return [(a, (1 << (b - a)) - 1) for a, b in zip(at, at[1:])]
+def _fingerprint(shingles: Column, at: Column, length: int) -> Column:
+    """SimHash of the ``length`` (1, 3 or 5) shingles from ``at`` on: every bit is
+    as in most of them. Null where they run past the end."""
+    a, b, c, d, e = [F.get(shingles, at + k) for k in range(length)] + [F.lit(x).cast("long") for x in (0, -1) * ((5 - length) // 2)]
 
+    def add(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+        """Sum of three bits, for all 64 at once: ones and twos."""
+        differ = x.bitwiseXOR(y)
+        return differ.bitwiseXOR(z), x.bitwiseAND(y).bitwiseOR(differ.bitwiseAND(z))
 
-def _first_equal_block(a: Column, b: Column, radius: int) -> Column:
-    """Number of the first block in which two fingerprints agree."""
-    differ = a.bitwiseXOR(b)
-    return F.coalesce(*[F.when(F.shiftrightunsigned(differ, at).bitwiseAND(F.lit(mask)) == 0, i) for i, (at, mask) in enumerate(_edges(radius))])
+    ones, twos = add(a, b, c)
+    ones, more = add(ones, d, e)
+    return twos.bitwiseAND(more).bitwiseOR(twos.bitwiseOR(more).bitwiseAND(ones))
 
 
 def _blocks(fingerprint: Column, radius: int) -> Column:
-    """``radius + 1`` blocks of the 64 bits, numbered: two fingerprints within
-    the radius agree in one of them at least."""
-    return F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, at).bitwiseAND(F.lit(mask)).alias("bits"))
-        for i, (at, mask) in enumerate(_edges(radius))
-    ])
+    """The 64 bits in ``radius + 1`` blocks, each with all other bits zero: two
+    fingerprints within the radius agree in one of them at least."""
+    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
+    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
+    return F.array(*[fingerprint.bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m).cast("long")) for m in masks])
+
+
+def near_windows(docs: DataFrame, items: DataFrame, length: int, radius: int = RADIUS) -> DataFrame:
+    """``doc, entry``: documents and items with a window of ``length`` shingles
+    each whose SimHashes differ in ``radius`` bits or fewer. Both tables have
+    their ``shingles`` in order."""
+    def windows(rows: DataFrame, key: str, name: str) -> DataFrame:
+        rows = rows.select(key, "shingles", F.explode(F.sequence(F.lit(0), F.size("shingles") - 1)).alias("at"))
+        rows = rows.select(key, _fingerprint(F.col("shingles"), F.col("at"), length).alias(name)).where(F.col(name).isNotNull())
+        return rows.select(key, name, F.explode(_blocks(F.col(name), radius)).alias("bits"))
+
+    index = stored(windows(items, "entry", "item_print").distinct(), "benchmark_windows")
+    met = windows(docs, "doc", "print").join(index, "bits")
+    return met.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius).select("doc", "entry").distinct()
 
 
 def best_windows(found: DataFrame) -> DataFrame:
@@ -94,18 +112,6 @@ def best_windows(found: DataFrame) -> DataFrame:
     return best.select(*keys, (-F.col("b.start")).alias("start"), "b.shared")
 
 
-def lookup_stride(sizes: list[int], similarity: float) -> int:
-    """Largest step at which every window that is similar enough to an item
-    still has a looked-up position with a shingle of the item.
-
-    A window of ``w`` shingles and similarity ``s`` has at most
-    ``w * (1 - s) / (1 + s)`` that the item lacks.
-    """
-    windows = {w for size in sizes for w in range(max(1, int(size * similarity)), size + 1)}
-    other = (1 - similarity) / (1 + similarity) + 1e-9
-    return max(s for s in range(1, 33) if s == 1 or all(w // s > int(w * other) for w in windows))
-
-
 def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = RADIUS) -> DataFrame:
     """``doc_id, item_id, similarity`` of every document with a window whose
     weighted five-word shingles (each counts as often as it occurs) have a
@@ -117,40 +123,23 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, similarity: float = 0.8,
     Equal items are each reported; repeated rows are reported once. Different
     texts may share an id, of documents as of items: each is compared.
     """
-    words = F.col("words")
     docs = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc"), "text")
     known = items.where(F.col("item_id").isNotNull()).select("item_id", _words(F.col("text")).alias("words"))
-    # Written out, as the plan would otherwise split a text anew for every shingle.
-    known = stored(known, "benchmark_words").where(F.size(words) >= SHINGLE)
-    known = known.select("item_id", F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE), lambda p: _shingle(words, p)).alias("item"))
-    known = known.distinct().select(F.struct("item_id", F.xxhash64("item").alias("hash")).alias("entry"), "item")
-    prints = _fingerprints(known.select("entry", F.explode("item").alias("shingle")), ["entry"])
-    known = stored(known.select("*", F.size("item").alias("size")).join(prints.withColumnRenamed("print", "item_print"), "entry"), "benchmark_items")
-    sizes = [r[0] for r in known.select("size").distinct().collect()]
-    stride = lookup_stride(sizes, similarity) if sizes else 1
-
-    # Too short a text has null for its positions, which explode to nothing.
-    count = F.size(words) - SHINGLE + 1
-    positions = lambda step: F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step)))
-    shingles = lambda step: F.explode(F.transform(positions(step), lambda p: F.struct(p.alias("at"), _shingle(words, p).alias("shingle")))).alias("p")
-    weights = known.select("entry", "size", F.explode("item").alias("shingle")).groupBy("entry", "size", "shingle").agg(F.count(F.lit(1)).cast("int").alias("times"))
-    weights = stored(weights, "benchmark_shingles")
-    probes = docs.select("doc", _words(F.col("text")).alias("words")).select("doc", shingles(stride)).select("doc", "p.shingle")
-    pairs = stored(probes.join(weights.select("shingle", "entry"), "shingle").select("doc", "entry").distinct(), "benchmark_pairs")
+    known = known.select("item_id", _shingles(F.col("words")).alias("shingles")).where(F.col("shingles").isNotNull()).distinct()
+    known = stored(known.select(F.struct("item_id", F.xxhash64("shingles").alias("hash")).alias("entry"), "shingles", F.size("shingles").alias("size")), "benchmark_items")
+    lengths: dict[int, list[int]] = {}
+    for (size,) in known.select("size").distinct().collect():
+        lengths.setdefault(window_length(size, similarity), []).append(size)
+
+    texts = docs.select("doc", _words(F.col("text")).alias("words")).select("doc", _shingles(F.col("words")).alias("shingles")).where(F.col("shingles").isNotNull())
+    near = [near_windows(texts, known.where(F.col("size").isin(sizes)), length, radius) for length, sizes in lengths.items()]
+    pairs = stored(reduce(DataFrame.unionByName, near, known.select(F.lit(None).cast(docs.schema["doc"].dataType).alias("doc"), "entry").limit(0)), "benchmark_pairs")
 
-    texts = docs.join(pairs.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"]).select("doc", _words(F.col("text")).alias("words"))
-    texts = stored(texts.where(count > 0), "benchmark_texts")
-    found = texts.select("doc", count.alias("n"), shingles(1)).select("doc", "n", "p.*").join(weights, "shingle").join(pairs, ["doc", "entry"], "left_semi")
+    weights = known.select("entry", "size", F.explode("shingles").alias("shingle")).groupBy("entry", "size", "shingle").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    weights = stored(weights, "benchmark_shingles")
+    texts = texts.join(pairs.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    found = texts.select("doc", F.size("shingles").alias("n"), F.posexplode("shingles").alias("at", "shingle"))
+    found = found.join(weights, "shingle").join(pairs, ["doc", "entry"], "left_semi")
     ratio = F.col("shared") / (F.least("n", "size") + F.col("size") - F.col("shared"))
-    best = best_windows(found).withColumn("similarity", ratio).where(F.col("similarity") >= similarity)
-
-    # Fingerprints of these windows, looked up among the items'.
-    window = F.transform(F.sequence(F.col("start"), F.col("start") + F.least("n", "size") - 1), lambda p: _shingle(words, p))
-    windows = stored(best.join(texts, "doc").select("doc", "entry", "similarity", window.alias("window")), "benchmark_windows")
-    keys = ["doc", "entry", "similarity"]
-    prints = _fingerprints(windows.select(*keys, F.explode("window").alias("shingle")), keys)
-    near = prints.select("*", F.explode(_blocks(F.col("print"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
-    index = known.select("entry", "item_print", F.explode(_blocks(F.col("item_print"), radius)).alias("b")).select("*", "b.block", "b.bits").drop("b")
-    a, b = F.col("print"), F.col("item_print")
-    alike = near.join(index, ["entry", "block", "bits"]).where((F.bit_count(a.bitwiseXOR(b)) <= radius) & (_first_equal_block(a, b, radius) == F.col("block")))
+    alike = best_windows(found).withColumn("similarity", ratio).where(F.col("similarity") >= similarity)
     return alike.groupBy("doc.doc_id", "entry.item_id").agg(F.max("similarity").alias("similarity"))

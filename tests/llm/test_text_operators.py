@@ -281,6 +281,31 @@ def test_leaks_in_texts_and_items_that_share_an_id(spark):
     assert Counter(map(tuple, found)) == Counter([(0, 1, 1.0), (1, 1, 1.0), (2, 1, 1.0), (7, 1, 1.0), (7, 2, 1.0), (None, 2, 1.0)])
 
 
+def test_leaks_with_an_unlike_fingerprint(spark):
+    """Made-up items and copies whose last word is changed: eight of nine shingles
+    are the same, but SimHashes of the whole passages differ in over 20 bits."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(13))) for i in (1079, 10032, 11197, 11389)]
+    docs = [(i, text.rsplit(" ", 1)[0] + " other") for i, text in items]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(i, i, 0.8) for i, _ in items]
+
+
+def test_fingerprints_of_windows_select(spark):
+    rng = random.Random(14)
+    rows = [(i, [rng.getrandbits(64) - (1 << 63) for _ in range(40)]) for i in range(6)]
+    docs = rows + [(6, rows[0][1][:9] + rows[1][1][:2]), (7, [x ^ 3 for x in rows[2][1]]), (8, [x ^ 7 for x in rows[3][1]]), (9, rows[4][1][:4])]
+    frames = [spark.createDataFrame(r, f"{key} long, shingles array<long>") for r, key in ((docs, "doc"), (rows, "entry"))]
+
+    def prints(shingles, n):
+        return [sum(1 << b for b in range(64) if sum(x >> b & 1 for x in shingles[i : i + n]) * 2 > n) for i in range(len(shingles) - n + 1)]
+
+    for length in (1, 3, 5):
+        own = {k: prints(x, length) for k, x in rows}
+        expected = {(d, k) for d, x in docs for k in own if any((a ^ b).bit_count() <= 2 for a in prints(x, length) for b in own[k])}
+        found = decontamination.near_windows(*frames, length).collect()
+        assert sorted(map(tuple, found)) == sorted(expected) and (7, 2) in expected and (8, 3) not in expected
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     import sentencepiece
 
