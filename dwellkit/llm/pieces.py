@@ -15,6 +15,7 @@ trained with whitespace splitting) are handled.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -128,12 +129,16 @@ class PieceModel:
 
     def trace(self, text: str, last: list[int], end: int, first: int = 0) -> list[int]:
         """Ids of the chain up to ``end``, after the piece ``text[:first]``."""
-        found: list[list[int]] = []
+        found: list[int] = []
         while end > first:
             piece = text[last[end] : end]
-            found.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode("utf-8", "surrogatepass")])
+            known = self.ids.get(piece)
+            if known is None:
+                found.extend([self.byte_ids[b] for b in reversed(piece.encode("utf-8", "surrogatepass"))])
+            else:
+                found.append(known)
             end = last[end]
-        return [i for ids in reversed(found) for i in ids]
+        return found[::-1]
 
     def encode_units(self, text: str) -> bytes:
         """Ids (32-bit integers) of a text that starts and ends where no piece
@@ -148,7 +153,7 @@ class PieceModel:
                 parts = [unit[a:b] for a, b in zip(edges, edges[1:])]
                 for part in parts:
                     if part not in self.units:
-                        self.units[part] = np.array(self.trace(part, self.whole_chain(part), len(part)), np.int32).tobytes()
+                        self.units[part] = array("i", self.trace(part, self.whole_chain(part), len(part))).tobytes()
                 ids = self.units[unit] = b"".join([self.units[p] for p in parts])
             out.append(ids)
         return b"".join(out)
