@@ -8,11 +8,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dwellkit.llm import bitsliced, chat, decontamination, katz, language, pieces, quality, simhash, tokens, toxicity
 from dwellkit.llm.storage import stored
+from dwellkit.runtime import checkpoint_root
 
 ODD = [None, "", "  \n\t ", "a", "Éa b's,\nc  d \n e", "x" * 5000, "same text here again", "same text here again"]
 
@@ -95,6 +97,29 @@ def test_katz_without_training_texts(spark):
     assert katz.score_katz(docs.limit(0), model).count() == 0
 
 
+def test_katz_keeps_rare_pairs_in_little_space(spark):
+    """Almost every pair of these made-up texts is its own, as in real ones."""
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(3000)) for _ in range(1000)) for _ in range(200)]
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(root) for f in files)
+
+    before = size()
+    model = katz.train_katz(_docs(spark, texts))
+    pairs = model.ngrams[0].count()
+    assert pairs > 190_000 and size() - before < 16 * pairs
+
+
+def test_katz_words_end_at_ascii_blanks():
+    texts = pa.array(["", " a\x1cB \x0b\u00a0É\t", None, "A\x1cb\r\n"])
+    hashes, sizes, at = katz.word_hashes(texts)
+    assert sizes.tolist() == [1, 3, 1, 2] and hashes[at[[0, 3, 4, 6]]].tolist() == [katz.END] * 4
+    assert at[1] == at[5] != at[2]
+    assert katz.word_hashes(texts[1:2])[1].tolist() == [3]
+
+
 def test_long_runs_of_backslashes_render_fast():
     text = "\\" * 1_000_000
     for said in (text, text + "x", text + "</turn>", "x" + text + "### "):
