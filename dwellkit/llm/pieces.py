@@ -40,7 +40,7 @@ class PieceModel:
     def __init__(self, model: bytes):
         import sentencepiece
 
-        p = sentencepiece.SentencePieceProcessor(model_proto=model)
+        p = self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [p.id_to_piece(i) for i in range(p.vocab_size())]
         plain = [i for i in range(p.vocab_size()) if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i) or p.is_unused(i))]
         self.ids = {self.pieces[i]: i for i in plain}
@@ -143,20 +143,18 @@ class PieceModel:
     def encode_units(self, text: str) -> bytes:
         """Ids (32-bit integers) of a text that starts and ends where no piece
         can cross: at its ends, or before a blank that follows a character."""
-        out = []
-        for unit in _UNIT.findall(text):
-            ids = self.units.get(unit)
-            if ids is None:
-                if len(self.units) > KEPT:
-                    self.units.clear()
-                edges = [0, *[i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.joined], len(unit)]
-                parts = [unit[a:b] for a, b in zip(edges, edges[1:])]
-                for part in parts:
-                    if part not in self.units:
-                        self.units[part] = array("i", self.trace(part, self.whole_chain(part), len(part))).tobytes()
-                ids = self.units[unit] = b"".join([self.units[p] for p in parts])
-            out.append(ids)
-        return b"".join(out)
+        if len(self.units) > KEPT:
+            self.units.clear()
+        found = _UNIT.findall(text)
+        new = set(found).difference(self.units)
+        # The library puts one blank before a text, so it takes words with just that.
+        words = [u for u in new if u[0] == BLANK != u[-1] and u.count(BLANK) == 1]
+        self.units.update(zip(words, [array("i", ids).tobytes() for ids in self.library.encode([w[1:] for w in words], num_threads=1)]))
+        for unit in new.difference(words):
+            edges = [0, *[i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in self.joined], len(unit)]
+            parts = [unit[a:b] for a, b in zip(edges, edges[1:])]
+            self.units[unit] = b"".join([array("i", self.trace(p, self.whole_chain(p), len(p))).tobytes() for p in parts])
+        return b"".join(map(self.units.__getitem__, found))
 
     def across(self, text: str, at: int) -> list[tuple[int, int]]:
         """All pieces that hold the character before ``at``: start and end."""

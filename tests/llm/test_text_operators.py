@@ -120,6 +120,13 @@ def test_katz_words_end_at_ascii_blanks():
     assert katz.word_hashes(texts[1:2])[1].tolist() == [3]
 
 
+def test_distinct_pieces_are_not_merged_in_python(monkeypatch):
+    model = pieces.PieceModel(_file("piece_bpe_32k.model"))
+    monkeypatch.setattr(model, "whole_chain", None)
+    said = _words(random.Random(7), "abdeilnorstéß語", 500)
+    assert np.frombuffer(model.encode_units(pieces.marked(said)), np.int32).tolist() == model.library.encode(said)
+
+
 def test_long_runs_of_backslashes_render_fast():
     text = "\\" * 1_000_000
     for said in (text, text + "x", text + "</turn>", "x" + text + "### "):
