@@ -115,12 +115,27 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        #: Bytes that each id stands for; a token is written with one sign per byte.
+        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.lengths[[*vocabulary.values()]] = [*map(len, vocabulary)]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, with a blank before each. They are
+        encoded as one text, whose ids are then cut by the words' bytes."""
+        data = self._encode(["".join([" " + w for w in words])])[0]
+        edges = np.cumsum([0, *[len(w.encode()) + 1 for w in words]])
+        ends = np.cumsum(np.append(0, self.lengths[np.frombuffer(data, np.uint32)]))
+        if ends[-1] != edges[-1]:  # the vocabulary lacks some bytes
+            return self._encode([" " + w for w in words])
+        at = (4 * np.searchsorted(ends, edges)).tolist()
+        return [data[a:b] for a, b in zip(at, at[1:])]
+
     def _parts(self, word: str) -> list[str]:
         """A word as parts to encode alone. A blank stands before each word;
         parts without one are written with a blank, which no word holds."""
@@ -164,8 +179,11 @@ class WordEncoder:
         new = {w for w in words if w not in known}
         plain = {w for w in new if w.isalpha()}
         cut = {w: self._parts(w) for w in new - plain if w and (w[0] == " " or not w[0].isspace())}
-        parts = [*plain.union(p for own in cut.values() for p in own if p not in known)]
-        known.update(zip(parts, self._encode([w[1:] if w[0] == " " else " " + w for w in parts])))
+        parts = plain.union(p for own in cut.values() for p in own if p not in known)
+        letters = [p for p in parts if p.isalpha()]
+        others = [*parts.difference(letters)]
+        known.update(zip(letters, self._encode_letters(letters)))
+        known.update(zip(others, self._encode([w[1:] if w[0] == " " else " " + w for w in others])))
         known.update([(word, b"".join([known[p] for p in own])) for word, own in cut.items()])
 
         found = pa.array([*map(known.get, words)], pa.large_binary())

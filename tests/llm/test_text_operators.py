@@ -120,6 +120,16 @@ def test_katz_words_end_at_ascii_blanks():
     assert katz.word_hashes(texts[1:2])[1].tolist() == [3]
 
 
+def test_distinct_words_take_few_calls_to_the_tokenizer(monkeypatch):
+    encoder = tokens.WordEncoder(_file("byte_bpe_50k.json", "r"))
+    rng, texts = random.Random(6), []
+    monkeypatch.setattr(encoder, "_encode", lambda own, encode=encoder._encode: texts.extend(own) or encode(own))
+    said = [_words(rng, "abdeilnorstéß語", 500) for _ in range(4)] + ["", "a"]
+    found = [*encoder.encode(said)]
+    assert len(texts) < 20
+    assert [np.frombuffer(x, np.uint32).tolist() for x in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in said]
+
+
 def test_distinct_pieces_are_not_merged_in_python(monkeypatch):
     model = pieces.PieceModel(_file("piece_bpe_32k.model"))
     monkeypatch.setattr(model, "whole_chain", None)
