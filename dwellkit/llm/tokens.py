@@ -34,10 +34,12 @@ MAGIC = b"IDPACK01"
 BLOCK = 1 << 16
 #: A task starts another file once one holds so many ids.
 FILE_IDS = 1 << 24
-#: Encoded words that a worker keeps; they only save time.
-KEPT_WORDS = 1 << 19
-#: Characters that are split into words at a time.
-SLICE = 1 << 21
+#: Encoded parts of texts that a worker keeps; they only save time.
+KEPT_PARTS = 1 << 20
+#: Parts that are encoded as one text.
+JOINED = 1 << 14
+#: Characters that are split into parts at a time.
+SLICE = 1 << 22
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -99,58 +101,93 @@ class PackedFile:
 class WordEncoder:
     """Encodes texts word by word with a byte-level BPE tokenizer.
 
-    Such a tokenizer never joins a blank that a word follows with what stands
-    before it, nor letters with the signs or the line feed after them, so a
-    text may be cut there and each distinct part be encoded once. Texts with
-    other uses of blanks are encoded whole, as are those that hold an added
-    token such as ``<|endoftext|>``, which gets its own id.
+    Such a tokenizer first splits a text into runs of letters, of numbers and
+    of signs, and never joins two runs. A text is cut where a run ends, with
+    blanks left before the run that follows them, and each distinct part is
+    encoded once. Texts that hold an added token such as ``<|endoftext|>``,
+    which gets its own id, are encoded whole, as are all texts if the
+    tokenizer splits them by other rules.
     """
 
-    #: Signs that end a word; an apostrophe may belong to it.
-    SIGNS = ".,;:!?#$%&*"
+    #: Kinds of characters. The low bits name a kind; the high bits name the
+    #: kinds after which a part starts. An apostrophe may belong to the letters
+    #: after it, and blanks always stay with what follows.
+    LETTER, NUMBER, SIGN, APOSTROPHE, BLANK = 0x61, 0x52, 0x34, 0x38, 0xF0
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
+        rule = self.tokenizer.pre_tokenizer
+        self.by_parts = self.tokenizer.normalizer is None and isinstance(rule, ByteLevel) and rule.use_regex and not rule.add_prefix_space
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         #: Bytes that each id stands for; a token is written with one sign per byte.
         self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.lengths[[*vocabulary.values()]] = [*map(len, vocabulary)]
-        self.known: dict[str, bytes] = {}
+        #: Kind of each character met so far, 0 for others.
+        self.kinds = np.zeros(0x110000, np.uint8)
+        self.blanks: set[str] = set()
+        #: Parts met so far and their ids.
+        self.parts = self.ids = pa.array([], pa.large_binary())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _encode_letters(self, words: list[str]) -> list[bytes]:
-        """Ids of words of letters alone, with a blank before each. They are
-        encoded as one text, whose ids are then cut by the words' bytes."""
-        data = self._encode(["".join([" " + w for w in words])])[0]
-        edges = np.cumsum([0, *[len(w.encode()) + 1 for w in words]])
-        ends = np.cumsum(np.append(0, self.lengths[np.frombuffer(data, np.uint32)]))
-        if ends[-1] != edges[-1]:  # the vocabulary lacks some bytes
-            return self._encode([" " + w for w in words])
-        at = (4 * np.searchsorted(ends, edges)).tolist()
-        return [data[a:b] for a, b in zip(at, at[1:])]
-
-    def _parts(self, word: str) -> list[str]:
-        """A word as parts to encode alone. A blank stands before each word;
-        parts without one are written with a blank, which no word holds."""
-        if word[:-1].isalpha() and word[-1] in self.SIGNS:
-            return [word[:-1], " " + word[-1]]
-        lines = word.split("\n")
-        if any(not x or x[0].isspace() and x[0] != " " or x == " " or x[-1].isspace() for x in lines):
-            return [word]
-        out = []
-        for i, line in enumerate(lines):
-            part = " " + line if i else line
-            letters = part.rstrip(self.SIGNS)
-            out += [" \n"] * (i > 0)
-            out += [letters, " " + part[len(letters) :]] if letters != part and letters.strip(" ").isalpha() else [part]
-        return out
+    def _encode_joined(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that do not end in a blank. They are encoded as one
+        text, whose ids are then cut by the parts' bytes. A line feed, whose
+        id is left out, keeps a part without blanks from the one before."""
+        feeds = [p[0] not in self.blanks for p in parts]
+        data = self._encode(["".join(["\n" + p if x else p for p, x in zip(parts, feeds)])])[0]
+        ends = np.cumsum([len(p.encode()) + x for p, x in zip(parts, feeds)])
+        edges = np.stack([np.append(0, ends[:-1]) + feeds, ends])
+        tokens = np.cumsum(np.append(0, self.lengths[np.frombuffer(data, np.uint32)]))
+        at = np.searchsorted(tokens, edges)
+        if tokens[-1] != ends[-1] or (tokens[at] != edges).any():  # the vocabulary lacks some bytes
+            return self._encode(parts)
+        return [data[a:b] for a, b in zip(*(4 * at).tolist())]
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        last = [p for p in parts if p[-1] in self.blanks]
+        known = dict(zip(last, self._encode(last)))
+        others = [p for p in parts if p not in known]
+        for i in range(0, len(others), JOINED):
+            known.update(zip(others[i : i + JOINED], self._encode_joined(others[i : i + JOINED])))
+        return [known[p] for p in parts]
+
+    def _kinds(self, text: str) -> np.ndarray:
+        """Kind of each character, as the tokenizer itself splits them."""
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        found = self.kinds[codes]
+        if found.all():
+            return found
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        for code in np.unique(codes[found == 0]).tolist():
+            joins = [kind for before, kind in (("a", self.LETTER), ("1", self.NUMBER), (".", self.SIGN)) if len(split(before + chr(code))) == 1]
+            self.kinds[code] = self.APOSTROPHE if code == ord("'") else joins[0] if joins else self.BLANK
+            if not joins:
+                self.blanks.add(chr(code))
+        return self.kinds[codes]
+
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts, and the part at which each text starts, with
+        the end of the last."""
+        text = "".join(texts)
+        kinds = self._kinds(text)
+        edges = np.cumsum([0, *map(len, texts)])
+        starts = np.zeros(len(text) + 1, bool)
+        starts[1:-1] = kinds[:-1] & (kinds[1:] >> 4)
+        starts[edges] = True
+        at = np.flatnonzero(starts)
+        firsts = np.searchsorted(at, edges)
+        data = text.encode()
+        if len(data) > len(text):  # from characters to bytes
+            at = np.append(np.flatnonzero(np.frombuffer(data, np.int8) >= -64), len(data))[at]
+        return pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]), firsts
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers. Texts
@@ -164,35 +201,27 @@ class WordEncoder:
                 start, size = end, 0
 
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
-        starts = split.offsets.to_numpy()
-        coded = split.flatten().dictionary_encode()
-        words, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
-        # No blank stands before the first word of a text: it counts as another word.
-        firsts = [" " + words[i] for i in at[starts[:-1]].tolist()]
-        at[starts[:-1]] = np.arange(len(words), len(words) + len(firsts))
-        words += firsts
-
-        new = {w for w in words if w not in known}
-        plain = {w for w in new if w.isalpha()}
-        cut = {w: self._parts(w) for w in new - plain if w and (w[0] == " " or not w[0].isspace())}
-        parts = plain.union(p for own in cut.values() for p in own if p not in known)
-        letters = [p for p in parts if p.isalpha()]
-        others = [*parts.difference(letters)]
-        known.update(zip(letters, self._encode_letters(letters)))
-        known.update(zip(others, self._encode([w[1:] if w[0] == " " else " " + w for w in others])))
-        known.update([(word, b"".join([known[p] for p in own])) for word, own in cut.items()])
-
-        found = pa.array([*map(known.get, words)], pa.large_binary())
-        _, offsets, data = found.take(pa.array(at)).buffers()
-        edges = np.frombuffer(offsets, np.int64)[starts].tolist()
-        odd = np.zeros(len(at) + 1, np.int64)
-        odd[1:] = np.cumsum(np.asarray(found.is_null())[at])
-        odd = np.diff(odd[starts]).tolist()
-        whole = [i for i, t in enumerate(texts) if odd[i] or t[:1].isspace() or any(x in t for x in self.added)]
+        if not self.by_parts:
+            return self._encode(texts)
+        parts, firsts = self._split(texts)
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary
+        # Looking up the kept parts among those of the slice needs the smaller hash table.
+        found = pc.index_in(self.parts, value_set=distinct)
+        rows = np.full(len(distinct), -1)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(rows < 0)
+        rows[new] = np.arange(len(self.parts), len(self.parts) + len(new))
+        words = distinct.take(pa.array(new))
+        ids = self._encode_parts(words.cast(pa.large_string()).to_pylist())
+        self.parts = pa.concat_arrays([self.parts, words])
+        self.ids = pa.concat_arrays([self.ids, pa.array(ids, pa.large_binary())])
+
+        _, offsets, data = self.ids.take(pa.array(rows[coded.indices])).buffers()
+        edges = np.frombuffer(offsets, np.int64)[firsts].tolist()
+        if len(self.parts) > KEPT_PARTS:
+            self.parts, self.ids = distinct, self.ids.take(pa.array(rows))
+        whole = [i for i, t in enumerate(texts) if any(x in t for x in self.added)]
         redone = dict(zip(whole, self._encode([texts[i] for i in whole])))
         return [redone[i] if i in redone else data[a:b].to_pybytes() for i, (a, b) in enumerate(zip(edges, edges[1:]))]
 

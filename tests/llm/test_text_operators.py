@@ -130,6 +130,41 @@ def test_distinct_words_take_few_calls_to_the_tokenizer(monkeypatch):
     assert [np.frombuffer(x, np.uint32).tolist() for x in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in said]
 
 
+def test_repeated_words_are_encoded_once(monkeypatch):
+    """Whatever blanks and signs stand around them."""
+    encoder = tokens.WordEncoder(_file("byte_bpe_50k.json", "r"))
+    rng, sent = random.Random(9), []
+    monkeypatch.setattr(encoder, "_encode", lambda own, encode=encoder._encode: sent.extend(own) or encode(own))
+    words = _words(rng, "abdeilnorstéß語", 200).split()
+    between = [" ", "  ", ".\n\n", '" ', " (", "'s ", "\t", "\u00a0"]
+    said = ["".join(rng.choice(words) + rng.choice(between) for _ in range(300)) for _ in range(100)]
+    found = [*encoder.encode(said)]
+    assert sum(map(len, sent)) < sum(map(len, said)) / 10
+    assert [np.frombuffer(x, np.uint32).tolist() for x in found] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in said]
+
+
+@pytest.mark.parametrize("kept", [0, 1 << 20])
+def test_parts_are_cut_where_the_tokenizer_splits(monkeypatch, kept):
+    monkeypatch.setattr(tokens, "KEPT_PARTS", kept)
+    monkeypatch.setattr(tokens, "SLICE", 2000)
+    encoder = tokens.WordEncoder(_file("byte_bpe_50k.json", "r"))
+    rng = random.Random(10)
+    signs = [*"ab1 2'.-\n\r\t\x0b\x1c\x85\0", " ", "  ", "'s", "'ll", "é", "e\u0301", "語", "²", "\u00a0", "\u2009", "\u3000", "»", "😀", "the"]
+    said = ["".join(rng.choices(signs, k=rng.randint(0, 25))) for _ in range(3000)]
+    found = [np.frombuffer(x, np.uint32).tolist() for x in encoder.encode(said)]
+    assert found == [x.ids for x in encoder.tokenizer.encode_batch(said, add_special_tokens=False)]
+
+
+def test_tokenizers_with_other_rules_encode_whole_texts():
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    library = Tokenizer.from_str(_file("byte_bpe_50k.json", "r"))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    said = ["one, two", "", "three\nfour"]
+    found = [np.frombuffer(x, np.uint32).tolist() for x in tokens.WordEncoder(library.to_str()).encode(said)]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in said]
+
+
 def test_distinct_pieces_are_not_merged_in_python(monkeypatch):
     model = pieces.PieceModel(_file("piece_bpe_32k.model"))
     monkeypatch.setattr(model, "whole_chain", None)
